@@ -8,10 +8,17 @@ the data it reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import quality, reports
+from tidewater.operators.scratch import scratch_path
+from tidewater.plans import layers, quality, reports
 from tidewater.plans.warehouse import Build
+from tidewater.sources import landing
+from tidewater.sources.bronze import read_all_bronze
+from tidewater.sources.schemas import SALES
+from tidewater.sources.store import Warehouse
 
 
 def _build(spark: SparkSession, folder: str) -> Build:
@@ -204,3 +211,70 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_column_profile(_build(spark, folder))
+
+
+# landed files -------------------------------------------------------------
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/landing_lines.parquet")
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_ingest(_landing(spark, folder), SALES)
+
+
+def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_rejects(_landing(spark, folder))
+
+
+def landing_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_status(_landing(spark, folder))
+
+
+def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.late_file_report(_landing(spark, folder))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.redelivered_files(_landing(spark, folder))
+
+
+# layer loads --------------------------------------------------------------
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a new folder under the session's checkpoint directory,
+    with its own catalog namespaces."""
+    tag = uuid.uuid4().hex[:10]
+    return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"w{tag}_")
+
+
+def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_bronze(new_warehouse(spark), _landing(spark, folder))
+
+
+def load_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.load_silver(new_warehouse(spark), read_all_bronze(spark, folder))
+
+
+def _silver_loaded(spark: SparkSession, folder: str) -> Warehouse:
+    wh = new_warehouse(spark)
+    layers.load_silver(wh, read_all_bronze(spark, folder))
+    return wh
+
+
+def publish_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.publish_gold_tables(_silver_loaded(spark, folder))
+
+
+def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.publish_gold_views(_silver_loaded(spark, folder))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    layers.load_bronze(wh, _landing(spark, folder))
+    layers.load_silver(wh, read_all_bronze(spark, folder))
+    layers.publish_gold_tables(wh)
+    return wh.audit()
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.warehouse_refresh(new_warehouse(spark), _landing(spark, folder))

@@ -31,10 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused folder name under the checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once to a new folder under the checkpoint directory and read
-    it back, fixing its values and cutting its lineage."""
+    it back, fixing its values and cutting its lineage. With ``partition_by``
+    the copy is laid out in folders per value, so filters on those columns
+    read only their own folders."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = scratch_path(spark, label)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)

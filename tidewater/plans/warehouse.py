@@ -18,14 +18,32 @@ from tidewater.sources.bronze import read_all_bronze
 
 
 class Build:
-    def __init__(self, bronze: Mapping[str, DataFrame], as_of: dt.date = silver.DEFAULT_AS_OF):
+    """Silver and gold tables computed from ``bronze``.
+
+    ``stored`` supplies tables that already exist (for instance read back from
+    the warehouse) under their table names: ``silver_customers`` ...,
+    ``dim_customers``/``dim_products`` as ``Keyed`` and ``fact_sales``. Those
+    are used as they are instead of being rebuilt.
+    """
+
+    def __init__(
+        self,
+        bronze: Mapping[str, DataFrame],
+        as_of: dt.date = silver.DEFAULT_AS_OF,
+        stored: Mapping[str, object] | None = None,
+    ):
         self.bronze = dict(bronze)
         self.as_of = as_of
+        self.stored = dict(stored or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: dt.date = silver.DEFAULT_AS_OF) -> "Build":
         return cls(read_all_bronze(spark, folder), as_of)
 
+    def _pick(self, name: str):
+        """The stored table of that name, or None to build it."""
+        return self.stored[name] if name in self.stored else None
+
     # silver -----------------------------------------------------------
     @cached_property
     def customers_split(self) -> silver.Split:
@@ -37,40 +55,46 @@ class Build:
 
     @property
     def silver_customers(self) -> DataFrame:
-        return self.customers_split.rows
+        return self._pick("silver_customers") or self.customers_split.rows
 
     @property
     def silver_products(self) -> DataFrame:
-        return self.products_split.rows
+        return self._pick("silver_products") or self.products_split.rows
 
     @cached_property
     def silver_sales(self) -> DataFrame:
-        return silver.sales(self.bronze["crm_sales_details"])
+        return self._pick("silver_sales") or silver.sales(self.bronze["crm_sales_details"])
 
     @cached_property
     def silver_erp_customers(self) -> DataFrame:
-        return silver.erp_customers(self.bronze["erp_cust_az12"], self.as_of)
+        return self._pick("silver_erp_customers") or silver.erp_customers(
+            self.bronze["erp_cust_az12"], self.as_of
+        )
 
     @cached_property
     def silver_erp_locations(self) -> DataFrame:
-        return silver.erp_locations(self.bronze["erp_loc_a101"])
+        return self._pick("silver_erp_locations") or silver.erp_locations(self.bronze["erp_loc_a101"])
 
     @cached_property
     def silver_erp_categories(self) -> DataFrame:
-        return silver.erp_categories(self.bronze["erp_px_cat_g1v2"])
+        return self._pick("silver_erp_categories") or silver.erp_categories(self.bronze["erp_px_cat_g1v2"])
 
     # gold ---------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> Keyed:
-        return gold.dim_customers(
+        return self._pick("dim_customers") or gold.dim_customers(
             self.silver_customers, self.silver_erp_customers, self.silver_erp_locations
         )
 
     @cached_property
     def dim_products(self) -> Keyed:
-        return gold.dim_products(self.silver_products, self.silver_erp_categories)
+        return self._pick("dim_products") or gold.dim_products(
+            self.silver_products, self.silver_erp_categories
+        )
 
     def fact_sales(self, customer_attrs: Sequence[str] = (), product_attrs: Sequence[str] = ()) -> DataFrame:
+        if not customer_attrs and not product_attrs and "fact_sales" in self.stored:
+            return self.stored["fact_sales"]
         return gold.fact_sales(
             self.silver_sales, self.dim_customers, self.dim_products, customer_attrs, product_attrs
         )
