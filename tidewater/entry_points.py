@@ -19,6 +19,7 @@ from tidewater.sources import landing
 from tidewater.sources.bronze import read_all_bronze
 from tidewater.sources.schemas import SALES
 from tidewater.sources.store import Warehouse
+from tidewater.streaming import incremental
 
 
 def _build(spark: SparkSession, folder: str) -> Build:
@@ -278,3 +279,29 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return layers.warehouse_refresh(new_warehouse(spark), _landing(spark, folder))
+
+
+# streaming ------------------------------------------------------------------
+def _landing_source(folder: str) -> str:
+    return f"{folder.rstrip('/')}/landing_lines*.parquet"
+
+
+def landing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.landing_stream_ingest(spark, _landing_source(folder), scratch_path(spark, "stream"))
+
+
+def landed_sales_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.landed_sales_daily_totals(spark, _landing_source(folder), scratch_path(spark, "stream"))
+
+
+def incremental_customers(spark: SparkSession, folder: str) -> DataFrame:
+    bronze = read_all_bronze(spark, folder)["crm_cust_info"]
+    return incremental.incremental_customers(
+        spark, bronze, _landing_source(folder), scratch_path(spark, "stream")
+    )
+
+
+def incremental_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.incremental_fact_sales(
+        spark, read_all_bronze(spark, folder), _landing_source(folder), scratch_path(spark, "stream")
+    )

@@ -428,3 +428,95 @@ SELECT CASE grouping(order_year, country, category)
   order_year, country, category, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS total_sales
 FROM (SELECT CAST(year(order_date) AS INTEGER) AS order_year, country, category, sales FROM fact_wide) f
 GROUP BY ROLLUP (order_year, country, category)""", gold=True)
+
+
+def _over(source_table: str, cte: str, expr: str) -> str:
+    """The silver and gold CTEs with one bronze table replaced by ``expr``."""
+    return _SILVER.replace(f"FROM {source_table}\n", f"FROM {cte}\n").replace(
+        f"FROM {source_table} ", f"FROM {cte} "
+    ), f"{cte} AS ({expr})"
+
+
+def _landed(spec_table: str, landed_sql: str) -> str:
+    silver_sql, union = _over(spec_table, "all_rows", landed_sql)
+    return "WITH " + union + ",\n" + silver_sql + _GOLD + "\n"
+
+
+def incremental_customers_sql(landed_customers: str) -> str:
+    """Silver customers over the bronze rows plus ``landed_customers`` (a
+    SELECT of the customer columns)."""
+    body = f"SELECT * FROM crm_cust_info UNION ALL {landed_customers}"
+    return _landed("crm_cust_info", body) + "SELECT * FROM silver_customers"
+
+
+def incremental_fact_sql(landed_sales: str) -> str:
+    """The sales fact over the bronze sales plus ``landed_sales``."""
+    body = f"SELECT * FROM crm_sales_details UNION ALL {landed_sales}"
+    return _landed("crm_sales_details", body) + "SELECT * FROM fact_sales"
+
+
+LOAD_SILVER_SQL = _with("""
+SELECT 'silver_customers' AS table_name, (SELECT count(*) FROM crm_cust_info) AS rows_in,
+  (SELECT count(*) FROM silver_customers) AS rows_written,
+  (SELECT count(*) FROM silver_customers_all) - (SELECT count(*) FROM silver_customers) AS rows_rejected,
+  'ok' AS status
+UNION ALL SELECT 'silver_products', (SELECT count(*) FROM crm_prd_info), (SELECT count(*) FROM silver_products),
+  (SELECT count(*) FROM crm_prd_info) - (SELECT count(*) FROM silver_products), 'ok'
+UNION ALL SELECT 'silver_sales', (SELECT count(*) FROM crm_sales_details), (SELECT count(*) FROM silver_sales), 0, 'ok'
+UNION ALL SELECT 'silver_erp_customers', (SELECT count(*) FROM erp_cust_az12),
+  (SELECT count(*) FROM silver_erp_customers), 0, 'ok'
+UNION ALL SELECT 'silver_erp_locations', (SELECT count(*) FROM erp_loc_a101),
+  (SELECT count(*) FROM silver_erp_locations), 0, 'ok'
+UNION ALL SELECT 'silver_erp_categories', (SELECT count(*) FROM erp_px_cat_g1v2),
+  (SELECT count(*) FROM silver_erp_categories), 0, 'ok'""")
+
+_GOLD_COUNTS = """
+SELECT 'dim_customers' AS {name}, (SELECT count(*) FROM dim_customers) AS row_count
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)"""
+
+PUBLISH_GOLD_TABLES_SQL = _with(_GOLD_COUNTS.format(name="table_name"), gold=True)
+PUBLISH_GOLD_VIEWS_SQL = _with(_GOLD_COUNTS.format(name="view_name"), gold=True)
+
+# (check, table, statement of the check's rows, filter on its table_name column)
+_REPORT = [
+    ("check_primary_key", "silver_customers", CHECK_PRIMARY_KEY_SQL, True),
+    ("check_primary_key", "silver_products", CHECK_PRIMARY_KEY_SQL, True),
+    ("check_unique_key", "dim_customers", CHECK_UNIQUE_KEY_SQL, True),
+    ("check_unique_key", "dim_products", CHECK_UNIQUE_KEY_SQL, True),
+    ("check_whitespace", "silver_customers", CHECK_WHITESPACE_SQL, True),
+    ("check_whitespace", "silver_products", CHECK_WHITESPACE_SQL, True),
+    ("check_whitespace", "silver_erp_categories", CHECK_WHITESPACE_SQL, True),
+    ("check_non_negative", "silver_products", CHECK_NON_NEGATIVE_SQL, False),
+    ("check_date_order", "silver_products", CHECK_DATE_ORDER_SQL, True),
+    ("check_date_order", "silver_sales", CHECK_DATE_ORDER_SQL, True),
+    ("check_int_dates", "crm_sales_details", CHECK_INT_DATES_SQL, False),
+    ("check_measure_identity", "silver_sales", CHECK_MEASURE_IDENTITY_SQL, False),
+    ("check_date_range", "silver_erp_customers", CHECK_DATE_RANGE_SQL, False),
+    ("check_referential_integrity", "fact_sales", CHECK_REFERENTIAL_INTEGRITY_SQL, False),
+    ("check_gold_rules", "fact_sales", CHECK_GOLD_RULES_SQL, False),
+]
+
+
+def _report_body() -> str:
+    parts = []
+    for check, table, statement, by_table in _REPORT:
+        where = f" WHERE table_name = '{table}'" if by_table else ""
+        parts.append(
+            f"SELECT '{check}' AS check_name, '{table}' AS table_name, "
+            f"(SELECT count(*) FROM ({statement}) r{where}) AS violations"
+        )
+    return (
+        "SELECT check_name, table_name, violations, violations = 0 AS passed FROM (\n"
+        + "\nUNION ALL\n".join(parts)
+        + "\n) q"
+    )
+
+
+QUALITY_REPORT_SQL = _report_body()
+
+
+def warehouse_refresh_sql(bronze_ctes: str) -> str:
+    """The quality report over the bronze tables defined by ``bronze_ctes``
+    (CTEs named like the bronze tables, which hide the views of those names)."""
+    return "WITH " + bronze_ctes + "\n" + _report_body()

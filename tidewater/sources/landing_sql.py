@@ -4,7 +4,7 @@ named ``landing_lines``. The tests compare each with its Spark job."""
 from __future__ import annotations
 
 from tidewater.sources.landing import MAX_BAD_LINES
-from tidewater.sources.schemas import SALES, SOURCES, Field, SourceSpec
+from tidewater.sources.schemas import CUSTOMERS, SALES, SOURCES, Field, SourceSpec
 
 _STEMS = "|".join(s.stem for s in SOURCES)
 
@@ -126,3 +126,66 @@ SELECT f.file_name, f.deliveries, f.first_landed_at, f.last_landed_at,
   bool_and(d.content = f.first_content) AS identical
 FROM f JOIN d USING (file_name)
 GROUP BY f.file_name, f.deliveries, f.first_landed_at, f.last_landed_at"""
+
+
+def _accepted(spec: SourceSpec, with_landed_at: bool = False) -> str:
+    """Typed good rows of one source from files with at most MAX_BAD_LINES bad lines."""
+    extra = ", landed_at" if with_landed_at else ""
+    return f"""
+  SELECT file_name, line_no, {_typed(spec)}{extra}
+  FROM parsed
+  WHERE source = '{spec.stem}' AND reason IS NULL
+    AND file_name IN (
+      SELECT file_name FROM parsed WHERE source = '{spec.stem}'
+      GROUP BY file_name HAVING count(*) FILTER (WHERE reason IS NOT NULL) <= {MAX_BAD_LINES})"""
+
+
+LANDING_STREAM_INGEST_SQL = "WITH " + _parsed("first") + "\n" + _accepted(SALES, with_landed_at=True)
+
+LANDED_SALES_DAILY_TOTALS_SQL = (
+    "WITH "
+    + _parsed("first")
+    + ",\nrows AS ("
+    + _accepted(SALES)
+    + """)
+SELECT CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8
+         THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date,
+  count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS total_sales, count(DISTINCT file_name) AS files
+FROM rows GROUP BY 1"""
+)
+
+
+def bronze_from_landing_ctes() -> str:
+    """CTEs named like the six bronze tables, holding what a bronze load of the
+    latest landing of every file writes (refused files left out)."""
+    parts = [_parsed("latest")]
+    for spec in SOURCES:
+        cols = ", ".join(spec.columns)
+        parts.append(f"{spec.table} AS (SELECT {cols} FROM ({_accepted(spec)}) a)")
+    return ",\n".join(parts)
+
+
+LOAD_BRONZE_SQL = (
+    "WITH "
+    + _parsed("latest")
+    + f""",
+per_file AS (
+  SELECT source, file_name, count(*) FILTER (WHERE reason IS NOT NULL) AS bad,
+    count(*) FILTER (WHERE reason IS NULL) AS good
+  FROM parsed WHERE source IS NOT NULL GROUP BY source, file_name
+),
+sources(source, ord) AS (VALUES {", ".join(f"('{s.stem}', {i})" for i, s in enumerate(SOURCES))})
+SELECT s.source, count(p.file_name) AS files,
+  count(p.file_name) FILTER (WHERE p.bad > {MAX_BAD_LINES}) AS files_refused,
+  CAST(coalesce(sum(p.good) FILTER (WHERE p.bad <= {MAX_BAD_LINES}), 0) AS BIGINT) AS rows_loaded,
+  CAST(coalesce(sum(p.bad), 0) AS BIGINT) AS rows_rejected,
+  CASE WHEN count(p.file_name) FILTER (WHERE p.bad > {MAX_BAD_LINES}) = 0 THEN 'ok' ELSE 'partial' END AS status
+FROM sources s LEFT JOIN per_file p USING (source)
+GROUP BY s.source, s.ord"""
+)
+
+
+LANDED_CUSTOMER_ROWS_SQL = "(WITH " + _parsed("first") + "\n" + \
+    f"SELECT {', '.join(CUSTOMERS.columns)} FROM ({_accepted(CUSTOMERS)}) a)"
+LANDED_SALES_ROWS_SQL = "(WITH " + _parsed("first") + "\n" + \
+    f"SELECT {', '.join(SALES.columns)} FROM ({_accepted(SALES)}) a)"
