@@ -16,7 +16,7 @@ from tidewater.operators.scratch import scratch_path
 from tidewater.plans import layers, quality, reports
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
-from tidewater.sources.bronze import read_all_bronze
+from tidewater.sources.bronze import read_all_bronze, read_table
 from tidewater.sources.schemas import SALES
 from tidewater.sources.store import Warehouse
 from tidewater.streaming import incremental
@@ -216,7 +216,7 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # landed files -------------------------------------------------------------
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/landing_lines.parquet")
+    return read_table(spark, folder, "landing_lines")
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,19 @@ def int_to_date(c: Column | str) -> Column:
     The value must spell exactly eight characters in decimal (a minus sign
     counts) and be a real calendar date; anything else, including NULL, gives
     NULL rather than an error.
+
+    The date is assembled with integer arithmetic and checked against the
+    length of its month, which avoids parsing text and the cost of failed
+    parses on dirty values.
     """
-    s = _col(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    v = _col(c).cast("long")
+    eight = (v >= 10_000_000) & (v <= 99_999_999)
+    year = F.floor(v / 10_000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    first = F.when(eight & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    month_days = F.dayofmonth(F.last_day(first))
+    return F.when((day >= 1) & (day <= month_days), F.date_add(first, day - 1))
 
 
 def null_if_after(c: Column | str, as_of: _dt.date | str) -> Column:

@@ -7,9 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.sources.schemas import BY_TABLE, SOURCES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A Parquet file written as a single row group is read by a single task
+    however large it is; when the scan yields fewer partitions than the
+    default parallelism, the rows are dealt round-robin across that many
+    partitions so that the work after the scan runs in parallel. A scan of
+    many files already has enough partitions and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table stored as ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"))
 
 
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -59,38 +59,29 @@ def _field_value(parts: Column, i: int) -> Column:
     return F.when(raw != "", raw)
 
 
-def _type_ok(v: Column, f: Field) -> Column:
-    if f.dtype in ("int", "bigint"):
-        return v.isNull() | (v.rlike(_INTEGER) & v.try_cast(f.spark_type).isNotNull())
-    if f.dtype == "date":
-        return v.isNull() | (v.rlike(_ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull())
-    return F.lit(True)
+def _type_code(f: Field) -> str:
+    """Compact description of a field for the per-line checks: ``int``,
+    ``bigint``, ``date`` or ``string:<max length>``."""
+    return f"string:{f.max_length}" if f.dtype == "string" else f.dtype
 
 
-def _length_ok(v: Column, f: Field) -> Column:
-    if f.dtype == "string" and f.max_length is not None:
-        return v.isNull() | (F.length(v) <= f.max_length)
-    return F.lit(True)
-
-
-def _all(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
-
-
-def _reason(parts: Column, spec: SourceSpec) -> Column:
-    values = [_field_value(parts, i) for i in range(len(spec.fields))]
-    types_ok = _all([_type_ok(v, f) for v, f in zip(values, spec.fields)])
-    lengths_ok = _all([_length_ok(v, f) for v, f in zip(values, spec.fields)])
+def _bad_type(v: Column, code: Column) -> Column:
+    """True when a non-empty field does not parse as its declared type."""
     return (
-        F.when(F.size(parts) != len(spec.fields), F.lit("field_count"))
-        .when(~types_ok, F.lit("type"))
-        .when(~lengths_ok, F.lit("length"))
+        F.when(v.isNull(), F.lit(False))
+        .when(code == "int", ~(v.rlike(_INTEGER) & v.try_cast("int").isNotNull()))
+        .when(code == "bigint", ~(v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull()))
+        .when(code == "date", ~(v.rlike(_ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()))
+        .otherwise(F.lit(False))
     )
 
 
+def _bad_length(v: Column, code: Column) -> Column:
+    """True when a string field is longer than its declared length."""
+    limit = F.substring_index(code, ":", -1).try_cast("int")
+    return F.coalesce(code.startswith("string:") & (F.length(v) > limit), F.lit(False))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every landed file, split and judged against their source.
 
@@ -98,6 +89,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``line_no``, ``line`` (as stored), ``landed_at``, ``source``, ``parts``
     (the fields as text) and ``reason`` (``field_count``, ``type``, ``length``,
     ``source`` for a file of no known source, or NULL for a good line).
+
+    Each line is checked against its source's list of field types with
+    array functions, so one small expression serves all six sources.
     """
     text = without_cr(F.col("line"))
     staged = lines.select(
@@ -108,14 +102,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         source_of(F.col("file_name")).alias("source"),
         text.alias("_text"),
     ).filter((F.col("line_no") > 1) & (F.col("_text") != ""))
-    parts = F.split(F.col("_text"), ",", -1)
-    reason = F.when(F.col("source").isNull(), F.lit("source"))
+    codes = None
     for spec in SOURCES:
-        reason = reason.when(F.col("source") == spec.stem, _reason(F.col("parts"), spec))
-    return (
-        staged.withColumn("parts", parts)
-        .withColumn("reason", reason)
-        .select("file_name", "line_no", "line", "landed_at", "source", "parts", "reason")
+        arr = F.array(*[F.lit(_type_code(f)) for f in spec.fields])
+        cond = F.col("source") == spec.stem
+        codes = F.when(cond, arr) if codes is None else codes.when(cond, arr)
+    values = F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.when(x != "", x))
+    judged = staged.withColumns({"parts": F.split(F.col("_text"), ",", -1), "_codes": codes, "_values": values})
+    type_bad = F.exists(F.zip_with("_values", "_codes", _bad_type), lambda b: b)
+    length_bad = F.exists(F.zip_with("_values", "_codes", _bad_length), lambda b: b)
+    reason = (
+        F.when(F.col("source").isNull(), F.lit("source"))
+        .when(F.size("parts") != F.size("_codes"), F.lit("field_count"))
+        .when(type_bad, F.lit("type"))
+        .when(length_bad, F.lit("length"))
+    )
+    return judged.withColumn("reason", reason).select(
+        "file_name", "line_no", "line", "landed_at", "source", "parts", "reason"
     )
 
 
