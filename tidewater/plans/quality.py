@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions import match_key
 from tidewater.operators import checks
+from tidewater.plans import silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources.schemas import SOURCES
 
@@ -194,41 +195,134 @@ REPORT_PAIRS = [
 ]
 
 
+def _flag(cond: F.Column) -> F.Column:
+    """1 when ``cond`` holds, else 0 (a NULL condition does not hold)."""
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def _untrimmed(cols: list[str]) -> F.Column:
+    """Number of the given columns whose value starts or ends with a space."""
+    total = F.lit(0)
+    for c in cols:
+        total = total + _flag(F.col(c).startswith(" ") | F.col(c).endswith(" "))
+    return total
+
+
+def _keyed_counts(df: DataFrame, key: str, row_flags: dict[str, F.Column]) -> DataFrame:
+    """One row: offending key groups (NULL or repeated) and the sum of each row flag.
+
+    The rows are grouped once by the key, combining counts on the map side;
+    row flags are summed within the groups and then overall.
+    """
+    per_key = df.groupBy(F.col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(name) for name, f in row_flags.items()]
+    )
+    return per_key.agg(
+        F.count_if(F.col("_k").isNull() | (F.col("_n") > 1)).alias("_key"),
+        *[F.sum(name).alias(name) for name in row_flags],
+    )
+
+
+def _unpivot(df: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
+    """Turn a one-row frame of counts into (check_name, table_name, violations) rows."""
+    entries = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.col(col).cast("bigint").alias("violations"))
+        for col, (check, table) in mapping.items()
+    ]
+    return df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+
+
 def quality_report(b: Build, fact: DataFrame | None = None) -> DataFrame:
     """Violation count and pass/fail for every (check, table) pair.
 
-    All checks are counted in one job: each contributes its offending rows'
-    (check, table) tags, the tags are counted together, and pairs without a
-    violation are filled in with zero.
+    Each table is read once: its row rules are summed as flags in one
+    aggregation (grouped by its key where a key rule applies), and the
+    results are unpivoted into one row per (check, table). The counts equal
+    the number of rows each check returns.
     """
     spark = b.silver_sales.sparkSession
     fact = fact if fact is not None else b.fact_sales()
 
-    def tagged(name: str, df: DataFrame, table: str | None = None) -> DataFrame:
-        t = F.lit(table) if table is not None else F.col("table_name")
-        return df.select(F.lit(name).alias("check_name"), t.alias("table_name"))
-
-    found = [
-        tagged("check_primary_key", check_primary_key(b).filter(F.col("table_name").startswith("silver_"))),
-        tagged("check_unique_key", check_unique_key(b)),
-        tagged("check_whitespace", check_whitespace(b)),
-        tagged("check_non_negative", check_non_negative(b), "silver_products"),
-        tagged("check_date_order", check_date_order(b)),
-        tagged("check_int_dates", check_int_dates(b), "crm_sales_details"),
-        tagged("check_measure_identity", check_measure_identity(b), "silver_sales"),
-        tagged("check_date_range", check_date_range(b), "silver_erp_customers"),
-        tagged("check_referential_integrity", check_referential_integrity(b, fact), "fact_sales"),
-        tagged("check_gold_rules", check_gold_rules(b, fact), "fact_sales"),
+    customers = _keyed_counts(b.silver_customers, "cst_id", {"ws": _untrimmed(["cst_key"])})
+    products = _keyed_counts(
+        b.silver_products,
+        "prd_id",
+        {
+            "ws": _untrimmed(["prd_nm"]),
+            "neg": _flag(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)),
+            "order": _flag(F.col("prd_start_dt") > F.col("prd_end_dt")),
+        },
+    )
+    dim_c = _keyed_counts(b.dim_customers.df.filter(F.col("customer_key").isNotNull()), "customer_key", {})
+    dim_p = _keyed_counts(b.dim_products.df.filter(F.col("product_key").isNotNull()), "product_key", {})
+    categories = b.silver_erp_categories.agg(F.sum(_untrimmed(["cat", "subcat", "maintenance"])).alias("ws"))
+
+    # bronze and silver sales lines: one pass when silver is derived from
+    # bronze here, since silver is a projection of bronze
+    raw = b.bronze["crm_sales_details"]
+    int_bad = F.lit(0)
+    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
+        v = F.col(c)
+        bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v > INT_DATE_HIGH) | (v < INT_DATE_LOW)
+        int_bad = int_bad + _flag(bad)
+    order_bad = _flag(F.col("sls_order_dt") > F.col("sls_ship_dt")) + _flag(
+        F.col("sls_order_dt") > F.col("sls_due_dt")
+    )
+    measure = F.when(
+        _measure_bad("sls_sales", "sls_quantity", "sls_price"),
+        F.struct("sls_sales", "sls_quantity", "sls_price"),
+    )
+    silver_aggs = [F.sum(order_bad).alias("order"), F.count_distinct(measure).alias("measure")]
+    if "silver_sales" in b.stored:
+        sales = b.silver_sales.agg(*silver_aggs).crossJoin(raw.agg(F.sum(int_bad).alias("int_dates")))
+    else:
+        lines = silver.sales(raw, extra={"_int_bad": int_bad})
+        sales = lines.agg(F.sum("_int_bad").alias("int_dates"), *silver_aggs)
+
+    erp = b.silver_erp_customers
+    bd = F.col("bdate")
+    erp_dates = erp.agg(
+        F.count_distinct(F.when((bd < F.lit(OLDEST_BIRTH_DATE)) | (bd > F.lit(b.as_of)), bd)).alias("range")
+    )
+
+    missing = check_referential_integrity(b, fact).agg(F.count(F.lit(1)).alias("ri"))
+    gold_rules = check_gold_rules(b, fact).agg(F.count(F.lit(1)).alias("rules"))
+
+    parts = [
+        _unpivot(customers, {"_key": ("check_primary_key", "silver_customers"), "ws": ("check_whitespace", "silver_customers")}),
+        _unpivot(
+            products,
+            {
+                "_key": ("check_primary_key", "silver_products"),
+                "ws": ("check_whitespace", "silver_products"),
+                "neg": ("check_non_negative", "silver_products"),
+                "order": ("check_date_order", "silver_products"),
+            },
+        ),
+        _unpivot(dim_c, {"_key": ("check_unique_key", "dim_customers")}),
+        _unpivot(dim_p, {"_key": ("check_unique_key", "dim_products")}),
+        _unpivot(categories, {"ws": ("check_whitespace", "silver_erp_categories")}),
+        _unpivot(
+            sales,
+            {
+                "int_dates": ("check_int_dates", "crm_sales_details"),
+                "order": ("check_date_order", "silver_sales"),
+                "measure": ("check_measure_identity", "silver_sales"),
+            },
+        ),
+        _unpivot(erp_dates, {"range": ("check_date_range", "silver_erp_customers")}),
+        _unpivot(missing, {"ri": ("check_referential_integrity", "fact_sales")}),
+        _unpivot(gold_rules, {"rules": ("check_gold_rules", "fact_sales")}),
     ]
-    union = found[0]
-    for f in found[1:]:
-        union = union.unionByName(f)
-    counts = union.groupBy("check_name", "table_name").agg(F.count(F.lit(1)).alias("violations"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
     schema = T.StructType(
         [T.StructField("check_name", T.StringType(), False), T.StructField("table_name", T.StringType(), False)]
     )
     pairs = spark.createDataFrame(REPORT_PAIRS, schema)
-    return pairs.join(F.broadcast(counts), ["check_name", "table_name"], "left").select(
+    # both sides have one row per pair: a fixed, tiny table
+    return pairs.join(F.broadcast(union), ["check_name", "table_name"], "left").select(
         "check_name",
         "table_name",
         F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
@@ -236,6 +330,11 @@ def quality_report(b: Build, fact: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _measure_bad(total: str, quantity: str, price: str) -> F.Column:
+    t, q, p = (F.col(total).cast("long"), F.col(quantity).cast("long"), F.col(price).cast("long"))
+    return t.isNull() | q.isNull() | p.isNull() | (t <= 0) | (q <= 0) | (p <= 0) | (t != q * p)
+
+
 def unmatched_sales_keys(b: Build) -> DataFrame:
     """Customer ids and product numbers of silver sales that match no dimension row,
     with their line counts and sales amounts."""

@@ -109,11 +109,13 @@ def products(bronze: DataFrame) -> Split:
     return _split_by_length(versioned, {"prd_nm": 50})
 
 
-def sales(bronze: DataFrame) -> DataFrame:
+def sales(bronze: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Every order line with real dates and repaired amount and price.
 
-    A pure projection: no line is dropped and nothing is shuffled.
+    A pure projection: no line is dropped and nothing is shuffled. ``extra``
+    adds columns computed from the bronze line in the same pass.
     """
+    more = [c.alias(name) for name, c in (extra or {}).items()]
     return bronze.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -124,6 +126,7 @@ def sales(bronze: DataFrame) -> DataFrame:
         repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         F.col("sls_quantity").cast("int").alias("sls_quantity"),
         repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        *more,
     )
 
 
