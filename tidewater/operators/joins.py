@@ -1,9 +1,19 @@
 """Left lookups that stay correct and balanced when keys are skewed.
 
 ``lookup`` broadcasts the lookup side only when its exact row count is known
-and below a limit; otherwise it shuffles both sides, splitting the hottest
-keys of the probe side over several tasks (salting) and copying the matching
-lookup rows to each of them.
+and below a limit. Otherwise both sides are shuffled on the key, and two kinds
+of hot key are split over several tasks:
+
+* a key held by many probe (left) rows: those rows are spread over random
+  salt buckets, and the lookup rows of the key are copied to every bucket;
+* a key held by many lookup (right) rows, which would multiply one task's
+  output: those lookup rows are spread over salt buckets and the probe rows
+  of the key are copied to every bucket. Such a key always finds a match, so
+  this part is an inner join, and the other keys go through the left join.
+
+Hot keys come from a bounded random sample, so what reaches the driver is at
+most ``1 / HOT_SHARE`` values per side; sampling only chooses which keys to
+split, and no row is ever dropped.
 """
 
 from __future__ import annotations
@@ -20,14 +30,19 @@ SAMPLE_ROWS = 200_000
 SALT_MIN_ROWS = 5_000_000  # below this no single key can overload a task
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS) -> list:
+def hot_keys(
+    df: DataFrame,
+    key: Column,
+    share: float = HOT_SHARE,
+    sample_rows: int = SAMPLE_ROWS,
+    rows: int | None = None,
+) -> list:
     """Key values holding at least ``share`` of a random sample of the rows.
 
     The sample has about ``sample_rows`` rows whatever the input size, and at
-    most ``1 / share`` values can qualify, so what reaches the driver is
-    bounded. Sampling only chooses which keys to split; no row is dropped.
+    most ``1 / share`` values can qualify.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     if rows < SALT_MIN_ROWS:
         return []
     fraction = min(1.0, sample_rows / rows)
@@ -41,6 +56,11 @@ def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE, sample_rows:
     return [r["_k"] for r in hot.collect()]
 
 
+def _member(c: Column, values: Sequence) -> Column:
+    """``c IN values`` that is false, never NULL, for a NULL ``c``."""
+    return F.coalesce(c.isin(list(values)), F.lit(False)) if values else F.lit(False)
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
@@ -51,25 +71,49 @@ def lookup(
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
     salt_buckets: int = SALT_BUCKETS,
     skewed: Sequence | None = None,
+    fanout: Sequence | None = None,
 ) -> DataFrame:
     """Left outer join of ``left`` to ``right`` on ``left_key = right_key``.
 
     Every left row is kept, repeated once per matching right row. All right
     columns are added, so callers select the lookup columns they need first.
+    ``right_rows`` is the exact size of ``right`` if known (it is counted
+    otherwise); ``skewed`` and ``fanout`` name hot probe and lookup keys
+    instead of sampling for them.
     """
     lk, rk = "_lk", "_rk"
     l2 = left.withColumn(lk, left_key)
     r2 = right.withColumn(rk, right_key)
-    if right_rows is not None and right_rows <= broadcast_limit:
-        out = l2.join(F.broadcast(r2), l2[lk] == r2[rk], "left")
-        return out.drop(lk, rk)
-    hot = list(skewed) if skewed is not None else hot_keys(l2, F.col(lk))
-    if not hot:
-        out = l2.join(r2, l2[lk] == r2[rk], "left")
-        return out.drop(lk, rk)
-    is_hot_l = F.col(lk).isin(hot)
-    l3 = l2.withColumn("_salt", F.when(is_hot_l, (F.rand(5) * salt_buckets).cast("int")).otherwise(F.lit(0)))
-    copies = F.when(F.col(rk).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    r3 = r2.withColumn("_rsalt", F.explode(copies))
-    out = l3.join(r3, (l3[lk] == r3[rk]) & (l3["_salt"] == r3["_rsalt"]), "left")
-    return out.drop(lk, rk, "_salt", "_rsalt")
+    if right_rows is None:
+        right_rows = r2.count()
+    if right_rows <= broadcast_limit:
+        return l2.join(F.broadcast(r2), l2[lk] == r2[rk], "left").drop(lk, rk)
+
+    hot_right = list(fanout) if fanout is not None else hot_keys(r2, F.col(rk), rows=right_rows)
+    hot_left = list(skewed) if skewed is not None else hot_keys(l2, F.col(lk))
+    hot_left = [k for k in hot_left if k not in set(hot_right)]
+
+    in_fan_l = _member(F.col(lk), hot_right)
+    in_fan_r = _member(F.col(rk), hot_right)
+    rest_l, rest_r = l2.filter(~in_fan_l), r2.filter(~in_fan_r)
+    if hot_left:
+        is_hot = _member(F.col(lk), hot_left)
+        rest_l = rest_l.withColumn(
+            "_salt", F.when(is_hot, (F.rand(5) * salt_buckets).cast("int")).otherwise(F.lit(0))
+        )
+        copies = F.when(
+            _member(F.col(rk), hot_left), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        ).otherwise(F.array(F.lit(0)))
+        rest_r = rest_r.withColumn("_rsalt", F.explode(copies))
+        rest = rest_l.join(rest_r, (rest_l[lk] == rest_r[rk]) & (rest_l["_salt"] == rest_r["_rsalt"]), "left")
+        rest = rest.drop("_salt", "_rsalt")
+    else:
+        rest = rest_l.join(rest_r, rest_l[lk] == rest_r[rk], "left")
+    rest = rest.drop(lk, rk)
+    if not hot_right:
+        return rest
+
+    fan_l = l2.filter(in_fan_l).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    fan_r = r2.filter(in_fan_r).withColumn("_rsalt", (F.rand(7) * salt_buckets).cast("int"))
+    fan = fan_l.join(fan_r, (fan_l[lk] == fan_r[rk]) & (fan_l["_salt"] == fan_r["_rsalt"]), "inner")
+    return rest.unionByName(fan.drop(lk, rk, "_salt", "_rsalt"))

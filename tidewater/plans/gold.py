@@ -63,10 +63,10 @@ def customers_unkeyed(
     Customer numbers match ignoring case and trailing spaces; a number held by
     several ERP rows repeats the customer once per row.
     """
-    c = customers.withColumn("_k", match_key("cst_key"))
-    e = erp_customers.select(match_key("cid").alias("_ek"), "bdate", "gen")
-    loc = erp_locations.select(match_key("cid").alias("_lk"), "cntry")
-    joined = c.join(e, c["_k"] == e["_ek"], "left").join(loc, F.col("_k") == loc["_lk"], "left")
+    e = erp_customers.select("cid", "bdate", "gen")
+    loc = erp_locations.select(F.col("cid").alias("_loc_cid"), "cntry")
+    joined = lookup(customers, e, match_key("cst_key"), match_key("cid"), right_rows=None)
+    joined = lookup(joined, loc, match_key("cst_key"), match_key("_loc_cid"), right_rows=None)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ SILVER_TABLES = (
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
+MAX_PARALLEL_WRITES = 6
+
+
 class LoadError(RuntimeError):
     """Raised after a load recorded one or more failed tables."""
 
@@ -55,20 +59,16 @@ def load_bronze(wh: Warehouse, lines: DataFrame) -> DataFrame:
     verdicts = landing.file_verdicts(staged)
     refused = verdicts.filter(F.col("refused")).select("file_name", "landed_at")
 
-    failures = []
     rejected = staged.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "source", "reason", "landed_at"
     )
-    r = wh.replace(rejected, BRONZE, "rejected_lines", raise_on_error=False)
-    if r.status != "ok":
-        failures.append(r)
-    loaded: dict[str, int | None] = {}
+    writes = {"rejected_lines": rejected}
     for spec in SOURCES:
         rows = landing.typed_rows(staged, spec).join(refused, ["file_name", "landed_at"], "left_anti")
-        r = wh.replace(rows.select(*spec.columns), BRONZE, spec.table, raise_on_error=False)
-        loaded[spec.stem] = r.rows
-        if r.status != "ok":
-            failures.append(r)
+        writes[spec.table] = rows.select(*spec.columns)
+    results = _replace_all(wh, BRONZE, writes)
+    failures = [r for r in results.values() if r.status != "ok"]
+    loaded: dict[str, int | None] = {spec.stem: results[spec.table].rows for spec in SOURCES}
 
     # one row per source and file: small, bounded by the number of files
     per_source = {
@@ -104,6 +104,19 @@ def load_bronze(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return spark.createDataFrame(summary, schema)
 
 
+def _replace_all(wh: Warehouse, layer: str, tables: Mapping[str, DataFrame]) -> dict:
+    """Replace several independent tables at once, one Spark job per table.
+
+    Spark runs jobs submitted from several threads side by side, which keeps
+    the cluster busy while small tables are written.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_PARALLEL_WRITES))) as pool:
+        futures = {
+            name: pool.submit(wh.replace, df, layer, name, raise_on_error=False) for name, df in tables.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _stage_by_source(parsed: DataFrame) -> DataFrame:
     return materialize(parsed, "bronze-staging", partition_by=("source",))
 
@@ -139,21 +152,14 @@ def load_silver(
         "silver_erp_locations": ("erp_loc_a101", lambda: b.silver_erp_locations),
         "silver_erp_categories": ("erp_px_cat_g1v2", lambda: b.silver_erp_categories),
     }
-    summary, failures = [], []
-    for name, (source, make) in builds.items():
+
+    def one(name: str, source: str, make) -> tuple:
         rows_in = bronze[source].count()
         try:
             built = make()
         except Exception:
-            built = None
-        if isinstance(built, silver.Split):
-            rows, rejects = built.rows, built.rejects
-        else:
-            rows, rejects = built, None
-        if rows is None:
-            failures.append(name)
-            summary.append((name, rows_in, 0, 0, "failed"))
-            continue
+            return (name, rows_in, 0, 0, "failed")
+        rows, rejects = (built.rows, built.rejects) if isinstance(built, silver.Split) else (built, None)
         r = wh.replace(with_audit(rows, loaded_at), SILVER, name, raise_on_error=False)
         rejected = 0
         if rejects is not None and r.status == "ok":
@@ -161,9 +167,12 @@ def load_silver(
             rejected = rr.rows or 0
             if rr.status != "ok":
                 r = rr
-        if r.status != "ok":
-            failures.append(name)
-        summary.append((name, rows_in, r.rows or 0, rejected, r.status))
+        return (name, rows_in, r.rows or 0, rejected, r.status)
+
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
+        futures = [pool.submit(one, name, source, make) for name, (source, make) in builds.items()]
+        summary = [f.result() for f in futures]
+    failures = [row[0] for row in summary if row[4] != "ok"]
     if failures:
         raise LoadError(f"silver load failed for {failures}")
     schema = T.StructType(

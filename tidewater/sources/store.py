@@ -78,9 +78,17 @@ class Warehouse:
 
     # reading ------------------------------------------------------------
     def audit(self) -> DataFrame:
-        """Every table load recorded so far, across runs."""
+        """Every table load recorded so far, across runs.
+
+        Each audit row is its own small folder under ``_audit``, so loads that
+        run at the same time never write into the same folder.
+        """
         try:
-            return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+            return (
+                self.spark.read.schema(AUDIT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.audit_path)
+            )
         except Exception:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
@@ -152,7 +160,8 @@ class Warehouse:
 
     def _append_audit(self, layer: str, r: WriteResult, started: dt.datetime) -> None:
         row = (self.run_id, layer, r.table, r.status, r.error, r.rows, float(r.seconds), started, r.location)
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        entry = f"{self.audit_path}/{started.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.parquet(entry)
 
     def define_view(self, layer: str, view: str, sql: str) -> None:
         """Create or replace a view, replacing a table of the same name."""
