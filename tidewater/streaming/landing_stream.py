@@ -34,14 +34,14 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType(), True),
         T.StructField("line_no", T.IntegerType(), True),
         T.StructField("line", T.StringType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
+        T.StructField("landed_at", T.TimestampNTZType(), True),
     ]
 )
 
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
+        T.StructField("landed_at", T.TimestampNTZType(), True),
         T.StructField("data_lines", T.LongType(), True),
         T.StructField("bad_lines", T.LongType(), True),
         T.StructField("refused", T.BooleanType(), True),
