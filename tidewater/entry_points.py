@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.scratch import scratch_path
-from tidewater.plans import layers, quality, reports
+from tidewater.plans import layers, quality, reports, rules
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
 from tidewater.sources.bronze import read_all_bronze, read_table
@@ -305,3 +305,64 @@ def incremental_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_fact_sales(
         spark, read_all_bronze(spark, folder), _landing_source(folder), scratch_path(spark, "stream")
     )
+
+
+# single rules over whole tables ----------------------------------------------
+def _rule(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(rules, name)(_build(spark, folder))
+
+    job.__name__ = name
+    job.__doc__ = getattr(rules, name).__doc__
+    return job
+
+
+drop_null_keys = _rule("drop_null_keys")
+trim_strings = _rule("trim_strings")
+decode_marital_status = _rule("decode_marital_status")
+decode_gender = _rule("decode_gender")
+decode_product_line = _rule("decode_product_line")
+split_composite_key = _rule("split_composite_key")
+fill_null_cost = _rule("fill_null_cost")
+int_to_date = _rule("int_to_dates")
+repair_sales = _rule("repair_sales")
+repair_price = _rule("repair_prices")
+strip_key_prefix = _rule("strip_key_prefix")
+null_future_dates = _rule("null_future_dates")
+normalize_gender = _rule("normalize_gender")
+strip_key_separators = _rule("strip_key_separators")
+normalize_country = _rule("normalize_country")
+source_precedence = _rule("source_precedence")
+current_versions = _rule("current_versions")
+business_rename = _rule("business_rename")
+enrich_customers = _rule("enrich_customers")
+enrich_products = _rule("enrich_products")
+dedup_latest = _rule("dedup_latest")
+derive_end_dates = _rule("derive_end_dates")
+surrogate_keys = _rule("surrogate_keys")
+schema_contract = _rule("schema_contract")
+audit_columns = _rule("audit_columns")
+
+
+def surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's key lookup: silver sales lines with both surrogate keys."""
+    return fact_sales(spark, folder)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the category table twice in a new warehouse; it holds the rows once."""
+    wh = new_warehouse(spark)
+    categories = _build(spark, folder).silver_erp_categories
+    wh.replace(categories, layers.SILVER, "silver_erp_categories")
+    wh.replace(categories, layers.SILVER, "silver_erp_categories")
+    return wh.table(layers.SILVER, "silver_erp_categories")
+
+
+def schema_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a product table stored with its old shape (one raw key column)
+    by the split-key shape, creating the layer on first use."""
+    wh = new_warehouse(spark)
+    b = _build(spark, folder)
+    wh.replace(b.bronze["crm_prd_info"], layers.SILVER, "silver_products")
+    wh.replace(b.silver_products, layers.SILVER, "silver_products")
+    return wh.table(layers.SILVER, "silver_products")

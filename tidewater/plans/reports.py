@@ -314,7 +314,14 @@ def approx_column_profile(b: Build) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, f in enumerate(spec.fields):
             c = F.col(f.name)
-            value = F.unix_date(c) if f.dtype == "date" else c
+            if f.dtype == "date":
+                value = F.unix_date(c)
+            elif f.dtype == "string":
+                # the sketch skips empty strings; a fixed first character keeps them
+                # countable and keeps distinct values distinct
+                value = F.concat(F.lit("#"), c)
+            else:
+                value = c
             aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
             aggs.append(_approx_distinct(value).alias(f"_d{i}"))
         wide = df.agg(*aggs)
