@@ -95,3 +95,38 @@ def test_gold_tables_are_consistent(spark, sf_small):
     assert orphans_c == 0 and orphans_p == 0
     n = dc.count()
     assert sorted(r[0] for r in dc.select("customer_key").collect()) == list(range(1, n + 1))
+
+
+def test_failed_silver_table_is_recorded_and_others_load(spark, sf_small):
+    from tidewater.plans.layers import LoadError
+
+    wh = _warehouse(spark)
+    bronze = read_all_bronze(spark, sf_small)
+    layers.load_silver(wh, bronze)
+    before = _rows(wh.table("silver", "silver_erp_locations"))
+    broken = dict(bronze)
+    # a made-up failure: the location extract raises while it is read
+    broken["erp_loc_a101"] = bronze["erp_loc_a101"].select(
+        F.raise_error(F.lit("extract unreadable")).cast("string").alias("cid"), "cntry"
+    )
+    changed = dict(broken)
+    changed["erp_px_cat_g1v2"] = bronze["erp_px_cat_g1v2"].limit(3)
+    with pytest.raises(LoadError):
+        layers.load_silver(wh, changed)
+    assert _rows(wh.table("silver", "silver_erp_locations")) == before
+    assert wh.table("silver", "silver_erp_categories").count() == 3
+    failed = wh.audit().filter((F.col("status") == "failed") & (F.col("table_name") == "silver_erp_locations"))
+    assert failed.count() == 1
+
+
+def test_refresh_stops_after_a_failed_stage(spark, sf_small):
+    from tidewater.plans.layers import LoadError
+
+    wh = _warehouse(spark)
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
+    # a made-up failure: every line raises while it is parsed
+    broken = lines.withColumn("line", F.raise_error(F.lit("disk gone")).cast("string"))
+    with pytest.raises(Exception):
+        layers.warehouse_refresh(wh, broken)
+    assert not wh.exists("silver", "silver_sales")
+    assert not wh.exists("gold", "fact_sales")

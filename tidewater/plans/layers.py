@@ -45,18 +45,18 @@ class LoadError(RuntimeError):
     """Raised after a load recorded one or more failed tables."""
 
 
-def load_bronze(wh: Warehouse, lines: DataFrame) -> DataFrame:
+def load_bronze(wh: Warehouse, lines: DataFrame, max_bad_lines: int = landing.MAX_BAD_LINES) -> DataFrame:
     """Load the latest landing of every landed file into the six bronze tables.
 
     Lines are parsed once and staged partitioned by source, so each table
     reads only its own source's lines. Bad lines go to ``rejected_lines``;
-    files with more than ``MAX_BAD_LINES`` bad lines are refused whole.
+    files with more than ``max_bad_lines`` bad lines are refused whole.
     Returns one summary row per source, all six included.
     """
     spark = lines.sparkSession
     parsed = landing.parse_lines(landing.pick_landing(lines, "latest"))
     staged = _stage_by_source(parsed)
-    verdicts = landing.file_verdicts(staged)
+    verdicts = landing.file_verdicts(staged, max_bad_lines)
     refused = verdicts.filter(F.col("refused")).select("file_name", "landed_at")
 
     rejected = staged.filter(F.col("reason").isNotNull()).select(

@@ -139,22 +139,22 @@ def typed_rows(parsed: DataFrame, spec: SourceSpec) -> DataFrame:
     return good.select("file_name", "line_no", "landed_at", *cols)
 
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """Per landed file (one landing each): data lines, bad lines and whether it
-    is refused for having more than ``MAX_BAD_LINES`` bad lines."""
+    is refused for having more than ``max_bad_lines`` bad lines."""
     return (
         parsed.groupBy("file_name", "landed_at", "source")
         .agg(
             F.count(F.lit(1)).alias("data_lines"),
             F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
         )
-        .withColumn("refused", F.col("bad_lines") > MAX_BAD_LINES)
+        .withColumn("refused", F.col("bad_lines") > max_bad_lines)
     )
 
 
-def accepted_rows(parsed: DataFrame, spec: SourceSpec) -> DataFrame:
+def accepted_rows(parsed: DataFrame, spec: SourceSpec, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """Good rows of one source from files that are not refused."""
-    verdicts = file_verdicts(parsed.filter(F.col("source") == spec.stem))
+    verdicts = file_verdicts(parsed.filter(F.col("source") == spec.stem), max_bad_lines)
     ok = verdicts.filter(~F.col("refused")).select("file_name", "landed_at")
     return typed_rows(parsed, spec).join(ok, ["file_name", "landed_at"], "left_semi")
 
@@ -179,7 +179,7 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def landing_file_status(lines: DataFrame) -> DataFrame:
+def landing_file_status(lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """One row per landed file: source, deliveries, first landing, data and bad
     line counts of the first landing, and whether a load would refuse it."""
     deliveries = lines.groupBy("file_name").agg(
@@ -205,7 +205,7 @@ def landing_file_status(lines: DataFrame) -> DataFrame:
         "first_landed_at",
         data_lines.alias("data_lines"),
         bad_lines.alias("bad_lines"),
-        F.when(bad_lines > MAX_BAD_LINES, F.lit("refused")).otherwise(F.lit("accepted")).alias("status"),
+        F.when(bad_lines > max_bad_lines, F.lit("refused")).otherwise(F.lit("accepted")).alias("status"),
     )
 
 

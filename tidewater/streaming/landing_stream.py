@@ -7,7 +7,7 @@ the way a landed CSV file arrives whole). Every micro-batch is handled by
 1. the batch's files of the wanted source are reduced to their first landing;
 2. files already taken by an earlier batch are skipped, using the registry of
    taken files kept under the state folder;
-3. the remaining files are parsed; files with more than ``MAX_BAD_LINES`` bad
+3. the remaining files are parsed; files with more than ``max_bad_lines`` bad
    lines are refused; good rows, rejected lines and the registry entries are
    written to folders named after the batch id.
 
@@ -83,6 +83,7 @@ class LandedFileIngest:
         spec: SourceSpec,
         hooks: Sequence[BatchHook] = (),
         max_files_per_trigger: int | None = None,
+        max_bad_lines: int = landing.MAX_BAD_LINES,
     ):
         self.spark = spark
         self.source = source
@@ -90,6 +91,7 @@ class LandedFileIngest:
         self.spec = spec
         self.hooks = list(hooks)
         self.max_files_per_trigger = max_files_per_trigger
+        self.max_bad_lines = max_bad_lines
 
     # the per-batch step ----------------------------------------------------
     def _registry_before(self, batch_id: int) -> DataFrame:
@@ -106,7 +108,7 @@ class LandedFileIngest:
         new = first.join(self._registry_before(batch_id), "file_name", "left_anti")
         parsed = landing.parse_lines(new).persist()
         try:
-            verdicts = landing.file_verdicts(parsed)
+            verdicts = landing.file_verdicts(parsed, self.max_bad_lines)
             refused = verdicts.filter(F.col("refused")).select("file_name", "landed_at")
             rows = landing.typed_rows(parsed, self.spec).join(refused, ["file_name", "landed_at"], "left_anti")
             rows.write.mode("overwrite").parquet(_batch_dir(self.root, "rows", batch_id))
