@@ -85,7 +85,8 @@ def incremental_customers(
 
     Each batch stores the latest row per customer among its files. Since the
     latest-version rule is a maximum, applying it to the bronze rows together
-    with all stored deltas gives the same table as applying it to every row.
+    with all stored deltas gives the same table as applying it to every row;
+    that merge is written as the silver customer table under the state folder.
     """
     ingest = _run(spark, source, state_root, CUSTOMERS, [_customer_delta], max_files_per_trigger)
     try:
@@ -93,7 +94,11 @@ def incremental_customers(
     except Exception:
         deltas = bronze_customers.limit(0)
     merged = bronze_customers.select(*CUSTOMERS.columns).unionByName(deltas)
-    return silver.customers(merged).rows
+    # the merged silver table is rewritten from bronze and the deltas, never
+    # from itself, so replacing it in place is safe to repeat
+    path = f"{ingest.root}/silver_customers"
+    silver.customers(merged).rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _stored_once(spark: SparkSession, path: str, make) -> DataFrame:
