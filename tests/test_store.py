@@ -130,3 +130,24 @@ def test_refresh_stops_after_a_failed_stage(spark, sf_small):
         layers.warehouse_refresh(wh, broken)
     assert not wh.exists("silver", "silver_sales")
     assert not wh.exists("gold", "fact_sales")
+
+
+def test_audit_has_one_row_per_table_load_across_runs(spark, sf_small):
+    wh = _warehouse(spark)
+    bronze = read_all_bronze(spark, sf_small)
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
+    for _ in range(2):
+        layers.load_bronze(wh, lines)
+        layers.load_silver(wh, bronze)
+        layers.publish_gold_tables(wh)
+    audit = wh.audit().collect()
+    per_run = Counter((a.layer, a.table_name) for a in audit)
+    assert set(per_run.values()) == {2}
+    assert {a.status for a in audit} == {"ok"}
+    assert len({a.run_id for a in audit}) == 1
+    latest = {}
+    for a in sorted(audit, key=lambda a: a.started_at):
+        latest[(a.layer, a.table_name)] = a
+    for (layer, table), a in latest.items():
+        assert wh.table(layer, table).count() == a.rows_written
+        assert a.seconds >= 0 and a.location
