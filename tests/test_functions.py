@@ -152,3 +152,17 @@ def test_repairs_never_raise_on_extremes(spark):
     rows = df.select(repair_amount("s", "q", "p"), repair_price("s", "q", "p")).collect()
     assert rows[0][0] is None  # the product does not fit in an int
     assert rows[1][1] is None  # the quotient does not fit either
+
+
+def test_conform_to_declared_schema(spark):
+    from tidewater.plans.rules import conform
+    from tidewater.sources.schemas import ERP_CUSTOMERS
+
+    df = spark.createDataFrame(
+        [("CU1", "2020-01-01"), ("CU2", "not a date"), ("X" * 51, "2020-01-01")], "cid string, bdate string"
+    )
+    split = conform(df, ERP_CUSTOMERS)
+    rows = sorted((tuple(r) for r in split.rows.collect()), key=str)
+    assert rows == [("CU1", dt.date(2020, 1, 1), None), ("CU2", None, None)]
+    assert [r.cid for r in split.rejects.collect()] == ["X" * 51]
+    assert split.rows.columns == ["cid", "bdate", "gen"]

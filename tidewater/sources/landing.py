@@ -152,13 +152,6 @@ def file_verdicts(parsed: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> Data
     )
 
 
-def accepted_rows(parsed: DataFrame, spec: SourceSpec, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
-    """Good rows of one source from files that are not refused."""
-    verdicts = file_verdicts(parsed.filter(F.col("source") == spec.stem), max_bad_lines)
-    ok = verdicts.filter(~F.col("refused")).select("file_name", "landed_at")
-    return typed_rows(parsed, spec).join(ok, ["file_name", "landed_at"], "left_semi")
-
-
 # Jobs over landing_lines -----------------------------------------------------
 
 
