@@ -136,3 +136,16 @@ def test_missing_references(spark):
     dim_p = spark.createDataFrame([(10,)], "product_key long")
     got = missing_references(fact, [("ck", dim_c, "customer_key"), ("pk", dim_p, "product_key")])
     assert _rows(got) == Counter({(2, 10): 1, (None, 10): 1, (1, 99): 1})
+
+
+def test_dense_keys_expand_large_copy_groups_in_chunks(spark, monkeypatch):
+    from tidewater.operators import keys as keys_module
+
+    monkeypatch.setattr(keys_module, "CHUNK", 7)
+    rows = [(1, "a")] * 50 + [(2, "b")] * 3 + [(0, None)] * 9 + [(3, "c")]
+    df = spark.createDataFrame(rows, "a int, b string")
+    keyed = keys_module.add_dense_key(df, "key", [F.col("a").asc_nulls_first()])
+    out = keyed.df.collect()
+    assert keyed.rows == len(rows) and sorted(r.key for r in out) == list(range(1, len(rows) + 1))
+    by_key = {r.key: (r.a, r.b) for r in out}
+    assert [by_key[k] for k in range(1, len(rows) + 1)] == sorted(rows, key=lambda r: r[0])

@@ -4,8 +4,8 @@
 and below a limit. Otherwise both sides are shuffled on the key, and two kinds
 of hot key are split over several tasks:
 
-* a key held by many probe (left) rows: those rows are spread over random
-  salt buckets, and the lookup rows of the key are copied to every bucket;
+* a key held by many probe (left) rows: those rows are spread over salt
+  buckets, and the lookup rows of the key are copied to every bucket;
 * a key held by many lookup (right) rows, which would multiply one task's
   output: those lookup rows are spread over salt buckets and the probe rows
   of the key are copied to every bucket. Such a key always finds a match, so
@@ -72,6 +72,7 @@ def lookup(
     salt_buckets: int = SALT_BUCKETS,
     skewed: Sequence | None = None,
     fanout: Sequence | None = None,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Left outer join of ``left`` to ``right`` on ``left_key = right_key``.
 
@@ -80,6 +81,12 @@ def lookup(
     ``right_rows`` is the exact size of ``right`` if known (it is counted
     otherwise); ``skewed`` and ``fanout`` name hot probe and lookup keys
     instead of sampling for them.
+
+    Salt buckets are hashes, never random numbers, so a task that is run
+    again after a lost executor sends every row to the bucket it went to
+    before. The probe row's bucket hashes ``row_id`` when given (a value
+    fixed per row, such as a position taken at the scan, which also splits
+    exact copies) and the row's own values otherwise.
     """
     lk, rk = "_lk", "_rk"
     l2 = left.withColumn(lk, left_key)
@@ -96,10 +103,11 @@ def lookup(
     in_fan_l = _member(F.col(lk), hot_right)
     in_fan_r = _member(F.col(rk), hot_right)
     rest_l, rest_r = l2.filter(~in_fan_l), r2.filter(~in_fan_r)
+    left_hash = F.xxhash64(row_id) if row_id is not None else F.xxhash64(*[F.col(c) for c in left.columns])
     if hot_left:
         is_hot = _member(F.col(lk), hot_left)
         rest_l = rest_l.withColumn(
-            "_salt", F.when(is_hot, (F.rand(5) * salt_buckets).cast("int")).otherwise(F.lit(0))
+            "_salt", F.when(is_hot, F.pmod(left_hash, F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
         )
         copies = F.when(
             _member(F.col(rk), hot_left), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
@@ -114,6 +122,7 @@ def lookup(
         return rest
 
     fan_l = l2.filter(in_fan_l).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    fan_r = r2.filter(in_fan_r).withColumn("_rsalt", (F.rand(7) * salt_buckets).cast("int"))
+    right_hash = F.xxhash64(*[F.col(c) for c in right.columns])
+    fan_r = r2.filter(in_fan_r).withColumn("_rsalt", F.pmod(right_hash, F.lit(salt_buckets)).cast("int"))
     fan = fan_l.join(fan_r, (fan_l[lk] == fan_r[rk]) & (fan_l["_salt"] == fan_r["_rsalt"]), "inner")
     return rest.unionByName(fan.drop(lk, rk, "_salt", "_rsalt"))

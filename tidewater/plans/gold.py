@@ -147,11 +147,15 @@ def sales_with_keys(
     dp = dim_p.df.select(
         F.col("product_number").alias("_product_number"), "product_key", *product_attrs
     )
-    s = lookup(sales, dc, F.col("sls_cust_id"), F.col("_customer_id"), dim_c.rows).drop("_customer_id")
-    s = lookup(s, dp, match_key("sls_prd_key"), match_key("_product_number"), dim_p.rows).drop(
-        "_product_number"
+    # a position fixed at the scan, so salted lookups split even exact copies
+    # of a line and reproduce the same split when a task is run again
+    s = sales.withColumn("_line", F.monotonically_increasing_id())
+    s = lookup(s, dc, F.col("sls_cust_id"), F.col("_customer_id"), dim_c.rows, row_id=F.col("_line"))
+    s = lookup(
+        s.drop("_customer_id"), dp, match_key("sls_prd_key"), match_key("_product_number"), dim_p.rows,
+        row_id=F.col("_line"),
     )
-    return s
+    return s.drop("_product_number", "_line")
 
 
 def fact_columns() -> list[F.Column]:
