@@ -132,12 +132,14 @@ def out_of_range_dates(df: DataFrame, column: str, low: dt.date, high: dt.date)
     return df.filter((c < F.lit(low)) | (c > F.lit(high))).select(column).distinct()
 
 
-def missing_references(
+def with_reference_flag(
     fact: DataFrame,
     references: Sequence[tuple[str, DataFrame, str]],
+    flag: str = "_missing",
 ) -> DataFrame:
-    """Fact rows where any ``(fact_key, dimension, dim_key)`` reference is NULL
-    or absent from the dimension. Fact columns are returned unchanged."""
+    """The fact with a boolean ``flag`` column: true when any
+    ``(fact_key, dimension, dim_key)`` reference is NULL or absent from the
+    dimension. Each dimension contributes its distinct keys only."""
     out = fact
     flags = []
     for i, (fact_key, dim, dim_key) in enumerate(references):
@@ -147,11 +149,21 @@ def missing_references(
     bad = flags[0]
     for f in flags[1:]:
         bad = bad | f
-    return out.filter(bad).select(*fact.columns)
+    return out.select(*fact.columns, bad.alias(flag))
 
 
-def gold_rule_violations(fact: DataFrame) -> DataFrame:
-    """Fact rows breaking the gold rules, one row per row and rule.
+def missing_references(
+    fact: DataFrame,
+    references: Sequence[tuple[str, DataFrame, str]],
+) -> DataFrame:
+    """Fact rows where any ``(fact_key, dimension, dim_key)`` reference is NULL
+    or absent from the dimension. Fact columns are returned unchanged."""
+    flagged = with_reference_flag(fact, references)
+    return flagged.filter(F.col("_missing")).select(*fact.columns)
+
+
+def gold_rule_conditions() -> dict[str, Column]:
+    """The gold rules over the fact columns, each true when broken.
 
     ``null_key``: a surrogate key is NULL. ``measure``: sales differs from
     quantity times price or any of them is NULL, zero or negative.
@@ -160,11 +172,16 @@ def gold_rule_violations(fact: DataFrame) -> DataFrame:
     s, q, p = (F.col("sales").cast("long"), F.col("quantity").cast("long"), F.col("price").cast("long"))
     measure_bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
     order_bad = (F.col("order_date") > F.col("ship_date")) | (F.col("order_date") > F.col("due_date"))
-    hits = [
-        F.when(F.col("customer_key").isNull() | F.col("product_key").isNull(), F.lit("null_key")),
-        F.when(measure_bad, F.lit("measure")),
-        F.when(F.coalesce(order_bad, F.lit(False)), F.lit("date_order")),
-    ]
+    return {
+        "null_key": F.col("customer_key").isNull() | F.col("product_key").isNull(),
+        "measure": measure_bad,
+        "date_order": F.coalesce(order_bad, F.lit(False)),
+    }
+
+
+def gold_rule_violations(fact: DataFrame) -> DataFrame:
+    """Fact rows breaking the gold rules, one row per row and rule."""
+    hits = [F.when(cond, F.lit(name)) for name, cond in gold_rule_conditions().items()]
     return _explode_hits(fact, hits, "rule").select("rule", *fact.columns)
 
 

@@ -285,8 +285,18 @@ def quality_report(b: Build, fact: DataFrame | None = None) -> DataFrame:
         F.count_distinct(F.when((bd < F.lit(OLDEST_BIRTH_DATE)) | (bd > F.lit(b.as_of)), bd)).alias("range")
     )
 
-    missing = check_referential_integrity(b, fact).agg(F.count(F.lit(1)).alias("ri"))
-    gold_rules = check_gold_rules(b, fact).agg(F.count(F.lit(1)).alias("rules"))
+    # the fact once: its reference flag and its broken gold rules in one pass
+    flagged = checks.with_reference_flag(
+        fact,
+        [
+            ("customer_key", b.dim_customers.df, "customer_key"),
+            ("product_key", b.dim_products.df, "product_key"),
+        ],
+    )
+    broken = F.lit(0)
+    for cond in checks.gold_rule_conditions().values():
+        broken = broken + _flag(cond)
+    fact_counts = flagged.agg(F.count_if(F.col("_missing")).alias("ri"), F.sum(broken).alias("rules"))
 
     parts = [
         _unpivot(customers, {"_key": ("check_primary_key", "silver_customers"), "ws": ("check_whitespace", "silver_customers")}),
@@ -311,8 +321,10 @@ def quality_report(b: Build, fact: DataFrame | None = None) -> DataFrame:
             },
         ),
         _unpivot(erp_dates, {"range": ("check_date_range", "silver_erp_customers")}),
-        _unpivot(missing, {"ri": ("check_referential_integrity", "fact_sales")}),
-        _unpivot(gold_rules, {"rules": ("check_gold_rules", "fact_sales")}),
+        _unpivot(
+            fact_counts,
+            {"ri": ("check_referential_integrity", "fact_sales"), "rules": ("check_gold_rules", "fact_sales")},
+        ),
     ]
     union = parts[0]
     for p in parts[1:]:
