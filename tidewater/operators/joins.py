@@ -33,8 +33,8 @@ SALT_MIN_ROWS = 5_000_000  # below this no single key can overload a task
 def hot_keys(
     df: DataFrame,
     key: Column,
-    share: float = HOT_SHARE,
-    sample_rows: int = SAMPLE_ROWS,
+    share: float | None = None,
+    sample_rows: int | None = None,
     rows: int | None = None,
 ) -> list:
     """Key values holding at least ``share`` of a random sample of the rows.
@@ -42,6 +42,8 @@ def hot_keys(
     The sample has about ``sample_rows`` rows whatever the input size, and at
     most ``1 / share`` values can qualify.
     """
+    share = HOT_SHARE if share is None else share
+    sample_rows = SAMPLE_ROWS if sample_rows is None else sample_rows
     rows = df.count() if rows is None else rows
     if rows < SALT_MIN_ROWS:
         return []
@@ -68,8 +70,8 @@ def lookup(
     right_key: Column,
     right_rows: int | None,
     *,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
+    broadcast_limit: int | None = None,
+    salt_buckets: int | None = None,
     skewed: Sequence | None = None,
     fanout: Sequence | None = None,
     row_id: Column | None = None,
@@ -88,6 +90,8 @@ def lookup(
     fixed per row, such as a position taken at the scan, which also splits
     exact copies) and the row's own values otherwise.
     """
+    broadcast_limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
+    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     lk, rk = "_lk", "_rk"
     l2 = left.withColumn(lk, left_key)
     r2 = right.withColumn(rk, right_key)
