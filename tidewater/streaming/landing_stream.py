@@ -95,11 +95,7 @@ class LandedFileIngest:
 
     # the per-batch step ----------------------------------------------------
     def _registry_before(self, batch_id: int) -> DataFrame:
-        path = f"{self.root}/files"
-        try:
-            reg = self.spark.read.parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType())]))
+        reg = self.spark.read.parquet(f"{self.root}/files")
         return reg.filter(F.col("batch_id") < batch_id).select("file_name")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -132,9 +128,26 @@ class LandedFileIngest:
             parsed.unpersist()
 
     # running -----------------------------------------------------------------
+    def _init_outputs(self) -> None:
+        """Write empty outputs under batch id -1, so every output folder exists
+        before the first batch and readers never meet a missing path."""
+        empty_lines = self.spark.createDataFrame([], LANDING_SCHEMA)
+        parsed = landing.parse_lines(empty_lines)
+        landing.typed_rows(parsed, self.spec).write.mode("overwrite").parquet(_batch_dir(self.root, "rows", -1))
+        parsed.select("file_name", "line_no", "line", "landed_at", "reason").write.mode("overwrite").parquet(
+            _batch_dir(self.root, "rejects", -1)
+        )
+        self.spark.createDataFrame([], REGISTRY_SCHEMA).write.mode("overwrite").parquet(
+            _batch_dir(self.root, "files", -1)
+        )
+        accepted = self.spark.read.parquet(_batch_dir(self.root, "rows", -1))
+        for hook in self.hooks:
+            hook(accepted, -1, self.root)
+
     def run(self) -> None:
         """Process everything available now, in as many micro-batches as the
         trigger setting gives, then stop. Safe to call again after a stop."""
+        self._init_outputs()
         reader = self.spark.readStream.schema(LANDING_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
