@@ -36,8 +36,6 @@ SILVER_TABLES = (
     "silver_erp_categories",
 )
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-
-
 MAX_PARALLEL_WRITES = 6
 
 
@@ -70,7 +68,7 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_bad_lines: int = landing.MA
     failures = [r for r in results.values() if r.status != "ok"]
     loaded: dict[str, int | None] = {spec.stem: results[spec.table].rows for spec in SOURCES}
 
-    # one row per source and file: small, bounded by the number of files
+    # one row per source reaches the driver: at most seven rows
     per_source = {
         row["source"]: row
         for row in verdicts.groupBy("source")

@@ -58,6 +58,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        self._audit_ready = False
 
     # names and places -------------------------------------------------
     def namespace(self, layer: str) -> str:
@@ -81,16 +82,13 @@ class Warehouse:
         """Every table load recorded so far, across runs.
 
         Each audit row is its own small folder under ``_audit``, so loads that
-        run at the same time never write into the same folder.
+        run at the same time never write into the same folder. An empty entry
+        is written first, so the folder exists even before the first load.
         """
-        try:
-            return (
-                self.spark.read.schema(AUDIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(self.audit_path)
-            )
-        except Exception:
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        if not self._audit_ready:
+            self.spark.createDataFrame([], AUDIT_SCHEMA).write.mode("overwrite").parquet(f"{self.audit_path}/empty")
+            self._audit_ready = True
+        return self.spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.audit_path)
 
     def current_location(self, layer: str, table: str) -> str | None:
         ok = self.audit().filter(
