@@ -151,3 +151,19 @@ def test_audit_has_one_row_per_table_load_across_runs(spark, sf_small):
     for (layer, table), a in latest.items():
         assert wh.table(layer, table).count() == a.rows_written
         assert a.seconds >= 0 and a.location
+
+
+def test_reports_over_published_tables_equal_reports_from_bronze(spark, sf_small):
+    from tidewater.plans import quality, reports
+    from tidewater.plans.warehouse import Build
+
+    wh = _warehouse(spark)
+    bronze = read_all_bronze(spark, sf_small)
+    layers.load_silver(wh, bronze)
+    layers.publish_gold_tables(wh)
+    for name in ("sales_by_month", "sales_by_country", "top_products"):
+        stored = getattr(reports, name)(layers.stored_build(wh, bronze=bronze))
+        fresh = getattr(reports, name)(Build(bronze))
+        assert _rows(stored) == _rows(fresh), name
+    stored_report = quality.quality_report(layers.stored_build(wh, bronze=bronze))
+    assert _rows(stored_report) == _rows(quality.quality_report(Build(bronze)))

@@ -226,9 +226,15 @@ def publish_gold_views(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-def stored_build(wh: Warehouse, as_of: dt.date = silver.DEFAULT_AS_OF) -> Build:
-    """A ``Build`` over the stored bronze, silver and gold tables."""
-    bronze = {s.table: wh.table(BRONZE, s.table) for s in SOURCES}
+def stored_build(
+    wh: Warehouse,
+    as_of: dt.date = silver.DEFAULT_AS_OF,
+    bronze: Mapping[str, DataFrame] | None = None,
+) -> Build:
+    """A ``Build`` over the stored silver and gold tables, and the stored
+    bronze tables unless ``bronze`` gives them."""
+    if bronze is None:
+        bronze = {s.table: wh.table(BRONZE, s.table) for s in SOURCES}
     stored: dict[str, object] = dict(stored_silver(wh))
     dc = wh.table(GOLD, "dim_customers")
     dp = wh.table(GOLD, "dim_products")
