@@ -149,3 +149,23 @@ def test_dense_keys_expand_large_copy_groups_in_chunks(spark, monkeypatch):
     assert keyed.rows == len(rows) and sorted(r.key for r in out) == list(range(1, len(rows) + 1))
     by_key = {r.key: (r.a, r.b) for r in out}
     assert [by_key[k] for k in range(1, len(rows) + 1)] == sorted(rows, key=lambda r: r[0])
+
+
+def test_expand_copies_in_chunks(spark):
+    from tidewater.operators.copies import expand
+
+    df = spark.createDataFrame([("a", 1), ("b", 0), ("c", 23), (None, 5), ("d", 7)], "v string, n long")
+    got = Counter(r.v for r in expand(df, "n", chunk=7).collect())
+    assert got == Counter({"a": 1, "c": 23, None: 5, "d": 7})
+
+
+def test_close_intervals_with_a_large_copy_group(spark, monkeypatch):
+    from tidewater.operators import copies
+
+    monkeypatch.setattr(copies, "CHUNK", 4)
+    rows = [("P", dt.date(2020, 1, 1), 1)] * 30 + [("P", dt.date(2021, 1, 1), 2), ("Q", None, 3), ("Q", None, 3)]
+    df = spark.createDataFrame(rows, "g string, s date, pid int")
+    got = close_intervals(df, F.col("g"), start="s", tie_break=["pid"], end="e")
+    w = Window.partitionBy("g").orderBy(F.col("s").asc_nulls_first(), F.col("pid").asc_nulls_first())
+    expected = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    assert _rows(got) == _rows(expected)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.copies import expand
+
 
 def close_intervals(
     df: DataFrame,
@@ -26,7 +28,8 @@ def close_intervals(
     each (group, start) pair is found by a map-side-combined ``max``, and the
     window runs over distinct (group, start) pairs only, whose number per group
     is bounded by the number of distinct dates. A group holding a large share
-    of all rows therefore never lands in one task.
+    of all rows therefore never lands in one task, and copies are expanded
+    back in chunks.
     """
     cols = [c for c in df.columns if c != end]
     rest = [c for c in cols if c != start and c not in tie_break]
@@ -41,14 +44,16 @@ def close_intervals(
 
     joined = _join_on_group_start(distinct_rows, last_of_start, start)
 
-    own_end = F.date_sub(F.col(start), 1)
-    next_end = F.date_sub(F.col("_next"), 1)
+    # every copy ends the day before its own start, except one copy of the
+    # last row of each (group, start), which ends before the next start
     is_last = row_struct.eqNullSafe(F.col("_last"))
-    ends = F.when(
-        is_last,
-        F.concat(F.array_repeat(own_end, (F.col("_m") - 1).cast("int")), F.array(next_end)),
-    ).otherwise(F.array_repeat(own_end, F.col("_m").cast("int")))
-    out = joined.select(*cols, F.explode(ends).alias(end))
+    own = joined.select(
+        *cols,
+        F.date_sub(F.col(start), 1).alias(end),
+        (F.col("_m") - F.when(is_last, 1).otherwise(0)).alias("_n"),
+    )
+    last = joined.filter(is_last).select(*cols, F.date_sub(F.col("_next"), 1).alias(end))
+    out = expand(own, "_n").unionByName(last)
     order = df.columns if end in df.columns else [*cols, end]
     return out.select(*order)
 
