@@ -103,3 +103,20 @@ def test_incremental_customers_any_grouping(spark, sf_small):
     )
     assert row_counter(one.collect()) == row_counter(many.collect())
     assert_same_rows(many, duck_for(sf_small), incremental_sql.INCREMENTAL_CUSTOMERS_SQL)
+
+
+def test_incremental_fact_rerun_adds_nothing(spark, sf_small):
+    from tidewater.sources.bronze import read_all_bronze
+
+    bronze = read_all_bronze(spark, sf_small)
+    paths = _split_landings(sf_small, 2)
+    source = os.path.join(os.path.dirname(paths[0]), "landing_lines_*.parquet")
+    state = tempfile.mkdtemp(prefix="tidewater-stream-")
+    first = row_counter(incremental.incremental_fact_sales(spark, bronze, source, state).collect())
+    again = row_counter(incremental.incremental_fact_sales(spark, bronze, source, state).collect())
+    assert first == again
+    assert_same_rows(
+        incremental.incremental_fact_sales(spark, bronze, source, state),
+        duck_for(sf_small),
+        incremental_sql.INCREMENTAL_FACT_SALES_SQL,
+    )

@@ -98,13 +98,21 @@ def incremental_customers(
     return spark.read.parquet(path)
 
 
-def _stored_once(spark: SparkSession, path: str, make) -> DataFrame:
-    """Read ``path``; if it holds no complete output yet, write ``make()`` there first."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+def _stored_once(spark: SparkSession, root: str, name: str, make) -> DataFrame:
+    """The output ``name`` under ``root``, written by ``make()`` the first time.
+
+    A small log under ``root/_done`` records finished outputs; it always has
+    an empty entry, so reading it never meets a missing path, and an output
+    whose write was interrupted is simply written again.
+    """
+    done_schema = "name string"
+    spark.createDataFrame([], done_schema).write.mode("overwrite").parquet(f"{root}/_done/entry=start")
+    finished = {r.name for r in spark.read.parquet(f"{root}/_done").select("name").collect()}
+    path = f"{root}/{name}"
+    if name not in finished:
         make().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        spark.createDataFrame([(name,)], done_schema).write.mode("overwrite").parquet(f"{root}/_done/entry={name}")
+    return spark.read.parquet(path)
 
 
 def incremental_fact_sales(
@@ -122,12 +130,10 @@ def incremental_fact_sales(
     """
     root = state_root.rstrip("/")
     b = Build(bronze)
-    dim_c = _stored_once(spark, f"{root}/dim_customers", lambda: b.dim_customers.df)
-    dim_p = _stored_once(spark, f"{root}/dim_products", lambda: b.dim_products.df)
+    dim_c = _stored_once(spark, root, "dim_customers", lambda: b.dim_customers.df)
+    dim_p = _stored_once(spark, root, "dim_products", lambda: b.dim_products.df)
     keyed_c, keyed_p = Keyed(dim_c, dim_c.count()), Keyed(dim_p, dim_p.count())
-    base = _stored_once(
-        spark, f"{root}/fact_base", lambda: gold.fact_sales(b.silver_sales, keyed_c, keyed_p)
-    )
+    base = _stored_once(spark, root, "fact_base", lambda: gold.fact_sales(b.silver_sales, keyed_c, keyed_p))
 
     def fact_rows(accepted: DataFrame, batch_id: int, state: str) -> None:
         lines = silver.sales(accepted.select(*SALES.columns))
