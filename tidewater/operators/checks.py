@@ -139,8 +139,13 @@ def with_reference_flag(
 ) -> DataFrame:
     """The fact with a boolean ``flag`` column: true when any
     ``(fact_key, dimension, dim_key)`` reference is NULL or absent from the
-    dimension. Each dimension contributes its distinct keys only."""
-    out = fact
+    dimension. Each dimension contributes its distinct keys only. Rows with a
+    NULL key are flagged without joining, so they never pile up in the one
+    task a shuffle would send all NULL keys to."""
+    any_null = F.lit(False)
+    for fact_key, _, _ in references:
+        any_null = any_null | F.col(fact_key).isNull()
+    out = fact.filter(~any_null)
     flags = []
     for i, (fact_key, dim, dim_key) in enumerate(references):
         keys = dim.select(F.col(dim_key).alias(f"_ref{i}")).distinct().withColumn(f"_found{i}", F.lit(True))
@@ -149,7 +154,8 @@ def with_reference_flag(
     bad = flags[0]
     for f in flags[1:]:
         bad = bad | f
-    return out.select(*fact.columns, bad.alias(flag))
+    joined = out.select(*fact.columns, bad.alias(flag))
+    return joined.unionByName(fact.filter(any_null).select(*fact.columns, F.lit(True).alias(flag)))
 
 
 def missing_references(

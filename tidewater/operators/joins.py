@@ -9,7 +9,8 @@ of hot key are split over several tasks:
 * a key held by many lookup (right) rows, which would multiply one task's
   output: those lookup rows are spread over salt buckets and the probe rows
   of the key are copied to every bucket. Such a key always finds a match, so
-  this part is an inner join, and the other keys go through the left join.
+  this part is an inner join, and the other keys go through the left join;
+* probe rows with a NULL key match nothing and bypass the shuffle entirely.
 
 Hot keys come from a bounded random sample, so what reaches the driver is at
 most ``1 / HOT_SHARE`` values per side; sampling only chooses which keys to
@@ -100,6 +101,15 @@ def lookup(
     if right_rows <= broadcast_limit:
         return l2.join(F.broadcast(r2), l2[lk] == r2[rk], "left").drop(lk, rk)
 
+    # a NULL key matches nothing: those rows skip the shuffle (where they would
+    # all hash to one task) and get NULL lookup columns directly
+    nulls = l2.filter(F.col(lk).isNull())
+    null_extended = nulls.select(
+        *[F.col(c) for c in left.columns],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
+    )
+    l2 = l2.filter(F.col(lk).isNotNull())
+
     hot_right = list(fanout) if fanout is not None else hot_keys(r2, F.col(rk), rows=right_rows)
     hot_left = list(skewed) if skewed is not None else hot_keys(l2, F.col(lk))
     hot_left = [k for k in hot_left if k not in set(hot_right)]
@@ -121,7 +131,7 @@ def lookup(
         rest = rest.drop("_salt", "_rsalt")
     else:
         rest = rest_l.join(rest_r, rest_l[lk] == rest_r[rk], "left")
-    rest = rest.drop(lk, rk)
+    rest = rest.drop(lk, rk).unionByName(null_extended)
     if not hot_right:
         return rest
 
