@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.llm.bpe import decode_texts, encode_texts
 from tidewater.llm.jaccard_join import similar_text_groups
+from tidewater.llm.mixing import mix_to_targets
+from tidewater.llm.personal_data import find_identifiers
+from tidewater.llm.quality_classifier import score_quality, train
+
+GOOD_SCORE = 0.3
+WANTED_SHARES = {"clean": 0.96, "broken": 0.02, "toxic": 0.02}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +24,54 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word runs."""
     return similar_text_groups(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests of ids and text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
+    return decode_texts(coded, path).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def held_out(key: str = "doc_id"):
+    """Every fifth document by a checksum of its id: never learned from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labels that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train(docs, _table(spark, folder, "labels").where(~held_out()))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal identifiers stand in every document, and how many of each kind."""
+    found = find_identifiers(_table(spark, folder, "documents"), keep=["doc_id"])
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    count = lambda kind: F.size(F.filter("by_form", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(places("by_form"), 256).alias("base_sha256"), places("spans").alias("spans"),
+    )
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Domain of each labelled document: toxic, broken or clean text."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "broken").when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document for a corpus of the wanted domain shares."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    mixed = mix_to_targets(docs, labelled_domains(labels), WANTED_SHARES, keep=["doc_id"])
+    chances = [(F.col("shares")[i] / 100).alias(f"p_{d}") for i, d in enumerate(WANTED_SHARES)]
+    return mixed.select("doc_id", "tokens", *chances, "rate", (F.col("draw") < F.col("rate")).alias("kept"))
