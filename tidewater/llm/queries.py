@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import decode_texts, encode_texts
 from tidewater.llm.jaccard_join import similar_text_groups
 from tidewater.llm.mixing import mix_to_targets
+from tidewater.llm.page_archive import archive_pages, read_archive
+from tidewater.llm.passages import repeated_passages
 from tidewater.llm.personal_data import find_identifiers
 from tidewater.llm.quality_classifier import score_quality, train
+from tidewater.llm.quality_rules import COUNTS, judge_texts
+from tidewater.llm.sharding import assign_shards
+from tidewater.llm.vector_groups import similar_vector_groups
+from tidewater.operators.scratch import scratch_path
 
 GOOD_SCORE = 0.3
 WANTED_SHARES = {"clean": 0.96, "broken": 0.02, "toxic": 0.02}
@@ -21,6 +27,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document dealt out to 16 shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(rows, "doc_id", 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document."""
+    return judge_texts(_table(spark, folder, "documents")).select("doc_id", *COUNTS, "base_failed", "kept")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word runs."""
     return similar_text_groups(_table(spark, folder, "documents"), n=3, percent=90)
@@ -75,3 +95,22 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix_to_targets(docs, labelled_domains(labels), WANTED_SHARES, keep=["doc_id"])
     chances = [(F.col("shares")[i] / 100).alias(f"p_{d}") for i, d in enumerate(WANTED_SHARES)]
     return mixed.select("doc_id", "tokens", *chances, "rate", (F.col("draw") < F.col("rate")).alias("kept"))
+
+
+def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return similar_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives, as read back from them."""
+    archive = scratch_path(spark, "warc")
+    archive_pages(_table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select(
+        "page_id", "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", "refers_to"
+    )

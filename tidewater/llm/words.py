@@ -23,8 +23,8 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 _GRAM_STEP = np.uint64(0xD6E8FEB86659FD93)
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
 class Words(NamedTuple):
@@ -84,7 +84,7 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lo
 def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """The words of each text. ``lower`` treats A-Z as a-z."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_BLANK[data]
+    inside[:-1] = ~BLANK[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets[:-1]] = inside[offsets[:-1]]
