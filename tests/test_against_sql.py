@@ -62,15 +62,14 @@ def test_job_matches_sql(spark, data_root, folder_name, job, query):
     assert_same_rows(job(spark, folder), duck_for(folder), query)
 
 
-def test_fact_without_broadcast_and_with_salted_hot_keys(spark, sf_small, monkeypatch):
-    """The shuffle path of the lookups, with the hottest product and customer
-    keys split over salt buckets, gives the same fact."""
-    from tidewater.operators import joins
-
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(joins, "SALT_MIN_ROWS", 0)
-    monkeypatch.setattr(joins, "SALT_BUCKETS", 4)
-    hot = joins.hot_keys(spark.read.parquet(f"{sf_small}/crm_sales_details.parquet"), joins.F.col("sls_prd_key"))
-    assert hot  # one product holds about a tenth of the lines
-    assert_same_rows(ep.fact_sales(spark, sf_small), duck_for(sf_small), sql.FACT_SALES_SQL)
-    assert_same_rows(ep.dim_customers(spark, sf_small), duck_for(sf_small), sql.DIM_CUSTOMERS_SQL)
+def test_fact_without_broadcast(spark, sf_small):
+    """With every join shuffled, the fact is the same and reads the sales once."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = ep.fact_sales(spark, sf_small)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert len([line for line in plan.splitlines() if "FileScan" in line and "sls_ord_num" in line]) == 1
+        assert_same_rows(fact, duck_for(sf_small), sql.FACT_SALES_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

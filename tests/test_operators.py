@@ -104,23 +104,20 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     assert by_row(results[0]) == by_row(results[1])
 
 
-def test_salted_lookup_equals_plain_left_join(spark):
+def test_lookup_equals_plain_left_join(spark):
     rnd = random.Random(9)
     left = [(rnd.choice(["hot"] * 5 + ["a", "b", "zz", None]), i) for i in range(600)]
     right = [("hot", v) for v in range(1, 60)] + [("a", 3), ("b", 4), ("b", 8), (None, 5), ("c", 6)]
     ldf = spark.createDataFrame(left, "k string, i int")
     rdf = spark.createDataFrame(right, "rk string, v int")
     plain = ldf.join(rdf, ldf["k"] == rdf["rk"], "left").select("k", "i", "v")
-    cases = [
-        (10**9, ["hot"], []),
-        (10**9, ["hot", "a"], []),
-        (10**9, [], ["hot"]),
-        (10**9, ["a", "zz"], ["hot", "b"]),
-        (5, None, None),
-    ]
-    for rows_hint, skewed, fanout in cases:
-        got = lookup(ldf, rdf, F.col("k"), F.col("rk"), rows_hint, skewed=skewed, fanout=fanout)
-        assert _rows(got.select("k", "i", "v")) == _rows(plain)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in (before, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            assert _rows(lookup(ldf, rdf, F.col("k"), F.col("rk")).select("k", "i", "v")) == _rows(plain)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_key_checks_find_planted_problems(spark):

@@ -167,3 +167,34 @@ def test_reports_over_published_tables_equal_reports_from_bronze(spark, sf_small
         assert _rows(stored) == _rows(fresh), name
     stored_report = quality.quality_report(layers.stored_build(wh, bronze=bronze))
     assert _rows(stored_report) == _rows(quality.quality_report(Build(bronze)))
+
+
+def test_gold_tables_change_together_or_not_at_all(spark, sf_small, monkeypatch):
+    wh = _warehouse(spark)
+    bronze = read_all_bronze(spark, sf_small)
+    layers.load_silver(wh, bronze)
+    layers.publish_gold_tables(wh)
+    before = {t: _rows(wh.table("gold", t)) for t in layers.GOLD_TABLES}
+    layers.load_silver(wh, bronze | {"crm_cust_info": bronze["crm_cust_info"].filter("cst_id % 2 = 0")})
+    whole = layers.gold.fact_sales
+    # a made-up failure while the fact is written
+    monkeypatch.setattr(layers.gold, "fact_sales", lambda *a: whole(*a).withColumn("price", F.raise_error(F.lit("disk full")).cast("int")))
+    with pytest.raises(Exception, match="disk full"):
+        layers.publish_gold_tables(wh)
+    assert {t: _rows(wh.table("gold", t)) for t in layers.GOLD_TABLES} == before
+
+
+def test_bronze_from_nothing_and_from_header_lines(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
+    empty = layers.load_bronze(_warehouse(spark), lines.limit(0)).collect()
+    assert len(empty) == 6 and {(r.files, r.rows_loaded) for r in empty} == {(0, 0)}
+    headers = layers.load_bronze(_warehouse(spark), lines.filter("line_no = 1")).collect()
+    assert len(headers) == 6 and all(r.files > 0 and r.rows_loaded == 0 for r in headers)
+
+
+def test_silver_table_that_cannot_be_built_is_audited(spark, sf_small):
+    wh = _warehouse(spark)
+    bronze = read_all_bronze(spark, sf_small)
+    with pytest.raises(layers.LoadError):
+        layers.load_silver(wh, bronze | {"crm_cust_info": bronze["crm_cust_info"].drop("cst_gndr")})
+    assert wh.audit().filter("status = 'failed' and table_name = 'silver_customers'").count() == 1

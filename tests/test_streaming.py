@@ -3,6 +3,7 @@ after stops and restarts, and a file landing again adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -64,8 +65,6 @@ def test_redelivered_file_is_taken_once(spark, tmp_path):
     # made-up landed file delivered twice, the second time with an extra line
     header = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
     name = "source_crm/sales_details_07_20260110.csv"
-    import datetime as dt
-
     import pandas as pd
 
     first = pd.DataFrame(
@@ -93,6 +92,34 @@ def test_redelivered_file_is_taken_once(spark, tmp_path):
     assert Counter(r.sls_ord_num for r in rows) == Counter({"SO1": 1, "SO2": 1})
 
 
+def _made_up_landing(name: str, lines: list[str], per_file: int, folder) -> str:
+    """One made-up landing written over several input files; returns their glob."""
+    at = dt.datetime(2026, 1, 11, 3, 0)
+    schema = pa.schema([("file_name", pa.string()), ("line_no", pa.int32()), ("line", pa.string()), ("landed_at", pa.timestamp("us"))])
+    folder.mkdir()
+    for first in range(0, len(lines), per_file):
+        part = lines[first : first + per_file]
+        columns = [[name] * len(part), list(range(first + 1, first + 1 + len(part))), part, [at] * len(part)]
+        pq.write_table(pa.table(columns, schema=schema), folder / f"landing_lines_{first:03d}.parquet")
+    return str(folder / "landing_lines_*.parquet")
+
+
+def test_landing_split_over_files_loses_no_line(spark, tmp_path):
+    lines = ["header", *(f"SO{i},PK-1,5,20260109,,,7,1,7" for i in range(6))]
+    source = _made_up_landing("source_crm/sales_details_07_20260110.csv", lines, 2, tmp_path / "in")
+    got = incremental.landing_stream_ingest(spark, source, str(tmp_path / "a"), max_files_per_trigger=1)
+    assert sorted(r.line_no for r in got.collect()) == [2, 3, 4, 5, 6, 7]
+    day = incremental.landed_sales_daily_totals(spark, source, str(tmp_path / "b"), max_files_per_trigger=1).collect()
+    assert [tuple(r) for r in day] == [(dt.date(2026, 1, 9), 6, 42, 1)]
+
+
+def test_bad_lines_add_up_over_batches(spark, tmp_path):
+    lines = ["header", *["broken"] * 6, "SO1,PK-1,5,20260109,,,7,1,7", *["broken"] * 5]
+    source = _made_up_landing("source_crm/sales_details_07_20260110.csv", lines, 4, tmp_path / "in")
+    assert incremental.landing_stream_ingest(spark, source, str(tmp_path / "a"), max_files_per_trigger=1).count() == 0
+    assert incremental.landed_sales_daily_totals(spark, source, str(tmp_path / "b"), max_files_per_trigger=1).count() == 0
+
+
 def test_incremental_customers_any_grouping(spark, sf_small):
     bronze = read_table(spark, sf_small, "crm_cust_info")
     paths = _split_landings(sf_small, 3)

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import lookup
+
 
 def _explode_hits(df: DataFrame, hits: Sequence[Column], alias: str = "_hit") -> DataFrame:
     """One output row per non-NULL element of ``hits`` (structs describing a broken rule)."""
@@ -139,23 +141,13 @@ def with_reference_flag(
 ) -> DataFrame:
     """The fact with a boolean ``flag`` column: true when any
     ``(fact_key, dimension, dim_key)`` reference is NULL or absent from the
-    dimension. Each dimension contributes its distinct keys only. Rows with a
-    NULL key are flagged without joining, so they never pile up in the one
-    task a shuffle would send all NULL keys to."""
-    any_null = F.lit(False)
-    for fact_key, _, _ in references:
-        any_null = any_null | F.col(fact_key).isNull()
-    out = fact.filter(~any_null)
-    flags = []
+    dimension. Each dimension contributes its distinct keys only."""
+    out, bad = fact, F.lit(False)
     for i, (fact_key, dim, dim_key) in enumerate(references):
-        keys = dim.select(F.col(dim_key).alias(f"_ref{i}")).distinct().withColumn(f"_found{i}", F.lit(True))
-        out = out.join(keys, out[fact_key] == keys[f"_ref{i}"], "left").drop(f"_ref{i}")
-        flags.append(F.col(f"_found{i}").isNull())
-    bad = flags[0]
-    for f in flags[1:]:
-        bad = bad | f
-    joined = out.select(*fact.columns, bad.alias(flag))
-    return joined.unionByName(fact.filter(any_null).select(*fact.columns, F.lit(True).alias(flag)))
+        keys = dim.select(F.col(dim_key).alias(f"_ref{i}")).distinct()
+        out = lookup(out, keys, F.col(fact_key), F.col(f"_ref{i}"))
+        bad = bad | F.col(f"_ref{i}").isNull()
+    return out.select(*fact.columns, bad.alias(flag))
 
 
 def missing_references(

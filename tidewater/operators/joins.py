@@ -1,142 +1,27 @@
-"""Left lookups that stay correct and balanced when keys are skewed.
-
-``lookup`` broadcasts the lookup side only when its exact row count is known
-and below a limit. Otherwise both sides are shuffled on the key, and two kinds
-of hot key are split over several tasks:
-
-* a key held by many probe (left) rows: those rows are spread over salt
-  buckets, and the lookup rows of the key are copied to every bucket;
-* a key held by many lookup (right) rows, which would multiply one task's
-  output: those lookup rows are spread over salt buckets and the probe rows
-  of the key are copied to every bucket. Such a key always finds a match, so
-  this part is an inner join, and the other keys go through the left join;
-* probe rows with a NULL key match nothing and bypass the shuffle entirely.
-
-Hot keys come from a bounded random sample, so what reaches the driver is at
-most ``1 / HOT_SHARE`` values per side; sampling only chooses which keys to
-split, and no row is ever dropped.
-"""
+"""Left lookups that stay balanced when keys are NULL or skewed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
-SALT_BUCKETS = 32
-HOT_SHARE = 0.01
-SAMPLE_ROWS = 200_000
-SALT_MIN_ROWS = 5_000_000  # below this no single key can overload a task
-
-
-def hot_keys(
-    df: DataFrame,
-    key: Column,
-    share: float | None = None,
-    sample_rows: int | None = None,
-    rows: int | None = None,
-) -> list:
-    """Key values holding at least ``share`` of a random sample of the rows.
-
-    The sample has about ``sample_rows`` rows whatever the input size, and at
-    most ``1 / share`` values can qualify.
-    """
-    share = HOT_SHARE if share is None else share
-    sample_rows = SAMPLE_ROWS if sample_rows is None else sample_rows
-    rows = df.count() if rows is None else rows
-    if rows < SALT_MIN_ROWS:
-        return []
-    fraction = min(1.0, sample_rows / rows)
-    sample = df.select(key.alias("_k"))
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=11)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
-    sampled = max(1, int(rows * fraction))
-    limit = max(2, int(sampled * share))
-    hot = counts.filter((F.col("n") >= limit) & F.col("_k").isNotNull())
-    return [r["_k"] for r in hot.collect()]
-
+NULL_BUCKETS = 1_000
 
-def _member(c: Column, values: Sequence) -> Column:
-    """``c IN values`` that is false, never NULL, for a NULL ``c``."""
-    return F.coalesce(c.isin(list(values)), F.lit(False)) if values else F.lit(False)
 
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: Column,
-    right_rows: int | None,
-    *,
-    broadcast_limit: int | None = None,
-    salt_buckets: int | None = None,
-    skewed: Sequence | None = None,
-    fanout: Sequence | None = None,
-    row_id: Column | None = None,
-) -> DataFrame:
+def lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Left outer join of ``left`` to ``right`` on ``left_key = right_key``.
 
-    Every left row is kept, repeated once per matching right row. All right
-    columns are added, so callers select the lookup columns they need first.
-    ``right_rows`` is the exact size of ``right`` if known (it is counted
-    otherwise); ``skewed`` and ``fanout`` name hot probe and lookup keys
-    instead of sampling for them.
+    Every left row is kept, repeated once per matching right row, with all right
+    columns added, so callers select the lookup columns they need first.
 
-    Salt buckets are hashes, never random numbers, so a task that is run
-    again after a lost executor sends every row to the bucket it went to
-    before. The probe row's bucket hashes ``row_id`` when given (a value
-    fixed per row, such as a position taken at the scan, which also splits
-    exact copies) and the row's own values otherwise.
+    It is one plain join. Spark broadcasts the lookup side if its bytes allow
+    and shuffles both sides otherwise, splitting partitions that a hot key makes
+    too large (``spark.sql.adaptive.skewJoin.enabled``, on by default). Rows
+    with a NULL key match nothing, but a shuffle would send them all to one
+    task: a second key, a hash of the row's values for them and 0 for all
+    others, spreads them.
     """
-    broadcast_limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
-    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
-    lk, rk = "_lk", "_rk"
-    l2 = left.withColumn(lk, left_key)
-    r2 = right.withColumn(rk, right_key)
-    if right_rows is None:
-        right_rows = r2.count()
-    if right_rows <= broadcast_limit:
-        return l2.join(F.broadcast(r2), l2[lk] == r2[rk], "left").drop(lk, rk)
-
-    # a NULL key matches nothing: those rows skip the shuffle (where they would
-    # all hash to one task) and get NULL lookup columns directly
-    nulls = l2.filter(F.col(lk).isNull())
-    null_extended = nulls.select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
-    )
-    l2 = l2.filter(F.col(lk).isNotNull())
-
-    hot_right = list(fanout) if fanout is not None else hot_keys(r2, F.col(rk), rows=right_rows)
-    hot_left = list(skewed) if skewed is not None else hot_keys(l2, F.col(lk))
-    hot_left = [k for k in hot_left if k not in set(hot_right)]
-
-    in_fan_l = _member(F.col(lk), hot_right)
-    in_fan_r = _member(F.col(rk), hot_right)
-    rest_l, rest_r = l2.filter(~in_fan_l), r2.filter(~in_fan_r)
-    left_hash = F.xxhash64(row_id) if row_id is not None else F.xxhash64(*[F.col(c) for c in left.columns])
-    if hot_left:
-        is_hot = _member(F.col(lk), hot_left)
-        rest_l = rest_l.withColumn(
-            "_salt", F.when(is_hot, F.pmod(left_hash, F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
-        )
-        copies = F.when(
-            _member(F.col(rk), hot_left), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        ).otherwise(F.array(F.lit(0)))
-        rest_r = rest_r.withColumn("_rsalt", F.explode(copies))
-        rest = rest_l.join(rest_r, (rest_l[lk] == rest_r[rk]) & (rest_l["_salt"] == rest_r["_rsalt"]), "left")
-        rest = rest.drop("_salt", "_rsalt")
-    else:
-        rest = rest_l.join(rest_r, rest_l[lk] == rest_r[rk], "left")
-    rest = rest.drop(lk, rk).unionByName(null_extended)
-    if not hot_right:
-        return rest
-
-    fan_l = l2.filter(in_fan_l).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    right_hash = F.xxhash64(*[F.col(c) for c in right.columns])
-    fan_r = r2.filter(in_fan_r).withColumn("_rsalt", F.pmod(right_hash, F.lit(salt_buckets)).cast("int"))
-    fan = fan_l.join(fan_r, (fan_l[lk] == fan_r[rk]) & (fan_l["_salt"] == fan_r["_rsalt"]), "inner")
-    return rest.unionByName(fan.drop(lk, rk, "_salt", "_rsalt"))
+    values = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_BUCKETS)).cast("int")
+    keyed = left.withColumn("_lk", left_key).withColumn("_spread", F.when(F.col("_lk").isNull(), values).otherwise(F.lit(0)))
+    known = right.withColumn("_rk", right_key).withColumn("_home", F.lit(0))
+    return keyed.join(known, (F.col("_lk") == F.col("_rk")) & (F.col("_spread") == F.col("_home")), "left").drop("_lk", "_rk", "_spread", "_home")

@@ -45,4 +45,4 @@ def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -
     path = scratch_path(spark, label)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)

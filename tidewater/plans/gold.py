@@ -65,8 +65,8 @@ def customers_unkeyed(
     """
     e = erp_customers.select("cid", "bdate", "gen")
     loc = erp_locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = lookup(customers, e, match_key("cst_key"), match_key("cid"), right_rows=None)
-    joined = lookup(joined, loc, match_key("cst_key"), match_key("_loc_cid"), right_rows=None)
+    joined = lookup(customers, e, match_key("cst_key"), match_key("cid"))
+    joined = lookup(joined, loc, match_key("cst_key"), match_key("_loc_cid"))
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -96,7 +96,7 @@ def products_unkeyed(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category attributes."""
     current = products.filter(F.col("prd_end_dt").isNull())
     cats = categories.select("id", "cat", "subcat", "maintenance")
-    joined = lookup(current, cats, match_key("cat_id"), match_key("id"), right_rows=cats.count())
+    joined = lookup(current, cats, match_key("cat_id"), match_key("id"))
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("sls_prd_key").alias("product_number"),
@@ -147,15 +147,8 @@ def sales_with_keys(
     dp = dim_p.df.select(
         F.col("product_number").alias("_product_number"), "product_key", *product_attrs
     )
-    # a position fixed at the scan, so salted lookups split even exact copies
-    # of a line and reproduce the same split when a task is run again
-    s = sales.withColumn("_line", F.monotonically_increasing_id())
-    s = lookup(s, dc, F.col("sls_cust_id"), F.col("_customer_id"), dim_c.rows, row_id=F.col("_line"))
-    s = lookup(
-        s.drop("_customer_id"), dp, match_key("sls_prd_key"), match_key("_product_number"), dim_p.rows,
-        row_id=F.col("_line"),
-    )
-    return s.drop("_product_number", "_line")
+    s = lookup(sales, dc, F.col("sls_cust_id"), F.col("_customer_id")).drop("_customer_id")
+    return lookup(s, dp, match_key("sls_prd_key"), match_key("_product_number")).drop("_product_number")
 
 
 def fact_columns() -> list[F.Column]:

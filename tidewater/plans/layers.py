@@ -35,6 +35,7 @@ SILVER_TABLES = (
     "silver_erp_locations",
     "silver_erp_categories",
 )
+SPLIT_TABLES = ("silver_customers", "silver_products")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 MAX_PARALLEL_WRITES = 6
 
@@ -73,16 +74,18 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_bad_lines: int = landing.MA
         row["source"]: row
         for row in verdicts.groupBy("source")
         .agg(
-            F.count_distinct("file_name").alias("files"),
             F.count_if(F.col("refused")).alias("files_refused"),
             F.sum("bad_lines").alias("rows_rejected"),
         )
         .collect()
     }
+    # counted from the lines as they landed: a file may hold no data line
+    landed = lines.groupBy(landing.source_of(F.col("file_name")).alias("source")).agg(F.count_distinct("file_name").alias("files"))
+    files_of = {row["source"]: row["files"] for row in landed.collect()}
     summary = []
     for spec in SOURCES:
         row = per_source.get(spec.stem)
-        files = int(row["files"]) if row else 0
+        files = int(files_of.get(spec.stem, 0))
         refused_n = int(row["files_refused"]) if row else 0
         rejected_n = int(row["rows_rejected"] or 0) if row else 0
         status = "ok" if refused_n == 0 else "partial"
@@ -152,19 +155,20 @@ def load_silver(
     }
 
     def one(name: str, source: str, make) -> tuple:
-        rows_in = bronze[source].count()
-        try:
+        # Everything that can fail runs inside an audited write, rejects first: a failed table keeps its contents.
+        def part(field: str) -> DataFrame:
             built = make()
-        except Exception:
-            return (name, rows_in, 0, 0, "failed")
-        rows, rejects = (built.rows, built.rejects) if isinstance(built, silver.Split) else (built, None)
-        r = wh.replace(with_audit(rows, loaded_at), SILVER, name, raise_on_error=False)
+            return with_audit(getattr(built, field) if isinstance(built, silver.Split) else built, loaded_at)
+
         rejected = 0
-        if rejects is not None and r.status == "ok":
-            rr = wh.replace(with_audit(rejects, loaded_at), SILVER, f"{name}_rejects", raise_on_error=False)
-            rejected = rr.rows or 0
-            if rr.status != "ok":
-                r = rr
+        if name in SPLIT_TABLES:
+            rejects = wh.replace(lambda: part("rejects"), SILVER, f"{name}_rejects", raise_on_error=False)
+            if rejects.status != "ok":
+                wh.record_failure(SILVER, name, f"rejects not written: {rejects.error}")
+                return (name, 0, 0, 0, "failed")
+            rejected = rejects.rows or 0
+        r = wh.replace(lambda: part("rows"), SILVER, name, raise_on_error=False)
+        rows_in = bronze[source].count() if r.status == "ok" else 0
         return (name, rows_in, r.rows or 0, rejected, r.status)
 
     with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
@@ -191,19 +195,16 @@ def stored_silver(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_gold_tables(wh: Warehouse) -> DataFrame:
-    """Store the dimensions, then the fact built from the stored dimensions."""
+    """Store the dimensions and the fact built from them; all three change together."""
     spark = wh.spark
     s = stored_silver(wh)
-    counts = []
-    dim_c = gold.dim_customers(s["silver_customers"], s["silver_erp_customers"], s["silver_erp_locations"])
-    rc = wh.replace(dim_c.df, GOLD, "dim_customers")
-    dim_p = gold.dim_products(s["silver_products"], s["silver_erp_categories"])
-    rp = wh.replace(dim_p.df, GOLD, "dim_products")
-    stored_c = Keyed(wh.table(GOLD, "dim_customers"), rc.rows)
-    stored_p = Keyed(wh.table(GOLD, "dim_products"), rp.rows)
-    rf = wh.replace(gold.fact_sales(s["silver_sales"], stored_c, stored_p), GOLD, "fact_sales")
-    for r in (rc, rp, rf):
-        counts.append((r.table, r.rows))
+    stored = lambda r: Keyed(spark.read.parquet(r.location), r.rows)
+    done = wh.replace_together(GOLD, {
+        "dim_customers": lambda _: gold.dim_customers(s["silver_customers"], s["silver_erp_customers"], s["silver_erp_locations"]).df,
+        "dim_products": lambda _: gold.dim_products(s["silver_products"], s["silver_erp_categories"]).df,
+        "fact_sales": lambda r: gold.fact_sales(s["silver_sales"], stored(r["dim_customers"]), stored(r["dim_products"])),
+    })
+    counts = [(r.table, r.rows) for r in done.values()]
     schema = T.StructType(
         [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), True)]
     )

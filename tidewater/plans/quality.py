@@ -350,24 +350,15 @@ def _measure_bad(total: str, quantity: str, price: str) -> F.Column:
 def unmatched_sales_keys(b: Build) -> DataFrame:
     """Customer ids and product numbers of silver sales that match no dimension row,
     with their line counts and sales amounts."""
-    s = b.silver_sales
-    ids = b.dim_customers.df.select(F.col("customer_id").alias("_id")).distinct()
-    numbers = b.dim_products.df.select(match_key("product_number").alias("_pn")).distinct()
-    customers = (
-        s.join(ids, s["sls_cust_id"] == ids["_id"], "left_anti")
-        .groupBy("sls_cust_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("bigint").alias("total_sales"))
-        .select(
-            F.lit("customer").alias("kind"),
-            F.col("sls_cust_id").cast("string").alias("key_value"),
-            "lines",
-            "total_sales",
+    ids = b.dim_customers.df.select(F.col("customer_id").alias("key")).distinct()
+    numbers = b.dim_products.df.select(match_key("product_number").alias("key")).distinct()
+
+    def unmatched(kind: str, column: str, key: F.Column, known: DataFrame) -> DataFrame:
+        # summed per key first, so only distinct keys are joined
+        sums = b.silver_sales.groupBy(column).agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("bigint").alias("total_sales"))
+        return sums.withColumn("key", key).join(known, "key", "left_anti").select(
+            F.lit(kind).alias("kind"), F.col(column).cast("string").alias("key_value"), "lines", "total_sales"
         )
-    )
-    products = (
-        s.join(numbers, match_key(s["sls_prd_key"]) == numbers["_pn"], "left_anti")
-        .groupBy("sls_prd_key")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("bigint").alias("total_sales"))
-        .select(F.lit("product").alias("kind"), F.col("sls_prd_key").alias("key_value"), "lines", "total_sales")
-    )
-    return customers.unionByName(products)
+
+    customers = unmatched("customer", "sls_cust_id", F.col("sls_cust_id"), ids)
+    return customers.unionByName(unmatched("product", "sls_prd_key", match_key("sls_prd_key"), numbers))

@@ -146,7 +146,7 @@ def normalize_country(b: Build) -> DataFrame:
 def source_precedence(b: Build) -> DataFrame:
     """CRM and ERP gender of each customer row and the gender the dimension keeps."""
     e = b.silver_erp_customers.select("cid", "gen")
-    joined = lookup(b.silver_customers, e, match_key("cst_key"), match_key("cid"), right_rows=None)
+    joined = lookup(b.silver_customers, e, match_key("cst_key"), match_key("cid"))
     return joined.select(
         "cst_id",
         F.col("cst_gndr").alias("crm_gender"),

@@ -21,8 +21,8 @@ MAX_BAD_LINES = 10  # a file with more bad lines than this is refused as a whole
 _STEMS = "|".join(s.stem for s in SOURCES)
 _SOURCE_PATTERN = rf"^(?:.*/)?({_STEMS})(?:_[^/]*)?\.csv$"
 _FILE_DATE_PATTERN = r"(?:^|[^0-9])([0-9]{8})\.csv$"
-_INTEGER = r"^-?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def source_of(file_name: Column) -> Column:

@@ -15,7 +15,8 @@ import datetime as dt
 import time
 import traceback
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -131,31 +132,60 @@ class Warehouse:
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def replace(self, df: DataFrame, layer: str, table: str, raise_on_error: bool = True) -> WriteResult:
-        """Fully replace ``layer.table`` with ``df`` and append one audit row.
-
-        The data is written to a new folder first; the old version stays the
-        table until that write has succeeded.
-        """
+    def _write(self, make: Callable[[], DataFrame], layer: str, table: str) -> tuple[WriteResult, dt.datetime, Exception | None]:
+        """Build and write a table into a new folder, not yet visible as the table."""
         started = dt.datetime.now()
         t0 = time.monotonic()
         location = f"{self.root}/{layer}/{table}/{started.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
-            rows = int(obs.get["rows"])
-            self._register(layer, table, location)
-            result = WriteResult(table, "ok", rows, time.monotonic() - t0, None, location)
+            make().observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
+            return WriteResult(table, "ok", int(obs.get["rows"]), time.monotonic() - t0, None, location), started, None
         except Exception as exc:
             message = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:2000]
-            result = WriteResult(table, "failed", None, time.monotonic() - t0, message, None)
-            self._append_audit(layer, result, started)
-            if raise_on_error:
-                raise
-            return result
+            return WriteResult(table, "failed", None, time.monotonic() - t0, message, None), started, exc
+
+    def replace(self, df: DataFrame | Callable[[], DataFrame], layer: str, table: str, raise_on_error: bool = True) -> WriteResult:
+        """Fully replace ``layer.table`` with ``df``, or with what it builds when
+        it is a function, and append one audit row.
+
+        The data is written to a new folder first; the old version stays the
+        table until that write has succeeded.
+        """
+        result, started, error = self._write(df if callable(df) else lambda: df, layer, table)
+        if error is None:
+            self._register(layer, table, result.location)
         self._append_audit(layer, result, started)
+        if error is not None and raise_on_error:
+            raise error
         return result
 
+    def replace_together(self, layer: str, tables: Mapping[str, Callable[[dict[str, WriteResult]], DataFrame]]) -> dict[str, WriteResult]:
+        """Replace tables that must agree with each other.
+
+        Each is built in turn by a function that gets the results of those
+        before it, and written to a new folder. Only when all are complete do
+        they take the place of the old ones; if one fails, all old ones stay.
+        """
+        done: dict[str, WriteResult] = {}
+        starts: dict[str, dt.datetime] = {}
+        for table, make in tables.items():
+            done[table], starts[table], error = self._write(lambda make=make: make(done), layer, table)
+            if error is not None:
+                for name, r in done.items():
+                    reason = r.error or f"not published: {table} failed"
+                    self._append_audit(layer, replace(r, status="failed", error=reason, rows=None, location=None), starts[name])
+                raise error
+        for table, r in done.items():
+            self._register(layer, table, r.location)
+        for table, r in done.items():
+            self._append_audit(layer, r, starts[table])
+        return done
+
+    def record_failure(self, layer: str, table: str, error: str) -> None:
+        """Append an audit row for a table that could not be loaded."""
+        self._append_audit(layer, WriteResult(table, "failed", None, 0.0, error[:2000], None), dt.datetime.now())
+
     def _append_audit(self, layer: str, r: WriteResult, started: dt.datetime) -> None:
         row = (self.run_id, layer, r.table, r.status, r.error, r.rows, float(r.seconds), started, r.location)
         entry = f"{self.audit_path}/{started.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"

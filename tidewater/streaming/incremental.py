@@ -5,8 +5,8 @@
   a late file's batch adds to the dates it covers.
 * ``incremental_customers`` - silver customers over the bronze rows plus the
   landed customer files, merged on read from per-batch latest-row deltas.
-* ``incremental_fact_sales`` - the stored sales fact plus the fact rows of
-  each landed sales batch, resolved against dimensions stored once.
+* ``incremental_fact_sales`` - the sales fact over the bronze sales and every
+  landed sales file, resolved against the current dimensions.
 
 Every per-batch output is written to a folder named after the batch id, so a
 replayed batch replaces its own output and nothing is counted twice.
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import int_to_date
 from tidewater.operators.dedup import keep_latest
-from tidewater.operators.keys import Keyed
 from tidewater.plans import gold, silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources.schemas import CUSTOMERS, SALES
-from tidewater.streaming.landing_stream import LandedFileIngest, _batch_dir, read_batches
+from tidewater.sources.store import Warehouse
+from tidewater.streaming.landing_stream import LandedFileIngest, _batch_dir
 
 
 def _run(spark: SparkSession, source: str, state_root: str, spec, hooks=(), max_files_per_trigger=None):
@@ -42,10 +42,9 @@ def landing_stream_ingest(
 
 
 def _daily_partials(accepted: DataFrame, batch_id: int, root: str) -> None:
-    partial = accepted.groupBy(int_to_date("sls_order_dt").alias("order_date")).agg(
+    partial = accepted.groupBy("file_name", "landed_at", int_to_date("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sls_sales").cast("bigint").alias("total_sales"),
-        F.count_distinct("file_name").alias("files"),
     )
     partial.write.mode("overwrite").parquet(_batch_dir(root, "daily", batch_id))
 
@@ -55,21 +54,20 @@ def landed_sales_daily_totals(
 ) -> DataFrame:
     """Lines, amount and contributing files per order date over the landed sales.
 
-    Files are disjoint across batches, so summing the per-batch distinct file
-    counts gives the exact number of files per date.
+    Batches keep sums per file and date, so a file that comes in several batches
+    counts once and one that is refused late drops out.
     """
     ingest = _run(spark, source, state_root, SALES, [_daily_partials], max_files_per_trigger)
-    partials = read_batches(spark, ingest.root, "daily")
-    return partials.groupBy("order_date").agg(
+    return ingest.accepted("daily").groupBy("order_date").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("total_sales").cast("bigint").alias("total_sales"),
-        F.sum("files").cast("bigint").alias("files"),
+        F.count_distinct("file_name").alias("files"),
     )
 
 
 def _customer_delta(accepted: DataFrame, batch_id: int, root: str) -> None:
-    rows = accepted.select(*CUSTOMERS.columns).filter(F.col("cst_id").isNotNull())
-    keep_latest(rows, ["cst_id"], ["cst_create_date"]).write.mode("overwrite").parquet(
+    rows = accepted.select("file_name", "landed_at", *CUSTOMERS.columns).filter(F.col("cst_id").isNotNull())
+    keep_latest(rows, ["cst_id", "file_name", "landed_at"], ["cst_create_date"]).write.mode("overwrite").parquet(
         _batch_dir(root, "customer_delta", batch_id)
     )
 
@@ -83,36 +81,18 @@ def incremental_customers(
 ) -> DataFrame:
     """Silver customers over the bronze customer rows and every landed customer file.
 
-    Each batch stores the latest row per customer among its files. Since the
-    latest-version rule is a maximum, applying it to the bronze rows together
-    with all stored deltas gives the same table as applying it to every row;
-    that merge is written as the silver customer table under the state folder.
+    Each batch stores the latest row per customer and file. Since the latest-
+    version rule is a maximum, applying it to the bronze rows together with all
+    stored deltas gives the same table as applying it to every row. The silver
+    table and its rejects are replaced in a warehouse under the state folder: the
+    previous version stays readable until the new one is complete.
     """
     ingest = _run(spark, source, state_root, CUSTOMERS, [_customer_delta], max_files_per_trigger)
-    deltas = read_batches(spark, ingest.root, "customer_delta").select(*CUSTOMERS.columns)
-    merged = bronze_customers.select(*CUSTOMERS.columns).unionByName(deltas)
-    # the merged silver table is rewritten from bronze and the deltas, never
-    # from itself, so replacing it in place is safe to repeat
-    path = f"{ingest.root}/silver_customers"
-    silver.customers(merged).rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _stored_once(spark: SparkSession, root: str, name: str, make) -> DataFrame:
-    """The output ``name`` under ``root``, written by ``make()`` the first time.
-
-    A small log under ``root/_done`` records finished outputs; it always has
-    an empty entry, so reading it never meets a missing path, and an output
-    whose write was interrupted is simply written again.
-    """
-    done_schema = "name string"
-    spark.createDataFrame([], done_schema).write.mode("overwrite").parquet(f"{root}/_done/entry=start")
-    finished = {r.name for r in spark.read.parquet(f"{root}/_done").select("name").collect()}
-    path = f"{root}/{name}"
-    if name not in finished:
-        make().write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(name,)], done_schema).write.mode("overwrite").parquet(f"{root}/_done/entry={name}")
-    return spark.read.parquet(path)
+    deltas = ingest.accepted("customer_delta").select(*CUSTOMERS.columns)
+    split = silver.customers(bronze_customers.select(*CUSTOMERS.columns).unionByName(deltas))
+    tables = Warehouse(spark, ingest.root, prefix="incremental_")
+    tables.replace(split.rejects, "silver", "silver_customers_rejects")
+    return spark.read.parquet(tables.replace(split.rows, "silver", "silver_customers").location)
 
 
 def incremental_fact_sales(
@@ -124,23 +104,11 @@ def incremental_fact_sales(
 ) -> DataFrame:
     """The sales fact over the bronze sales plus every landed sales file.
 
-    Dimensions and the fact of the bronze sales are stored once under the
-    state folder; each batch appends the fact rows of its files, looked up
-    against those stored dimensions.
+    The good rows of landed files are stored once, batch by batch. Keys are
+    looked up in the dimensions of the present bronze tables, for old and new
+    lines alike, so the fact always agrees with them.
     """
-    root = state_root.rstrip("/")
+    ingest = _run(spark, source, state_root, SALES, max_files_per_trigger=max_files_per_trigger)
     b = Build(bronze)
-    dim_c = _stored_once(spark, root, "dim_customers", lambda: b.dim_customers.df)
-    dim_p = _stored_once(spark, root, "dim_products", lambda: b.dim_products.df)
-    keyed_c, keyed_p = Keyed(dim_c, dim_c.count()), Keyed(dim_p, dim_p.count())
-    base = _stored_once(spark, root, "fact_base", lambda: gold.fact_sales(b.silver_sales, keyed_c, keyed_p))
-
-    def fact_rows(accepted: DataFrame, batch_id: int, state: str) -> None:
-        lines = silver.sales(accepted.select(*SALES.columns))
-        gold.fact_sales(lines, keyed_c, keyed_p).write.mode("overwrite").parquet(
-            _batch_dir(state, "fact", batch_id)
-        )
-
-    ingest = _run(spark, source, root, SALES, [fact_rows], max_files_per_trigger)
-    added = read_batches(spark, ingest.root, "fact").select(*gold.FACT_COLUMNS)
-    return base.select(*gold.FACT_COLUMNS).unionByName(added)
+    lines = bronze["crm_sales_details"].select(*SALES.columns).unionByName(ingest.rows().select(*SALES.columns))
+    return gold.fact_sales(silver.sales(lines), b.dim_customers, b.dim_products)

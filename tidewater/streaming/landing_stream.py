@@ -1,15 +1,18 @@
 """Exactly-once ingestion of landed files with Structured Streaming.
 
-Landed lines are read as a file stream (each input file holds whole landings,
-the way a landed CSV file arrives whole). Every micro-batch is handled by
+Landed lines are read as a file stream; the lines of one landing may come in
+any number of input files and batches. Every micro-batch is handled by
 ``foreachBatch``:
 
 1. the batch's files of the wanted source are reduced to their first landing;
-2. files already taken by an earlier batch are skipped, using the registry of
-   taken files kept under the state folder;
-3. the remaining files are parsed; files with more than ``max_bad_lines`` bad
-   lines are refused; good rows, rejected lines and the registry entries are
-   written to folders named after the batch id.
+2. other landings of files that an earlier batch took are skipped, using the
+   registry of taken files kept under the state folder;
+3. the remaining lines are parsed; good rows, rejected lines and the registry
+   entries are written to folders named after the batch id.
+
+A file with more than ``max_bad_lines`` bad lines over all batches is refused.
+That can show late, so refused files are left out when outputs are read:
+per-batch outputs keep the file name and landing time for that.
 
 A batch that is replayed after a failure carries the same id and the same
 input (the stream's checkpoint fixes both), and its folders are overwritten,
@@ -44,7 +47,6 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("landed_at", T.TimestampNTZType(), True),
         T.StructField("data_lines", T.LongType(), True),
         T.StructField("bad_lines", T.LongType(), True),
-        T.StructField("refused", T.BooleanType(), True),
     ]
 )
 
@@ -96,18 +98,18 @@ class LandedFileIngest:
     # the per-batch step ----------------------------------------------------
     def _registry_before(self, batch_id: int) -> DataFrame:
         reg = self.spark.read.parquet(f"{self.root}/files")
-        return reg.filter(F.col("batch_id") < batch_id).select("file_name")
+        return reg.filter(F.col("batch_id") < batch_id).select("file_name", F.col("landed_at").alias("taken_at")).distinct()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter(landing.source_of(F.col("file_name")) == self.spec.stem)
         first = landing.pick_landing(mine, "first")
-        new = first.join(self._registry_before(batch_id), "file_name", "left_anti")
+        taken = self._registry_before(batch_id)
+        other = (first["file_name"] == taken["file_name"]) & (first["landed_at"] != taken["taken_at"])
+        new = first.join(taken, other, "left_anti")
         parsed = landing.parse_lines(new).persist()
         try:
             verdicts = landing.file_verdicts(parsed, self.max_bad_lines)
-            refused = verdicts.filter(F.col("refused")).select("file_name", "landed_at")
-            rows = landing.typed_rows(parsed, self.spec).join(refused, ["file_name", "landed_at"], "left_anti")
-            rows.write.mode("overwrite").parquet(_batch_dir(self.root, "rows", batch_id))
+            landing.typed_rows(parsed, self.spec).write.mode("overwrite").parquet(_batch_dir(self.root, "rows", batch_id))
             parsed.filter(F.col("reason").isNotNull()).select(
                 "file_name", "line_no", "line", "landed_at", "reason"
             ).write.mode("overwrite").parquet(_batch_dir(self.root, "rejects", batch_id))
@@ -115,13 +117,12 @@ class LandedFileIngest:
             for hook in self.hooks:
                 hook(accepted, batch_id, self.root)
             # files with no data line at all are registered too: they were taken
-            taken = new.select("file_name", "landed_at").distinct()
-            registry = taken.join(verdicts.drop("source"), ["file_name", "landed_at"], "left").select(
+            files = new.select("file_name", "landed_at").distinct()
+            registry = files.join(verdicts.drop("source"), ["file_name", "landed_at"], "left").select(
                 "file_name",
                 "landed_at",
                 F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
                 F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
-                F.coalesce("refused", F.lit(False)).alias("refused"),
             )
             registry.write.mode("overwrite").parquet(_batch_dir(self.root, "files", batch_id))
         finally:
@@ -164,12 +165,21 @@ class LandedFileIngest:
     def rows(self) -> DataFrame:
         """Good rows of every taken, accepted file: file_name, line_no, the
         source columns and landed_at."""
-        df = read_batches(self.spark, self.root, "rows")
+        df = self.accepted("rows")
         return df.select("file_name", "line_no", *self.spec.columns, "landed_at")
 
     def rejects(self) -> DataFrame:
         return read_batches(self.spark, self.root, "rejects")
 
     def files(self) -> DataFrame:
-        """Registry of taken files, with refused ones flagged."""
-        return read_batches(self.spark, self.root, "files")
+        """Taken files with their line counts over all batches, refused ones flagged."""
+        return (
+            read_batches(self.spark, self.root, "files").groupBy("file_name", "landed_at")
+            .agg(F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
+            .withColumn("refused", F.col("bad_lines") > self.max_bad_lines)
+        )
+
+    def accepted(self, name: str) -> DataFrame:
+        """All batches of a per-batch output, without the refused files."""
+        refused = self.files().filter("refused").select("file_name", "landed_at")
+        return read_batches(self.spark, self.root, name).join(refused, ["file_name", "landed_at"], "left_anti")
