@@ -15,14 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.words import mix, text_slices, words_of
 
-WORD_TERMS = 2_048
-OUTLINE_TERMS = 1_024
+WORD_TERMS = 1_024
+OUTLINE_TERMS = 512
 TERMS = WORD_TERMS + OUTLINE_TERMS
 DIMENSIONS = 64
 MAX_LABELLED = 4_000
@@ -81,7 +82,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def fit(counts: np.ndarray, labels: np.ndarray) -> LatentNeighbours:
     """Latent space and neighbours from labelled texts' term counts."""
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _unit(counts * rarity)
+    weighted = counts * rarity
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
     values, vectors = np.linalg.eigh(weighted.T @ weighted)
     basis = vectors[:, np.argsort(values)[::-1][:DIMENSIONS]].astype(np.float32)
     projection = rarity[:, None] * basis
@@ -113,8 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     if not rows.num_rows:
         return None
     counts = np.zeros((rows.num_rows, TERMS), np.float32)
-    lengths = np.diff(np.append(0, np.cumsum([len(t) for t in rows["terms"]])))
-    at = np.repeat(np.arange(rows.num_rows), lengths)
+    at = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["terms"]).to_numpy())
     counts[at, rows["terms"].combine_chunks().flatten().to_numpy()] = rows["counts"].combine_chunks().flatten().to_numpy()
     return fit(counts, rows["label"].to_numpy())
 
