@@ -20,7 +20,7 @@ def test_expected_tokens_match_the_targets(spark):
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, truth string, rate string")
     labelled = docs.where("doc_id < 300").select("doc_id", F.col("truth").alias("domain"))
     targets = {"prose": 0.7, "code": 0.25, "junk": 0.05}
-    mixed = mix_to_targets(docs, labelled, targets).collect()
+    mixed = mix_to_targets(docs, labelled, targets, max_repeats=3).collect()
     assert len(mixed) == len(rows) + len(odd) and all(r.rate >= 0 for r in mixed)
     assert {r.doc_id: r.tokens for r in mixed}[1000] == 0
     got = [sum(r.rate * r.tokens * r.shares[i] for r in mixed) for i in range(3)]

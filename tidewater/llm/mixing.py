@@ -24,6 +24,7 @@ from tidewater.operators.scratch import materialize
 MAX_LABELLED = 4_000
 TELLING_WORDS = 96
 MIN_LIFT = 3
+MIN_EXAMPLES = 20
 PRECISION = 100
 MAX_STEPS = 40
 TOLERANCE = 1e-3
@@ -45,7 +46,8 @@ def _words(text: Column) -> Column:
 def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int = MAX_LABELLED) -> DomainWords:
     """Naive Bayes model of ``labelled(doc_id, domain)`` on the words that tell
     the domains apart best. At most ``max_labelled`` labelled documents are
-    used, chosen by a hash of their id; domains without any are held equal."""
+    used, chosen by a hash of their id. A domain with fewer than ``MIN_EXAMPLES`` of
+    them can't be told apart and gets next to no probability."""
     sample = (
         labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains)).select("doc_id", "domain")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -54,16 +56,18 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], max_
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("domain", F.array_distinct(_words(F.coalesce("text", F.lit("")))).alias("words")),
         "labelled",
     )
-    sizes = {r.domain: r["count"] for r in texts.groupBy("domain").count().collect()}
+    sizes = {r.domain: r["count"] for r in texts.groupBy("domain").count().collect() if r["count"] >= MIN_EXAMPLES}
     total = sum(sizes.values())
     in_domain = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
     counts = texts.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("n"), *in_domain)
-    # Words that are several times as frequent in one domain as elsewhere, those first that say so in most documents.
+    # Words several times as frequent in one domain as elsewhere, the most widespread first. The largest domain needs
+    # none: a text without the marks of the others is most likely of it, and few others would make any word seem to mark it.
+    largest = max(domains, key=lambda d: sizes.get(d, 0))
     surplus = [
         F.when(F.col(f"n{i}") * (total - sizes.get(d, 0) + 1) >= MIN_LIFT * (F.col("n") - F.col(f"n{i}") + 1) * (sizes.get(d, 0) + 1), F.col(f"n{i}") / (sizes.get(d, 0) + 1.0)).otherwise(0.0)
-        for i, d in enumerate(domains)
+        for i, d in enumerate(domains) if d != largest and d in sizes
     ]
-    telling = counts.withColumn("surplus", F.array_max(F.array(*surplus))).where("n >= 3 and surplus > 0").orderBy(F.desc("surplus"), "word").limit(TELLING_WORDS).collect()
+    telling = counts.withColumn("surplus", F.array_max(F.array(F.lit(0.0), *surplus))).where("n >= 3 and surplus > 0").orderBy(F.desc("surplus"), "word").limit(TELLING_WORDS).collect()
     base, gains = {}, {}
     for i, domain in enumerate(domains):
         size = sizes.get(domain, 0)
@@ -104,10 +108,11 @@ def _rate(shares: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(pulls, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - pull(step)))
 
 
-def solve_rates(cells: DataFrame, targets: list[float]) -> list[list[float]]:
+def solve_rates(cells: DataFrame, targets: list[float], max_repeats: float = 1.0) -> list[list[float]]:
     """Gradient steps that bring the expected tokens of the domains to the wanted
     shares, from ``cells(shares, tokens)``. The total is such that the domain
-    with the largest share is taken as it is, once."""
+    with the largest share is taken as it is, once. No domain is asked for more
+    than ``max_repeats`` times what the corpus holds of it."""
     k = len(targets)
     totals = lambda rate: [F.coalesce(F.sum(rate * F.col("tokens") * F.col("shares")[i] / PRECISION), F.lit(0.0)) for i in range(k)]
     held = list(cells.agg(*totals(F.lit(1.0))).first())
@@ -115,17 +120,18 @@ def solve_rates(cells: DataFrame, targets: list[float]) -> list[list[float]]:
     size = held[main] / targets[main]
     if not size:
         return []
-    wanted = [max(t * size, 1e-6 * size) for t in targets]
+    wanted = [max(min(t * size, h * max_repeats), 1e-6 * size) for h, t in zip(held, targets, strict=True)]
+    surplus = lambda totals: [(n - w) / w if h else 0.0 for n, w, h in zip(totals, wanted, held, strict=True)]
     pace = 1.0 / max(h / w for h, w in zip(held, wanted, strict=True))
     steps: list[list[float]] = []
-    now = held
-    while len(steps) < MAX_STEPS and max(abs(n - w) / w for n, w in zip(now, wanted, strict=True)) > TOLERANCE:
-        steps.append([pace * (n - w) / w for n, w in zip(now, wanted, strict=True)])
-        now = list(cells.agg(*totals(_rate(F.col("shares"), steps))).first())
+    gaps = surplus(held)
+    while len(steps) < MAX_STEPS and max(map(abs, gaps)) > TOLERANCE:
+        steps.append([pace * g for g in gaps])
+        gaps = surplus(list(cells.agg(*totals(_rate(F.col("shares"), steps))).first()))
     return steps
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: list[str] | None = None) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: list[str] | None = None, max_repeats: float = 1.0) -> DataFrame:
     """Sampling rates for the wanted shares of tokens per domain.
 
     ``labelled(doc_id, domain)`` names a domain of ``targets`` for some
@@ -136,7 +142,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     [0, 1) from the text: taking the rows with ``draw < rate`` gives the mix
     without repeats, and equal texts are taken or left together. A NULL or
     empty text has no tokens. Columns of ``docs`` named as the results are
-    replaced. A domain that the corpus lacks gets nothing.
+    replaced. A domain that the corpus holds too little of is taken whole, up to
+    ``max_repeats`` times, and its share stays below the target.
     """
     model = learn_domains(docs, labelled, list(targets))
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("tokens", "shares", "rate", "draw")]
@@ -148,5 +155,5 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         "domains",
     )
     cells = materialize(scored.groupBy("domains.shares").agg(F.sum("domains.tokens").alias("tokens")), "mix")
-    steps = solve_rates(cells, list(targets.values()))
+    steps = solve_rates(cells, list(targets.values()), max_repeats)
     return scored.select("row.*", "domains.tokens", "domains.shares", _rate(F.col("domains.shares"), steps).alias("rate"), "draw")
