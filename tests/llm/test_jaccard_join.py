@@ -19,8 +19,8 @@ def grams(text, n=3):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def every_pair(rows, percent=90):
-    sets = [(i, grams(t)) for i, t in rows]
+def every_pair(rows, n=3, percent=90):
+    sets = [(i, grams(t, n)) for i, t in rows]
     at = {i: i for i, _ in rows}
     for i, a in sets:
         for j, b in sets:
@@ -45,13 +45,13 @@ def made_up_texts(seed=5):
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 3])
-def test_equals_comparison_of_every_pair(spark, monkeypatch, tile_rows):
+@pytest.mark.parametrize(("tile_rows", "n", "percent"), [(4096, 3, 90), (3, 3, 90), (4096, 5, 80)])
+def test_equals_comparison_of_every_pair(spark, monkeypatch, tile_rows, n, percent):
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", tile_rows)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], "doc_id long, text string, component string, id string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(docs.repartition(3)).collect()}
-    assert got == every_pair(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(docs.repartition(3), n=n, percent=percent).collect()}
+    assert got == every_pair(rows, n, percent)
 
 
 def test_sets_at_the_threshold_share_a_key():

@@ -6,11 +6,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scratch import materialize
 
+LANES = 64
+
+
+def key_links(rows: DataFrame, *keys: str) -> DataFrame:
+    """Links ``(a, b)`` that connect all ids of ``rows(id, *keys)`` with equal keys.
+
+    The rows of a key first meet in lanes, where each is linked to the smallest
+    id. The smallest ids of the lanes then meet and are linked to the smallest
+    of all. So a key that a large part of the rows share is dealt out to many
+    tasks, and a key of few rows mostly gives links to its smallest id.
+    """
+    lane = Window.partitionBy(*keys, F.pmod(F.xxhash64("id"), F.lit(LANES))).orderBy("id")
+    near = rows.select("id", *keys, F.first("id").over(lane).alias("near"), F.row_number().over(lane).alias("n"))
+    heads = near.where("n = 1").select("id", F.min("id").over(Window.partitionBy(*keys)).alias("near"))
+    return near.where("n > 1").select("id", "near").unionByName(heads).where("id <> near").toDF("a", "b")
+
 
 def star_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of the links ``a``-``b`` with the smallest node of their component."""

@@ -25,10 +25,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import connected_components
+from tidewater.llm.components import connected_components, key_links
 from tidewater.llm.words import Words, gram_hashes, mix, text_slices, words_of
 from tidewater.operators.scratch import materialize
 
@@ -181,12 +181,8 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(rows.mapInArrow(_signatures(n, percent), "id long, n_shingles long, high long, low long, keys array<long>"), "shingles")
     known = signed.where("id is not null and n_shingles > 0")
-    first = known.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = known.select("id", "high", "low").join(first, ["high", "low"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-
-    keyed = known.select("id", F.explode("keys").alias("key"))
-    shared = keyed.withColumn("first", F.min("id").over(Window.partitionBy("key"))).where("id <> first")
-    maybe = connected_components(shared.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    copies = key_links(known.select("id", "high", "low"), "high", "low")
+    maybe = connected_components(key_links(known.select("id", F.explode("keys").alias("key")), "key"))
     links = copies.unionByName(_verified(rows, known, maybe, n, percent))
     groups = connected_components(links)
     return (
