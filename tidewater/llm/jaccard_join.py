@@ -32,7 +32,8 @@ from tidewater.llm.components import connected_components, key_links
 from tidewater.llm.words import Words, gram_hashes, mix, text_slices, words_of
 from tidewater.operators.scratch import materialize
 
-BITMAP_BITS = 1024
+LEAST_BITMAP_BITS = 1024
+TILE_BITMAP_BITS = 1 << 29
 BAND_RATIO = 1.25
 TILE_ELEMENTS = 2_000_000
 TILE_ROWS = 4_096
@@ -88,9 +89,17 @@ def part_keys(elements: np.ndarray, sums: np.ndarray, percent: int) -> np.ndarra
     return np.concatenate(keys)
 
 
-def bitmap(elements: np.ndarray) -> np.ndarray:
+def bitmap_bits(sizes: np.ndarray) -> int:
+    """A power of two: about one bit for each element of the largest set, as
+    fewer say little, but no more than a tile has room for."""
+    wanted = 1 << int(sizes.max() - 1).bit_length()
+    room = 1 << (TILE_BITMAP_BITS // len(sizes)).bit_length() - 1
+    return max(LEAST_BITMAP_BITS, min(wanted, room))
+
+
+def bitmap(elements: np.ndarray, bits: int) -> np.ndarray:
     """Parity of the elements that fall on each of the bits."""
-    counts = np.bincount((elements & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS)
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
@@ -133,7 +142,8 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
     """Links between rows in ``left`` and rows in ``right`` that reach the
     threshold, as a spanning forest of them."""
     sizes = np.array([len(s) for s in sets])
-    maps = np.stack([bitmap(s) for s in sets])
+    bits = bitmap_bits(sizes)
+    maps = np.stack([bitmap(s, bits) for s in sets])
     group, links = np.arange(len(ids)), []
     right = right[np.argsort(sizes[right], kind="stable")]
     for row in left:
