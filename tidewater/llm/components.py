@@ -23,9 +23,9 @@ def key_links(rows: DataFrame, *keys: str) -> DataFrame:
     tasks, and a key of few rows mostly gives links to its smallest id.
     """
     lane = Window.partitionBy(*keys, F.pmod(F.xxhash64("id"), F.lit(LANES))).orderBy("id")
-    near = rows.select("id", *keys, F.first("id").over(lane).alias("near"), F.row_number().over(lane).alias("n"))
-    heads = near.where("n = 1").select("id", F.min("id").over(Window.partitionBy(*keys)).alias("near"))
-    return near.where("n > 1").select("id", "near").unionByName(heads).where("id <> near").toDF("a", "b")
+    near = rows.select("id", *keys, F.first("id").over(lane).alias("near"), F.lag(F.lit(True), 1, False).over(lane).alias("behind"))
+    heads = near.where("not behind").select("id", F.min("id").over(Window.partitionBy(*keys)).alias("near"))
+    return near.where("behind").select("id", "near").unionByName(heads).where("id <> near").toDF("a", "b")
 
 
 def star_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
