@@ -147,8 +147,9 @@ def sales_with_keys(
     dp = dim_p.df.select(
         F.col("product_number").alias("_product_number"), "product_key", *product_attrs
     )
-    s = lookup(sales, dc, F.col("sls_cust_id"), F.col("_customer_id")).drop("_customer_id")
-    return lookup(s, dp, match_key("sls_prd_key"), match_key("_product_number")).drop("_product_number")
+    line = ["sls_ord_num", "sls_cust_id", "sls_prd_key"]
+    s = lookup(sales, dc, F.col("sls_cust_id"), F.col("_customer_id"), line).drop("_customer_id")
+    return lookup(s, dp, match_key("sls_prd_key"), match_key("_product_number"), line).drop("_product_number")
 
 
 def fact_columns() -> list[F.Column]:
