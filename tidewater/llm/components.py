@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.scratch import materialize
 
 LANES = 64
+LINKS_A_TASK = 250_000
 
 
 def key_links(rows: DataFrame, *keys: str) -> DataFrame:
@@ -57,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     to itself gives a component of one.
 
     Each round renames the nodes by a one-to-one hash, reduces the links within
-    each task to a forest, moves every node to the smallest of itself and its
+    each task to a forest (about ``LINKS_A_TASK`` links a task, so that few tasks
+    are left as links disappear), moves every node to the smallest of itself and its
     neighbours, and keeps the links between different targets. The renaming
     makes the order of nodes random, so chains shrink by a constant factor a
     round whatever their ids are, and a node with very many neighbours
@@ -68,9 +70,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.where("a is not null and b is not null").select("a", "b").distinct(), "links")
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("at", F.col("node"))
     edges = edges.where("a <> b")
-    while not edges.isEmpty():
-        renamed = edges.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-        forest = materialize(renamed.distinct().mapInArrow(_combine, "a long, b long"), "forest")
+    while left := edges.count():
+        renamed = edges.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")).coalesce(-(-left // LINKS_A_TASK))
+        forest = materialize(renamed.mapInArrow(_combine, "a long, b long"), "forest")
         both = forest.select("a", "b").union(forest.select("b", "a"))
         moves = both.groupBy("a").agg(F.min("b").alias("to")).select(F.col("a").alias("from"), F.least("a", "to").alias("to"))
         labels = materialize(
