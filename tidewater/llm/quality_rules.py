@@ -28,6 +28,7 @@ from tidewater.operators.scratch import materialize
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WINDOW = 5
 STEPS = 3
+LANES = 32
 TYPICAL_SHARE = 0.75
 # Makes the covariance of the typical share fit that of all rows of a normal distribution of four values.
 CONSISTENCY = 1.486
@@ -117,15 +118,21 @@ def _concentrate(bins: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"stratum": bins["stratum"].iloc[:1], "centre": [centre.tolist()], "inverse": [np.linalg.inv(spread).ravel().tolist()]})
 
 
+def _with_typical(rows: DataFrame, typical: DataFrame, how: str) -> DataFrame:
+    """``rows`` beside their group's estimate. Every lane has its own copy of the
+    estimates, so the rows of a large group are dealt out to many tasks."""
+    return rows.join(typical.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))), ["stratum", "lane"], how)
+
+
 def typical_vectors(rows: DataFrame) -> DataFrame:
-    """Robust ``(stratum, centre, inverse)`` of ``rows(stratum, rates)``."""
+    """Robust ``(stratum, centre, inverse)`` of ``rows(stratum, lane, rates)``."""
     quartiles = [F.percentile_approx(F.col("rates")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in _RATES]
     inverse = [1 / (F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2)) + LEAST_SPREAD[i] ** 2) if i == j else F.lit(0.0) for i in _RATES for j in _RATES]
     model = rows.groupBy("stratum").agg(*quartiles).select("stratum", F.array(*(F.col(f"q{i}")[1] for i in _RATES)).alias("centre"), F.array(*inverse).alias("inverse"))
     sums = [F.sum(F.col("rates")[i]).alias(f"s{i}") for i in _RATES]
     products = [F.sum(F.col("rates")[i] * F.col("rates")[j]).alias(f"p{i}{j}") for i, j in _PRODUCTS]
     for _ in range(STEPS):
-        binned = rows.join(model, "stratum").withColumn("bin", (F.log1p(F.greatest(_distance(), F.lit(0.0))) * 32).cast("int"))
+        binned = _with_typical(rows, model, "inner").withColumn("bin", (F.log1p(F.greatest(_distance(), F.lit(0.0))) * 32).cast("int"))
         bins = binned.groupBy("stratum", "bin").agg(F.count("*").alias("n"), *sums, *products)
         model = materialize(bins.groupBy("stratum").applyInPandas(_concentrate, "stratum string, centre array<double>, inverse array<double>"), "typical")
     return model
@@ -146,11 +153,12 @@ def judge_texts(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"), k
     rows = docs.select("text", *kept, F.to_json(F.struct(*groups)).alias("stratum"))
     schema = ", ".join(f"{n} {t}" for n, t in [*rows.dtypes[1:], *((c, "long") for c in COUNTS)])
     counted = materialize(
-        rows.mapInArrow(_count, schema).withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).withColumn("rates", _rates()),
+        rows.mapInArrow(_count, schema).withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).withColumn("rates", _rates())
+        .withColumn("lane", F.pmod(F.monotonically_increasing_id(), F.lit(LANES)).cast("int")),
         "counts",
     )
-    typical = typical_vectors(counted.where("not base_failed").select("stratum", "rates"))
+    typical = typical_vectors(counted.where("not base_failed").select("stratum", "lane", "rates"))
     return (
-        counted.join(typical, "stratum", "left").withColumn("distance", _distance())
+        _with_typical(counted, typical, "left").withColumn("distance", _distance())
         .select(*(F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)), *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"))
     )
