@@ -32,8 +32,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = similar_text_groups(docs, n=3, percent=90)
+    """Keep the document with the smallest id of each group of texts that share
+    at least 80% of their five-word runs."""
+    groups = similar_text_groups(docs, n=5, percent=80)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
