@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components, key_links
@@ -168,7 +168,7 @@ def _compare(percent: int):
         ids = table["id"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["elements"].to_pylist()]
         tile, first, second = (table[c].to_numpy() for c in ("tile", "first", "second"))
-        links = tile_links(ids, sets, np.flatnonzero(tile == first), np.flatnonzero(tile == second), percent)
+        links = tile_links(ids, sets, np.flatnonzero(tile == first), np.flatnonzero((tile == second) | table["own"].to_numpy()), percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return run
@@ -215,14 +215,17 @@ def _verified(rows: DataFrame, known: DataFrame, maybe: DataFrame, n: int, perce
     tiled = materialize(sized.join(whole, "component").join(bands, ["component", "band"]).select("id", "component", "size", dealt.alias("tile")), "tiles")
     spans = tiled.groupBy("component", "tile").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     first = spans.select("component", F.col("tile").alias("first"), F.col("low").alias("low_1"), F.col("high").alias("high_1"))
+    # A tile is compared with itself along with its first partner, so its texts travel once less.
+    partner = F.min(F.when(F.col("second") > F.col("first"), F.col("second"))).over(Window.partitionBy("component", "first"))
     pairs = (
         first.join(spans.withColumnRenamed("tile", "second"), "component")
         .where(f"first <= second and 100 * high_1 >= {percent} * low and 100 * high >= {percent} * low_1")
-        .select("component", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("tile"))
+        .withColumn("partner", F.coalesce(partner, "first")).where("first < second or partner = first")
+        .select("component", "first", "second", F.expr("second = partner").alias("own"), F.explode(F.array_distinct(F.array("first", "second"))).alias("tile"))
     )
     wanted = tiled.select("id", "component", "tile").join(pairs, ["component", "tile"])
-    texts = rows.join(wanted, "id").select("id", "text", "component", "tile", "first", "second")
+    texts = rows.join(wanted, "id").select("id", "text", "component", "tile", "first", "second", "own")
     return (
-        texts.mapInArrow(_sets(n), "id long, elements binary, component long, tile long, first long, second long")
+        texts.mapInArrow(_sets(n), "id long, elements binary, component long, tile long, first long, second long, own boolean")
         .groupBy("component", "first", "second").applyInArrow(_compare(percent), "a long, b long")
     )
