@@ -45,3 +45,10 @@ CASES = [
 def test_rule_matches_sql(spark, data_root, folder_name, job, query):
     folder = f"{data_root}/{folder_name}"
     assert_same_rows(job(spark, folder), duck_for(folder), query)
+
+
+@pytest.mark.parametrize("job", [ep.full_refresh, ep.audit_columns])
+def test_rows_of_every_silver_table(spark, data_root, job):
+    got = {r.table_name: r["count"] for r in job(spark, f"{data_root}/sf0.01").groupBy("table_name").count().collect()}
+    built = ep.load_silver(spark, f"{data_root}/sf0.01").collect()
+    assert got == {r[0]: r[2] for r in built} and got["silver_sales"] > got["silver_erp_categories"]

@@ -350,12 +350,13 @@ def surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the category table twice in a new warehouse; it holds the rows once."""
+    """Replace every silver table twice in a new warehouse; each holds its rows once."""
     wh = new_warehouse(spark)
-    categories = _build(spark, folder).silver_erp_categories
-    wh.replace(categories, layers.SILVER, "silver_erp_categories")
-    wh.replace(categories, layers.SILVER, "silver_erp_categories")
-    return wh.table(layers.SILVER, "silver_erp_categories")
+    b = _build(spark, folder)
+    for _ in range(2):
+        for name in rules.SILVER_TABLES:
+            wh.replace(getattr(b, name), layers.SILVER, name)
+    return rules.stacked({name: wh.table(layers.SILVER, name) for name in rules.SILVER_TABLES})
 
 
 def schema_replace(spark: SparkSession, folder: str) -> DataFrame:

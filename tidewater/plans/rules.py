@@ -10,6 +10,8 @@ applies to.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -258,6 +260,23 @@ def schema_contract(b: Build) -> DataFrame:
 AUDIT_STAMP = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
+SILVER_TABLES = (
+    "silver_customers",
+    "silver_products",
+    "silver_sales",
+    "silver_erp_customers",
+    "silver_erp_locations",
+    "silver_erp_categories",
+)
+
+
+def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables with their table's name; columns that a table
+    doesn't have are NULL."""
+    named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def audit_columns(b: Build) -> DataFrame:
-    """Silver categories with the two audit columns, stamped with a fixed load time."""
-    return with_audit(b.silver_erp_categories, AUDIT_STAMP)
+    """The rows of all silver tables with the two audit columns, stamped with a fixed load time."""
+    return with_audit(stacked({name: getattr(b, name) for name in SILVER_TABLES}), AUDIT_STAMP)

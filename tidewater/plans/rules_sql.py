@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from tidewater.plans.warehouse_sql import (
     FACT_SALES_SQL,
-    SILVER_ERP_CATEGORIES_SQL,
     SILVER_PRODUCTS_SQL,
     _with,
 )
@@ -114,10 +113,20 @@ def _contract(spec) -> str:
 
 
 SCHEMA_CONTRACT_SQL = "\nUNION ALL\n".join(_contract(s) for s in SOURCES)
-AUDIT_COLUMNS_SQL = _with("""
-SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date,
-  CAST(NULL AS TIMESTAMP) AS dwh_update_date
-FROM silver_erp_categories""")
+_STACKED = "\nUNION ALL BY NAME\n".join(
+    f"SELECT '{t}' AS table_name, * FROM {t}"
+    for t in (
+        "silver_customers",
+        "silver_products",
+        "silver_sales",
+        "silver_erp_customers",
+        "silver_erp_locations",
+        "silver_erp_categories",
+    )
+)
+AUDIT_COLUMNS_SQL = _with(f"""
+SELECT *, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date, CAST(NULL AS TIMESTAMP) AS dwh_update_date
+FROM ({_STACKED})""")
 SURROGATE_LOOKUP_SQL = FACT_SALES_SQL
-FULL_REFRESH_SQL = SILVER_ERP_CATEGORIES_SQL
+FULL_REFRESH_SQL = _with(_STACKED)
 SCHEMA_REPLACE_SQL = SILVER_PRODUCTS_SQL
