@@ -71,3 +71,10 @@ def test_odd_ids_and_no_rows(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in similar_text_groups(docs).collect()), key=str)
     assert got == [(1, 0, 1), (2, 2, 2), (2, 2, 2), (3, 2, 2), (None, 2, None)]
     assert similar_text_groups(docs.limit(0)).count() == 0
+
+
+def test_equal_text_without_id_comes_first(spark):
+    words = [f"word{i}" for i in range(200)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    docs = spark.createDataFrame([(None, text), (5, text), (7, near)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in similar_text_groups(docs).collect()} == {None: None, 5: 5, 7: 5}

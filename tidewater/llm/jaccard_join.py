@@ -115,10 +115,12 @@ def _signatures(n: int, percent: int):
                 more = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mixed), dtype=np.uint64)])
                 high, low = np.diff(sums[ends]), np.diff(more[ends])
                 keys = []
-                for own, at, *digest in zip(sets, ends.tolist(), high.tolist(), low.tolist(), strict=False):
-                    new = (digest := tuple(digest)) not in seen
+                # A row without an id links with nothing, so an equal one with an id has to give the keys.
+                for own, known, at, *digest in zip(sets, part.column(0).is_valid().to_pylist(), ends.tolist(), high.tolist(), low.tolist(), strict=False):
+                    new = known and (digest := tuple(digest)) not in seen
                     keys.append(part_keys(own, sums[at : at + len(own) + 1], percent) if new else own[:0])
-                    seen.add(digest)
+                    if new:
+                        seen.add(digest)
                 columns = [
                     part.column(0), pa.array(np.diff(ends)), pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
                     pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), mix(np.concatenate(keys)).view(np.int64)),
