@@ -54,5 +54,14 @@ def test_contexts_find_identifiers_of_unknown_form(spark):
     assert not got[others[1]].spans and got[others[2]].clean == "nothing here"
 
 
+def test_numbers_written_in_groups(spark):
+    seeds = [f"Please call: +1 (415) 555-01{i:02d} today" for i in range(40)]
+    numbers = ["030 555 0123", "(415) 555 0123", "1234 5678 9012", "030-555 (01) 23"]
+    texts = seeds + [f"Please call: {n} now" for n in numbers] + ["Please call: 030 555 0199 10.0.0.1 now"]
+    got = {r.text: [(s.kind, s.value) for s in r.spans] for r in find_identifiers(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert [got[f"Please call: {n} now"] for n in numbers] == [[("phone", n)] for n in numbers]
+    assert got[texts[-1]] == [("ip", "10.0.0.1"), ("phone", "030 555 0199")]
+
+
 def test_no_rows(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text", "by_form", "spans"]

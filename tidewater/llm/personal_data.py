@@ -29,7 +29,10 @@ FORMS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
-UNKNOWN = r"(?<![A-Za-z0-9@_./+-])(?=[A-Za-z@_./+-]*+[0-9])[A-Za-z0-9@_./+-]++"
+# Groups of digits joined by single blanks, brackets or dashes, or else one word with a digit.
+GROUP = r"[0-9]++(?:[./-][0-9]++)*+"
+GROUPS = rf"\(?+[A-Z]{{0,2}}+{GROUP}(?:(?:\)[ -]?+|[ -]\(?+|\(){GROUP}(?![A-Za-z@_]))++"
+UNKNOWN = rf"(?<![A-Za-z0-9@_./+-])(?:{GROUPS}|(?=[A-Za-z@_./+-]*+[0-9])[A-Za-z0-9@_./+-]++)"
 CONTEXT_CHARS = 48
 SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
 ROUNDS = 3
@@ -94,6 +97,16 @@ def identifiers_by_form(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _covered(text: Column, spans: Column) -> Column:
+    """``text`` with the characters of ``spans`` replaced by as many ``@``, so
+    that numbers beside them aren't taken for a part of them."""
+
+    def cover(done: Column, s: Column) -> Column:
+        return F.concat(F.substring(done, F.lit(1), s["start"]), F.repeat(F.lit("@"), s["stop"] - s["start"]), F.substring(done, s["stop"] + 1, F.length(done)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, text, cover)).otherwise(text)
+
+
 def _with_context(text: Column, spans: Column) -> Column:
     """Spans with the two words in front of them, in lower case."""
 
@@ -140,7 +153,7 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", spans_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.struct(*kept).alias("row"), text.alias("text"), identifiers_by_form(text).alias("known"))
     free = F.filter(
-        F.when(F.col("text").rlike("[0-9]{2}"), matches(F.col("text"), UNKNOWN, None)).otherwise(F.array().cast(SPANS)),
+        F.when(F.col("text").rlike("[0-9]{2}"), matches(_covered(F.col("text"), F.col("known")), UNKNOWN, None)).otherwise(F.array().cast(SPANS)),
         lambda s: (F.length(_digits(s["value"])) >= MIN_DIGITS)
         & ~F.exists(F.col("known"), lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])),
     )
