@@ -63,5 +63,12 @@ def test_numbers_written_in_groups(spark):
     assert got[texts[-1]] == [("ip", "10.0.0.1"), ("phone", "030 555 0199")]
 
 
+def test_one_word_in_front_or_behind_is_enough(spark):
+    seeds = [f"firm{i} Tel: +1 (415) 555-01{i:02d} end{i}" for i in range(12)] + [f"a{i} b{i} +1 (415) 555-02{i:02d} (mobile)" for i in range(12)]
+    others = ["someone Tel: 030/5550123x", "Tel: 030/5550124x", "030/5550125x (mobile)", "someone No: 030/5550126x"]
+    got = {r.text: [(s.kind, s.value) for s in r.spans] for r in find_identifiers(spark.createDataFrame([(t,) for t in seeds + others], "text string")).collect()}
+    assert [got[t] for t in others] == [[("phone", f"030/555012{i}x")] for i in (3, 4, 5)] + [[]]
+
+
 def test_no_rows(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text", "by_form", "spans"]

@@ -1,12 +1,14 @@
 """Personal identifiers in texts, by form and by learned context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form. These seeds then teach lexical patterns: a pattern is the pair of
-words in front of an identifier. Patterns and identifiers make a two-sided
-graph, scored in turns. A pattern is as reliable as the share of its distinct
-identifiers that are believed to be of one kind; an identifier is believed as
-much as the patterns it follows suggest together. Identifiers of unknown form
-behind reliable patterns are reported with the pattern's kind.
+their form. These seeds then teach lexical patterns: the two words in front of
+an identifier, the one word in front of it, and the word behind it. Patterns and
+identifiers make a two-sided graph, scored in turns. A pattern is as reliable as
+the share of its distinct identifiers that are believed to be of one kind; an
+identifier is believed as much as its patterns of one shape suggest together, by
+the shape that suggests most, as the shapes of one place aren't independent.
+Identifiers of unknown form beside reliable patterns are reported with the kind
+of the most reliable one.
 
 All work is done by Spark SQL expressions, joins and map-side combined sums.
 """
@@ -107,20 +109,27 @@ def _covered(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, text, cover)).otherwise(text)
 
 
-def _with_context(text: Column, spans: Column) -> Column:
-    """Spans with the two words in front of them, in lower case."""
+def _with_contexts(text: Column, spans: Column) -> Column:
+    """Spans with the patterns around them in lower case. The first character
+    tells the shape: ``2`` or ``1`` words in front, or ``+`` for the word behind."""
 
-    def context(span: Column) -> Column:
+    def contexts(span: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        return F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1))
+        behind = F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS))
+        found = F.array(
+            F.concat(F.lit("2"), F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1)),
+            F.concat(F.lit("1"), F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1)),
+            F.concat(F.lit("+"), F.regexp_extract(behind, r"^\s*(\S+)", 1)),
+        )
+        return F.transform(F.filter(found, lambda c: F.length(c) > 1), F.lower)
 
-    return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"), context(s).alias("context")))
+    return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"), contexts(s).alias("contexts")))
 
 
 def reliable_patterns(seen: DataFrame) -> DataFrame:
-    """Reliable contexts with the kind they announce, from ``seen(context,
+    """Reliable contexts with the kind they announce and their confidence, from ``seen(context,
     value, kind)`` with a NULL kind for identifiers of unknown form."""
-    graph = materialize(seen.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind")), "contexts")
+    graph = materialize(seen.groupBy("context", "value").agg(F.max("kind").alias("kind")), "contexts")
     followers = graph.groupBy("context").agg(F.count("*").alias("followers"))
     seeds = graph.where("kind is not null")
     taught = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds")).where(f"seeds >= {MIN_SEEDS}")
@@ -133,7 +142,8 @@ def reliable_patterns(seen: DataFrame) -> DataFrame:
             break
         doubt = F.sum(F.log(1.0 - 0.999 * F.col("confidence")))
         scored = links.join(patterns, ["context", "kind"])
-        values = scored.groupBy("value", "kind").agg((1.0 - F.exp(doubt)).alias("suggested"))
+        shapes = scored.groupBy("value", "kind", F.substring("context", 1, 1).alias("shape")).agg((1.0 - F.exp(doubt)).alias("suggested"))
+        values = shapes.groupBy("value", "kind").agg(F.max("suggested").alias("suggested"))
         believed = links.join(values, ["value", "kind"]).select("context", "kind", "followers", "value", F.coalesce(belief, F.col("suggested")).alias("belief"))
     return patterns.where(f"confidence >= {MIN_CONFIDENCE}")
 
@@ -146,7 +156,7 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", spans_col: str = "
     match, ``spans_col`` that and what reliable contexts add, ordered by kind
     (email, ip, card, phone) and place. Positions count code points, ends are
     exclusive. A NULL or empty text has none. Repeated rows stay repeated; the
-    same identifier after the same words counts once as evidence. Columns of
+    same identifier beside the same words counts once as evidence. Columns of
     ``docs`` with the names of the results are replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in (spans_col, by_form_col)]
@@ -159,14 +169,16 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", spans_col: str = "
     )
     table = materialize(
         found.withColumn("free", free)
-        .select("row", F.monotonically_increasing_id().alias("place"), _with_context(F.col("text"), F.concat("known", "free")).alias("found")),
+        .select("row", F.monotonically_increasing_id().alias("place"), _with_contexts(F.col("text"), F.concat("known", "free")).alias("found")),
         "identifiers",
     )
     each = table.select("place", F.explode("found").alias("f")).select("place", "f.*")
-    patterns = reliable_patterns(each).select("context", F.col("kind").alias("new_kind"))
+    beside = each.withColumn("context", F.explode("contexts")).drop("contexts")
+    patterns = reliable_patterns(beside).select("context", F.col("kind").alias("new_kind"), "confidence")
     added = (
-        each.where("kind is null").join(patterns, "context")
-        .groupBy("place").agg(F.collect_set(F.struct(F.col("new_kind").alias("kind"), "start", "stop", "value")).alias("added"))
+        beside.where("kind is null").join(patterns, "context")
+        .groupBy("place", "start", "stop", "value").agg(F.max_by("new_kind", F.struct("confidence", "new_kind")).alias("kind"))
+        .groupBy("place").agg(F.collect_list(F.struct("kind", "start", "stop", "value")).alias("added"))
     )
     by_form = F.transform(F.filter("found", lambda s: s["kind"].isNotNull()), lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "stop", "value"))))
     both = F.concat(F.col(by_form_col), F.coalesce("added", F.array().cast(SPANS)))
