@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import decode_texts, encode_texts
 from tidewater.llm.jaccard_join import similar_text_groups
+from tidewater.llm.license_scan import find_licenses
 from tidewater.llm.mixing import mix_to_targets
 from tidewater.llm.page_archive import archive_pages, read_archive
 from tidewater.llm.passages import repeated_passages
@@ -114,3 +115,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, archive).select(
         "page_id", "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes, and how sure that is."""
+    found = find_licenses(_table(spark, folder, "documents"))
+    starts = F.transform("phrases", lambda p: p["start"])
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.transform(c, lambda p: p["label"]) for c in columns)))), ",")
+    share = F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(share).alias("score"),
+    )

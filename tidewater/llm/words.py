@@ -81,10 +81,11 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lo
     return mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """The words of each text. ``lower`` treats A-Z as a-z."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, blank: np.ndarray = BLANK) -> Words:
+    """The words of each text, parted by the bytes that ``blank`` marks. ``lower``
+    treats A-Z as a-z."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~BLANK[data]
+    inside[:-1] = ~blank[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets[:-1]] = inside[offsets[:-1]]
