@@ -175,12 +175,11 @@ class Notices:
         self.pairs = np.unique([a * len(self.words) + b for s in sequences for a, b in zip(s, s[1:], strict=False)])
         self.labels, self.lengths, self.whole = [label for label, _, _ in texts], [len(s) for s in sequences], [whole for _, _, whole in texts]
         self.automaton = Automaton(sequences)
-        # Phrases with which the stretches of a state can end: its own, and those of all states above it.
+        # Phrases with which the stretches of a state can end: its longest one, and those of all states above it.
         self.ending: list[list[int]] = [[] for _ in self.automaton.step]
         for state in sorted(range(1, len(self.ending)), key=self.automaton.length.__getitem__):
-            above = self.automaton.link[state]
-            own = [n for n, end in self.automaton.places[state] if self.whole[n] and end == self.lengths[n] > self.automaton.length[above]]
-            self.ending[state] = self.ending[above] + own
+            own = [n for n, end in self.automaton.places[state] if self.whole[n] and end == self.lengths[n] == self.automaton.length[state]]
+            self.ending[state] = self.ending[self.automaton.link[state]] + own
 
     def stretches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, list[int]]]:
         """First word and word numbers of each stretch of two or more words whose
