@@ -159,18 +159,22 @@ def _parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema, most_rows: int)
     many equal rows; its mark is that of the first."""
     part: dict[str, list] = {}
     conv, chars, turns = None, 0, []
+    done, held = [], 0
 
-    def close() -> Iterator[pa.RecordBatch]:
-        if part:
-            known = [t for t in turns if t is not None]
-            row = part | {"conv_id": conv, "marks": bytes(part["marks"]), "n_turns": len(set(known)), "first_turn": min(known, default=None), "last_turn": max(known, default=None)}
-            yield pa.RecordBatch.from_pylist([row], schema)
+    def close() -> None:
+        known = [t for t in turns if t is not None]
+        done.append(part | {"conv_id": conv, "marks": bytes(part["marks"]), "n_turns": len(set(known)), "first_turn": min(known, default=None), "last_turn": max(known, default=None)})
 
     for batch in batches:
         for start in range(0, len(batch), 256):
             for new, turn, role, text, digest, copies in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns), strict=True):
                 if not part or new != conv or len(part["marks"]) >= most_rows or chars >= PART_CHARS:
-                    yield from close()
+                    if part:
+                        close()
+                        held += chars
+                    if held >= PART_CHARS:
+                        yield pa.RecordBatch.from_pylist(done, schema)
+                        done, held = [], 0
                     part, conv, chars, turns, seen = {name: [] for name in ("roles", "texts", "digests", "copies", "marks")}, new, 0, [], set()
                 part["marks"].append(mark(role, text, digest in seen))
                 seen.add(digest)
@@ -178,7 +182,9 @@ def _parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema, most_rows: int)
                 chars += len(text)
                 for name, value in (("roles", role), ("texts", text), ("digests", digest), ("copies", copies)):
                     part[name].append(value)
-    yield from close()
+    if part:
+        close()
+        yield pa.RecordBatch.from_pylist(done, schema)
 
 
 def all_marks(part: dict) -> np.ndarray:
@@ -198,8 +204,7 @@ def all_marks(part: dict) -> np.ndarray:
 
 def _mark_rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([{**part, "marks": all_marks(part).tobytes()}], schema)
+        yield pa.RecordBatch.from_pylist([{**part, "marks": all_marks(part).tobytes()} for part in batch.to_pylist()], schema)
 
 
 def report(parts: list[dict]) -> dict:
@@ -247,9 +252,10 @@ def repaired_turns(part: dict) -> list[dict]:
 
 def _repair(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(len(batch)):
-            part = batch.slice(i, 1).to_pylist()[0]
-            yield pa.RecordBatch.from_pylist([{"conv_id": part["conv_id"], "part": part["part"], "turns": repaired_turns(part)}], schema)
+        step = max(1, len(batch) * PART_CHARS // max(batch.nbytes, 1))
+        for i in range(0, len(batch), step):
+            parts = batch.slice(i, step).to_pylist()
+            yield pa.RecordBatch.from_pylist([{"conv_id": p["conv_id"], "part": p["part"], "turns": repaired_turns(p)} for p in parts], schema)
 
 
 def _mapped(rows: DataFrame, run, schema: str) -> DataFrame:
