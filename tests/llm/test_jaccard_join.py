@@ -6,12 +6,10 @@ import random
 import re
 import string
 
-import numpy as np
 import pytest
 
-from tidewater.llm import jaccard_join
-from tidewater.llm.jaccard_join import part_keys, similar_text_groups
-from tidewater.llm.words import mix
+from tidewater.llm import jaccard_join, rare_grams
+from tidewater.llm.jaccard_join import similar_text_groups
 
 
 def grams(text, n=3):
@@ -54,16 +52,25 @@ def test_equals_comparison_of_every_pair(spark, monkeypatch, tile_rows, n, perce
     assert got == every_pair(rows, n, percent)
 
 
-def test_sets_at_the_threshold_share_a_key():
-    rng = np.random.default_rng(1)
-    for size in [1, 5, 9, 10, 19, 37, 100, 450, 3000]:
-        for _ in range(20):
-            a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
-            changed = size // 19  # 100 * (size - changed) >= 90 * (size + changed)
-            b = np.unique(np.concatenate([rng.permutation(a)[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)]))
-            fewer = np.unique(rng.permutation(a)[size // 10 :])
-            keys = [set(part_keys(x, np.concatenate([[np.uint64(0)], np.cumsum(mix(x))]), 90).tolist()) for x in (a, b, fewer)]
-            assert keys[0] & keys[1] and keys[0] & keys[2]
+@pytest.mark.parametrize(("n", "percent", "least", "grams_a_task"), [(1, 80, 2, 500), (1, 80, 10**6, 500), (3, 90, 3, 10**6), (2, 50, 5, 70)])
+def test_similar_texts_share_a_key(spark, monkeypatch, n, percent, least, grams_a_task):
+    """However the grams are dealt out, and however many of them count as frequent."""
+    monkeypatch.setattr(rare_grams, "LEAST_FREQUENT", least)
+    monkeypatch.setattr(rare_grams, "FREQUENT_SHARE", 0)
+    monkeypatch.setattr(rare_grams, "GRAMS_A_TASK", grams_a_task)
+    rng, rows = random.Random(percent), []
+    for size in [1, 2, 5, 9, 10, 19, 37, 100, 450]:
+        for _ in range(6):
+            words = [str(rng.randrange(5 * size)) for _ in range(size)]
+            rows += [(len(rows) + i, " ".join(rng.sample(words, size - i * (size // 12)))) for i in range(3)]
+    sets = {i: frozenset(grams(t, n)) for i, t in rows}
+    keys = {}
+    docs = spark.createDataFrame(rows, "id long, text string")
+    for row in rare_grams.rare_keys(docs, len(rows), sum(map(len, sets.values())), n, percent).collect():
+        keys.setdefault(sets[row.id], set()).add(row.key)
+    close = [(a, b) for a in set(sets.values()) for b in set(sets.values()) if a != b and 100 * len(a & b) >= percent * len(a | b)]
+    assert len(close) > 10
+    assert all(keys.get(a, set()) & keys.get(b, set()) for a, b in close)
 
 
 def test_odd_ids_and_no_rows(spark):

@@ -5,23 +5,18 @@ missed, and none below it is linked.
 
 1. Every text becomes the sorted array of its distinct n-gram hashes. Texts
    with equal sets are linked to the smallest id and compared once per task.
-2. Sets are put into bands of similar size. Two sets of one band that reach
-   the threshold differ in at most D elements, so if the hash range is cut into
-   more than D parts, they agree in a whole part. The hash of each part is a
-   key; sets that share a key are candidates. Parts holding next to nothing
-   would join unrelated texts: each band has spare parts, and a set leaves out
-   its nearly empty parts as long as these are no more than the spare ones.
+2. Sets that reach the threshold share one of their rarest grams, and those are
+   their keys. Sets that share a key are candidates.
 3. Candidates that hang together are compared in tiles of bounded size, a pair
-   of tiles per group. Bit counts of hashed bitmaps bound the overlap of each
-   pair from above, and pairs that pass are settled by intersecting the sorted
-   arrays. A tile returns a spanning forest of its links, not every pair, so
-   thousands of near copies give thousands of links.
+   of tiles per group, dealt out by size where a group needs several. Bit counts of
+   hashed bitmaps bound the overlap of each pair from above, and pairs that pass are
+   settled by intersecting the sorted arrays. A tile returns a spanning forest of its
+   links, not every pair, so thousands of near copies give thousands of links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,66 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components, key_links
-from tidewater.llm.words import Words, gram_hashes, mix, text_slices, words_of
+from tidewater.llm.rare_grams import rare_keys, shingle_sets
+from tidewater.llm.words import mix, text_slices, words_of
 from tidewater.operators.scratch import materialize
 
 LEAST_BITMAP_BITS = 1024
 TILE_BITMAP_BITS = 1 << 29
-BAND_RATIO = 1.25
 TILE_ELEMENTS = 2_000_000
 TILE_ROWS = 4_096
 
 
-def _bands() -> np.ndarray:
-    """First set size of each band."""
-    firsts = [1]
-    while firsts[-1] < 2**40:
-        firsts.append(max(firsts[-1] + 1, int(firsts[-1] * BAND_RATIO)))
-    return np.array(firsts)
-
-
-BANDS = _bands()
-
-
-def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
-    """Sorted distinct ``n``-grams of each text: all words as one gram when
-    there are fewer than ``n``, nothing without words."""
-    grams, sets = gram_hashes(words.hashes, n), []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-        own = np.sort(grams[a : b - n + 1]) if b - a >= n else gram_hashes(words.hashes[a:b], b - a) if b > a else grams[:0]
-        sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) > 1 else own)
-    return sets
-
-
-@lru_cache(maxsize=256)
-def _parts(band: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Where the parts of a band begin, a number for each, and the spare ones."""
-    needed = int(BANDS[band + 1] - 1) * (100 - percent) // percent + 1
-    spare = needed // 12
-    parts = needed + spare
-    begins = (np.arange(parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-    return begins, mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)), spare
-
-
-def part_keys(elements: np.ndarray, sums: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which sets with ``100 * intersection >= percent * union`` share
-    at least one (see the module's text). ``sums`` holds the running sum of the
-    mixed elements, one more than there are elements."""
-    size = len(elements)
-    if not size:
-        return elements
-    lowest, highest = np.searchsorted(BANDS, [-(-size * percent // 100), size], side="right") - 1
-    keys = []
-    for band in range(max(int(lowest), 0), int(highest) + 1):
-        begins, numbers, spare = _parts(band, percent)
-        at = np.searchsorted(elements, begins)
-        ends = np.append(at[1:], size)
-        thick = ends - at > 1
-        key = sums[ends] - sums[at] + numbers
-        keys.append(key[thick] if len(at) - np.count_nonzero(thick) <= spare else key)
-    return np.concatenate(keys)
-
-
 def bitmap_bits(sizes: np.ndarray) -> int:
     """A power of two: about one bit for each element of the largest set, as
     fewer say little, but no more than a tile has room for."""
@@ -103,29 +48,16 @@ def bitmap(elements: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
-def _signatures(n: int, percent: int):
+def _signatures(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 sets = shingle_sets(words_of(data, offsets, lower=True), n)
                 ends = np.cumsum([0, *map(len, sets)])
                 mixed = mix(np.concatenate(sets))
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-                more = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mixed), dtype=np.uint64)])
-                high, low = np.diff(sums[ends]), np.diff(more[ends])
-                keys = []
-                # A row without an id links with nothing, so an equal one with an id has to give the keys.
-                for own, known, at, *digest in zip(sets, part.column(0).is_valid().to_pylist(), ends.tolist(), high.tolist(), low.tolist(), strict=False):
-                    new = known and (digest := tuple(digest)) not in seen
-                    keys.append(part_keys(own, sums[at : at + len(own) + 1], percent) if new else own[:0])
-                    if new:
-                        seen.add(digest)
-                columns = [
-                    part.column(0), pa.array(np.diff(ends)), pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-                    pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), mix(np.concatenate(keys)).view(np.int64)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "high", "low", "keys"])
+                high, low = (np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(m, dtype=np.uint64)])[ends]) for m in (mixed, mix(mixed)))
+                columns = [part.column(0), pa.array(np.diff(ends)), pa.array(high.view(np.int64)), pa.array(low.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "high", "low"])
 
     return run
 
@@ -191,10 +123,12 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = materialize(rows.mapInArrow(_signatures(n, percent), "id long, n_shingles long, high long, low long, keys array<long>"), "shingles")
+    signed = materialize(rows.mapInArrow(_signatures(n), "id long, n_shingles long, high long, low long"), "shingles")
     known = signed.where("id is not null and n_shingles > 0")
     copies = key_links(known.select("id", "high", "low"), "high", "low")
-    maybe = connected_components(key_links(known.select("id", F.explode("keys").alias("key")), "key"))
+    texts, grams = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    keys = rare_keys(rows.where("id is not null"), texts, grams, n, percent)
+    maybe = connected_components(key_links(materialize(keys, "keys"), "key"))
     links = copies.unionByName(_verified(rows, known, maybe, n, percent))
     groups = connected_components(links)
     return (
