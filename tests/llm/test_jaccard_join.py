@@ -62,7 +62,7 @@ def test_similar_texts_share_a_key(spark, monkeypatch, n, percent, least, grams_
     for size in [1, 2, 5, 9, 10, 19, 37, 100, 450]:
         for _ in range(6):
             words = [str(rng.randrange(5 * size)) for _ in range(size)]
-            rows += [(len(rows) + i, " ".join(rng.sample(words, size - i * (size // 12)))) for i in range(3)]
+            rows += [(len(rows) + i, " ".join(words[i * (size // 12) :])) for i in range(3)]
     sets = {i: frozenset(grams(t, n)) for i, t in rows}
     keys = {}
     docs = spark.createDataFrame(rows, "id long, text string")
