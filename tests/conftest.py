@@ -22,6 +22,8 @@ SOURCE_TABLES = [
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "landing_lines",
+    "store_landing_lines",
+    "load_log",
 ]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_for
 from tidewater import entry_points as ep
+from tidewater.plans import operations, product_reports
 from tidewater.plans import warehouse_sql as sql
 
 CASES = [
@@ -52,6 +53,9 @@ CASES = [
     (ep.basket_size_distribution, sql.BASKET_SIZE_DISTRIBUTION_SQL),
     (ep.customer_country_coverage, sql.CUSTOMER_COUNTRY_COVERAGE_SQL),
     (ep.sales_rollup, sql.SALES_ROLLUP_SQL),
+    (ep.product_margins, product_reports.PRODUCT_MARGINS_SQL),
+    (ep.products_bought_together, product_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (ep.load_history, operations.LOAD_HISTORY_SQL),
 ]
 
 

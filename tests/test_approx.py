@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck_for
 from tidewater import entry_points as ep
-from tidewater.plans.warehouse_sql import _with
+from tidewater.plans.warehouse_sql import with_layers
 
 
 def _within(approx: int, exact: int) -> bool:
@@ -19,7 +19,7 @@ def _within(approx: int, exact: int) -> bool:
 def test_distinct_customers_by_month(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     exact = dict(
-        ((m, (n, c)) for m, n, c in duck_for(folder).execute(_with("""
+        ((m, (n, c)) for m, n, c in duck_for(folder).execute(with_layers("""
             SELECT CAST(date_trunc('month', sls_order_dt) AS DATE), count(*), count(DISTINCT sls_cust_id)
             FROM silver_sales GROUP BY 1""")).fetchall())
     )
@@ -50,7 +50,7 @@ def test_sales_quantiles(spark, data_root, folder_name):
     con = duck_for(folder)
     values: dict = {}
     for category, sales in con.execute(
-        _with("SELECT category, sales FROM fact_wide WHERE sales IS NOT NULL", gold=True)
+        with_layers("SELECT category, sales FROM fact_wide WHERE sales IS NOT NULL", gold=True)
     ).fetchall():
         values.setdefault(category, []).append(sales)
     got = ep.approx_sales_quantiles(spark, folder).collect()

@@ -14,6 +14,7 @@ CASES = [
     (ep.landing_file_status, sql.LANDING_FILE_STATUS_SQL),
     (ep.late_file_report, sql.LATE_FILE_REPORT_SQL),
     (ep.redelivered_files, sql.REDELIVERED_FILES_SQL),
+    (ep.landed_sales_by_store, sql.LANDED_SALES_BY_STORE_SQL),
 ]
 
 

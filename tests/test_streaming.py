@@ -4,7 +4,9 @@ after stops and restarts, and a file landing again adds nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -12,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck_for, row_counter
-from tidewater.sources.bronze import read_table
+from tidewater.sources.bronze import read_all_bronze, read_table
 from tidewater.streaming import incremental, incremental_sql
 
 
@@ -133,8 +135,6 @@ def test_incremental_customers_any_grouping(spark, sf_small):
 
 
 def test_incremental_fact_rerun_adds_nothing(spark, sf_small):
-    from tidewater.sources.bronze import read_all_bronze
-
     bronze = read_all_bronze(spark, sf_small)
     paths = _split_landings(sf_small, 2)
     source = os.path.join(os.path.dirname(paths[0]), "landing_lines_*.parquet")
@@ -147,3 +147,36 @@ def test_incremental_fact_rerun_adds_nothing(spark, sf_small):
         duck_for(sf_small),
         incremental_sql.INCREMENTAL_FACT_SALES_SQL,
     )
+
+
+def _fact_parts(state: str) -> dict[str, int]:
+    """Rows of each stored part of the fact, oldest first."""
+    parts = [p for p in glob.glob(f"{state}/fact/*") if not p.endswith(("-customers", "-products"))]
+    return {p: sum(pq.read_metadata(f).num_rows for f in glob.glob(f"{p}/*.parquet")) for p in sorted(parts, key=os.path.getmtime)}
+
+
+def test_incremental_fact_grows_by_new_files_only(spark, sf_small, tmp_path):
+    """Made-up customers change between two runs."""
+    bronze = read_all_bronze(spark, sf_small)
+    old, new = _split_landings(sf_small, 2)
+    landed, state = tmp_path / "landed", str(tmp_path / "state")
+    landed.mkdir()
+    run = lambda tables=bronze, at=state: row_counter(incremental.incremental_fact_sales(spark, tables, f"{landed}/*.parquet", at).collect())
+
+    shutil.copy(old, landed / "1.parquet")
+    first = run()
+    before = set(glob.glob(f"{state}/fact*/**", recursive=True))
+    assert run() == first
+    assert set(glob.glob(f"{state}/fact*/**", recursive=True)) == before
+
+    shutil.copy(new, landed / "2.parquet")
+    second = run()
+    base, added = _fact_parts(state).values()
+    assert 0 < added < base
+    assert second == run(at=str(tmp_path / "fresh"))
+
+    changed = bronze | {"crm_cust_info": bronze["crm_cust_info"].where("cst_id % 3 <> 0")}
+    third = run(changed)
+    assert third != second
+    assert third == run(changed, str(tmp_path / "fresh-changed"))
+    assert run() == second

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.scratch import scratch_path
-from tidewater.plans import layers, quality, reports, rules
+from tidewater.plans import layers, operations, product_reports, quality, reports, rules
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
 from tidewater.sources.bronze import read_all_bronze, read_table
@@ -239,6 +239,23 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.redelivered_files(_landing(spark, folder))
 
 
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.load_history(read_table(spark, folder, "load_log"))
+
+
+def landed_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _landing(spark, folder).unionByName(read_table(spark, folder, "store_landing_lines"))
+    return operations.landed_sales_by_store(lines)
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return product_reports.product_margins(_build(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return product_reports.products_bought_together(_build(spark, folder))
+
+
 # layer loads --------------------------------------------------------------
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in a new folder under the session's checkpoint directory,

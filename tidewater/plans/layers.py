@@ -22,6 +22,7 @@ from tidewater.operators.scratch import materialize
 from tidewater.plans import gold, gold_views, quality, silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
+from tidewater.sources.csv_folder import read_lines
 from tidewater.sources.schemas import SOURCES
 from tidewater.sources.store import Warehouse
 
@@ -105,6 +106,16 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_bad_lines: int = landing.MA
     return spark.createDataFrame(summary, schema)
 
 
+def load_csv_folder(wh: Warehouse, folder: str, max_bad_lines: int = landing.MAX_BAD_LINES) -> DataFrame:
+    """Load the six bronze tables from a folder of delivered CSV files.
+
+    Returns the lines that were read, as ``load_bronze`` takes them.
+    """
+    lines = materialize(read_lines(wh.spark, folder), "delivered")
+    load_bronze(wh, lines, max_bad_lines)
+    return lines
+
+
 def _replace_all(wh: Warehouse, layer: str, tables: Mapping[str, DataFrame]) -> dict:
     """Replace several independent tables at once, one Spark job per table.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from tidewater.plans.warehouse_sql import (
     FACT_SALES_SQL,
     SILVER_PRODUCTS_SQL,
-    _with,
+    with_layers,
 )
 from tidewater.sources.schemas import SOURCES
 
@@ -67,19 +67,19 @@ SELECT cid, cntry,
        WHEN upper(trim(cntry)) IN ('USA', 'US', 'UNITED STATES') THEN 'United States'
        WHEN upper(trim(cntry)) IN ('DE', 'GERMANY') THEN 'Germany' ELSE trim(cntry) END AS normalized
 FROM erp_loc_a101"""
-SOURCE_PRECEDENCE_SQL = _with("""
+SOURCE_PRECEDENCE_SQL = with_layers("""
 SELECT c.cst_id, c.cst_gndr AS crm_gender, e.gen AS erp_gender,
   CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(e.gen) <> 'N/A' THEN e.gen ELSE c.cst_gndr END
     AS gender
 FROM silver_customers c LEFT JOIN silver_erp_customers e ON upper(rtrim(c.cst_key)) = upper(rtrim(e.cid))""")
-CURRENT_VERSIONS_SQL = _with("SELECT * FROM silver_products WHERE prd_end_dt IS NULL")
-BUSINESS_RENAME_SQL = _with("""
+CURRENT_VERSIONS_SQL = with_layers("SELECT * FROM silver_products WHERE prd_end_dt IS NULL")
+BUSINESS_RENAME_SQL = with_layers("""
 SELECT sls_ord_num AS order_number, sls_cust_id AS customer_id, sls_prd_key AS product_number,
   sls_order_dt AS order_date, sls_ship_dt AS ship_date, sls_due_dt AS due_date, sls_sales AS sales,
   sls_quantity AS quantity, sls_price AS price
 FROM silver_sales""")
-ENRICH_CUSTOMERS_SQL = _with("SELECT * FROM customers_joined", gold=True)
-ENRICH_PRODUCTS_SQL = _with("SELECT * FROM products_joined", gold=True)
+ENRICH_CUSTOMERS_SQL = with_layers("SELECT * FROM customers_joined", gold=True)
+ENRICH_PRODUCTS_SQL = with_layers("SELECT * FROM products_joined", gold=True)
 DEDUP_LATEST_SQL = """
 SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
 FROM (
@@ -95,7 +95,7 @@ SELECT prd_id, prd_key, prd_start_dt, prd_end_dt AS source_end_dt,
     ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST,
       prd_end_dt ASC NULLS FIRST) - 1 AS derived_end_dt
 FROM crm_prd_info"""
-SURROGATE_KEYS_SQL = _with("""
+SURROGATE_KEYS_SQL = with_layers("""
 SELECT 'dim_customers' AS table_name, customer_key AS surrogate_key, CAST(customer_id AS VARCHAR) AS natural_key
 FROM dim_customers
 UNION ALL
@@ -124,9 +124,9 @@ _STACKED = "\nUNION ALL BY NAME\n".join(
         "silver_erp_categories",
     )
 )
-AUDIT_COLUMNS_SQL = _with(f"""
+AUDIT_COLUMNS_SQL = with_layers(f"""
 SELECT *, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date, CAST(NULL AS TIMESTAMP) AS dwh_update_date
 FROM ({_STACKED})""")
 SURROGATE_LOOKUP_SQL = FACT_SALES_SQL
-FULL_REFRESH_SQL = _with(_STACKED)
+FULL_REFRESH_SQL = with_layers(_STACKED)
 SCHEMA_REPLACE_SQL = SILVER_PRODUCTS_SQL

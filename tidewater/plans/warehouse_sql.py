@@ -138,21 +138,21 @@ fact_sales AS (
 )"""
 
 
-def _with(body: str, gold: bool = False) -> str:
+def with_layers(body: str, gold: bool = False) -> str:
     return "WITH " + _SILVER + (_GOLD if gold else "") + "\n" + body
 
 
-SILVER_CUSTOMERS_SQL = _with("SELECT * FROM silver_customers")
-SILVER_PRODUCTS_SQL = _with("SELECT * FROM silver_products")
-SILVER_SALES_SQL = _with("SELECT * FROM silver_sales")
-SILVER_ERP_CUSTOMERS_SQL = _with("SELECT * FROM silver_erp_customers")
-SILVER_ERP_LOCATIONS_SQL = _with("SELECT * FROM silver_erp_locations")
-SILVER_ERP_CATEGORIES_SQL = _with("SELECT * FROM silver_erp_categories")
-DIM_CUSTOMERS_SQL = _with("SELECT * FROM dim_customers", gold=True)
-DIM_PRODUCTS_SQL = _with("SELECT * FROM dim_products", gold=True)
-FACT_SALES_SQL = _with("SELECT * FROM fact_sales", gold=True)
+SILVER_CUSTOMERS_SQL = with_layers("SELECT * FROM silver_customers")
+SILVER_PRODUCTS_SQL = with_layers("SELECT * FROM silver_products")
+SILVER_SALES_SQL = with_layers("SELECT * FROM silver_sales")
+SILVER_ERP_CUSTOMERS_SQL = with_layers("SELECT * FROM silver_erp_customers")
+SILVER_ERP_LOCATIONS_SQL = with_layers("SELECT * FROM silver_erp_locations")
+SILVER_ERP_CATEGORIES_SQL = with_layers("SELECT * FROM silver_erp_categories")
+DIM_CUSTOMERS_SQL = with_layers("SELECT * FROM dim_customers", gold=True)
+DIM_PRODUCTS_SQL = with_layers("SELECT * FROM dim_products", gold=True)
+FACT_SALES_SQL = with_layers("SELECT * FROM fact_sales", gold=True)
 
-CHECK_PRIMARY_KEY_SQL = _with("""
+CHECK_PRIMARY_KEY_SQL = with_layers("""
 SELECT 'silver_customers' AS table_name, cst_id AS key_value, count(*) AS row_count
 FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
 UNION ALL
@@ -165,14 +165,14 @@ UNION ALL
 SELECT 'crm_prd_info', prd_id, count(*) FROM crm_prd_info
 GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL""")
 
-CHECK_UNIQUE_KEY_SQL = _with("""
+CHECK_UNIQUE_KEY_SQL = with_layers("""
 SELECT 'dim_customers' AS table_name, customer_key AS key_value, count(*) AS duplicate_count
 FROM dim_customers WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING count(*) > 1
 UNION ALL
 SELECT 'dim_products', product_key, count(*) FROM dim_products
 WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) > 1""", gold=True)
 
-PROFILE_DOMAIN_SQL = _with("""
+PROFILE_DOMAIN_SQL = with_layers("""
 SELECT 'silver_customers' AS table_name, 'cst_marital_status' AS column_name,
   cst_marital_status AS value, count(*) AS row_count FROM silver_customers GROUP BY ALL
 UNION ALL SELECT 'silver_customers', 'cst_gndr', cst_gndr, count(*) FROM silver_customers GROUP BY ALL
@@ -182,7 +182,7 @@ UNION ALL SELECT 'silver_erp_locations', 'cntry', cntry, count(*) FROM silver_er
 UNION ALL SELECT 'silver_erp_categories', 'maintenance', maintenance, count(*)
   FROM silver_erp_categories GROUP BY ALL""")
 
-CHECK_WHITESPACE_SQL = _with("""
+CHECK_WHITESPACE_SQL = with_layers("""
 SELECT 'silver_customers' AS table_name, 'cst_key' AS column_name, cst_key AS value FROM silver_customers
 WHERE cst_key LIKE ' %' OR cst_key LIKE '% '
 UNION ALL SELECT 'silver_products', 'prd_nm', prd_nm FROM silver_products
@@ -194,9 +194,9 @@ WHERE subcat LIKE ' %' OR subcat LIKE '% '
 UNION ALL SELECT 'silver_erp_categories', 'maintenance', maintenance FROM silver_erp_categories
 WHERE maintenance LIKE ' %' OR maintenance LIKE '% '""")
 
-CHECK_NON_NEGATIVE_SQL = _with("SELECT * FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL")
+CHECK_NON_NEGATIVE_SQL = with_layers("SELECT * FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL")
 
-CHECK_DATE_ORDER_SQL = _with("""
+CHECK_DATE_ORDER_SQL = with_layers("""
 SELECT 'silver_products' AS table_name, 'start_after_end' AS rule, CAST(prd_id AS VARCHAR) AS row_ref,
   prd_start_dt AS earlier_date, prd_end_dt AS later_date
 FROM silver_products WHERE prd_start_dt > prd_end_dt
@@ -220,23 +220,23 @@ SELECT 'sls_due_dt', CAST(NULLIF(sls_due_dt, 0) AS INTEGER) FROM crm_sales_detai
 WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8
   OR sls_due_dt > 20500101 OR sls_due_dt < 19000101"""
 
-CHECK_MEASURE_IDENTITY_SQL = _with("""
+CHECK_MEASURE_IDENTITY_SQL = with_layers("""
 SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
 WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
   OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price""")
 
-CHECK_DATE_RANGE_SQL = _with("""
+CHECK_DATE_RANGE_SQL = with_layers("""
 SELECT DISTINCT bdate FROM silver_erp_customers
 WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2026-01-01'""")
 
-CHECK_REFERENTIAL_INTEGRITY_SQL = _with("""
+CHECK_REFERENTIAL_INTEGRITY_SQL = with_layers("""
 SELECT f.* FROM fact_sales f
 WHERE f.customer_key IS NULL OR f.product_key IS NULL
   OR NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_key = f.customer_key)
   OR NOT EXISTS (SELECT 1 FROM dim_products d WHERE d.product_key = f.product_key)""", gold=True)
 
-CHECK_GOLD_RULES_SQL = _with("""
+CHECK_GOLD_RULES_SQL = with_layers("""
 SELECT 'null_key' AS rule, * FROM fact_sales WHERE customer_key IS NULL OR product_key IS NULL
 UNION ALL
 SELECT 'measure', * FROM fact_sales
@@ -245,14 +245,14 @@ WHERE sales IS NULL OR quantity IS NULL OR price IS NULL OR sales <= 0 OR quanti
 UNION ALL
 SELECT 'date_order', * FROM fact_sales WHERE order_date > ship_date OR order_date > due_date""", gold=True)
 
-CHECK_PRODUCT_CATEGORIES_SQL = _with("""
+CHECK_PRODUCT_CATEGORIES_SQL = with_layers("""
 SELECT cat_id, count(*) AS versions, count(DISTINCT sls_prd_key) AS products,
   count(DISTINCT CASE WHEN prd_end_dt IS NULL THEN sls_prd_key END) AS current_products
 FROM silver_products p
 WHERE NOT EXISTS (SELECT 1 FROM silver_erp_categories c WHERE upper(rtrim(c.id)) = upper(rtrim(p.cat_id)))
 GROUP BY cat_id""")
 
-CHECK_FANOUT_KEYS_SQL = _with("""
+CHECK_FANOUT_KEYS_SQL = with_layers("""
 SELECT 'silver_erp_customers' AS table_name, upper(rtrim(cid)) AS key_value, count(*) AS row_count,
   count(DISTINCT (cid, bdate, gen)) AS distinct_rows
 FROM silver_erp_customers WHERE cid IS NOT NULL GROUP BY 2 HAVING count(*) > 1
@@ -288,7 +288,7 @@ CHECK_DECLARED_LENGTHS_SQL = "\nUNION ALL\n".join(
     ]
 )
 
-UNMATCHED_SALES_KEYS_SQL = _with("""
+UNMATCHED_SALES_KEYS_SQL = with_layers("""
 SELECT 'customer' AS kind, CAST(sls_cust_id AS VARCHAR) AS key_value, count(*) AS lines,
   CAST(sum(sls_sales) AS BIGINT) AS total_sales
 FROM silver_sales s
@@ -301,39 +301,39 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_products d
                   WHERE upper(rtrim(d.product_number)) = upper(rtrim(s.sls_prd_key)))
 GROUP BY sls_prd_key""", gold=True)
 
-SALES_BY_MONTH_SQL = _with("""
+SALES_BY_MONTH_SQL = with_layers("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
   count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
   CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM fact_sales GROUP BY 1""", gold=True)
 
-SALES_BY_COUNTRY_SQL = _with("""
+SALES_BY_COUNTRY_SQL = with_layers("""
 SELECT country, count(*) AS lines, count(DISTINCT customer_key) AS customers,
   count(DISTINCT order_number) AS orders, CAST(sum(sales) AS BIGINT) AS total_sales
 FROM fact_wide GROUP BY country""", gold=True)
 
-SALES_BY_CATEGORY_SQL = _with("""
+SALES_BY_CATEGORY_SQL = with_layers("""
 SELECT category, subcategory, count(*) AS lines, count(DISTINCT product_key) AS products,
   CAST(sum(sales) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM fact_wide GROUP BY category, subcategory""", gold=True)
 
-SALES_BY_PRODUCT_LINE_SQL = _with("""
+SALES_BY_PRODUCT_LINE_SQL = with_layers("""
 SELECT product_line, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS total_sales,
   avg(price) AS avg_price
 FROM fact_wide GROUP BY product_line""", gold=True)
 
-SALES_BY_GENDER_MARITAL_SQL = _with("""
+SALES_BY_GENDER_MARITAL_SQL = with_layers("""
 SELECT gender, marital_status, count(DISTINCT customer_key) AS customers, count(*) AS lines,
   CAST(sum(sales) AS BIGINT) AS total_sales
 FROM fact_wide GROUP BY gender, marital_status""", gold=True)
 
-CUSTOMER_ORDER_SUMMARY_SQL = _with("""
+CUSTOMER_ORDER_SUMMARY_SQL = with_layers("""
 SELECT customer_key, customer_id, count(DISTINCT order_number) AS orders, count(*) AS lines,
   CAST(sum(sales) AS BIGINT) AS total_sales, min(order_date) AS first_order_date,
   max(order_date) AS last_order_date
 FROM fact_wide WHERE customer_key IS NOT NULL GROUP BY customer_key, customer_id""", gold=True)
 
-TOP_PRODUCTS_SQL = _with("""
+TOP_PRODUCTS_SQL = with_layers("""
 SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, product_key) AS INTEGER) AS rank, *
 FROM (
   SELECT product_key, product_number, product_name, CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales,
@@ -341,7 +341,7 @@ FROM (
   FROM fact_wide WHERE product_key IS NOT NULL GROUP BY product_key, product_number, product_name
 ) t ORDER BY total_sales DESC, product_key LIMIT 10""", gold=True)
 
-TOP_CUSTOMERS_SQL = _with("""
+TOP_CUSTOMERS_SQL = with_layers("""
 SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, customer_key) AS INTEGER) AS rank, *
 FROM (
   SELECT customer_key, customer_id, country, CAST(coalesce(sum(sales), 0) AS BIGINT) AS total_sales,
@@ -349,18 +349,18 @@ FROM (
   FROM fact_wide WHERE customer_key IS NOT NULL GROUP BY customer_key, customer_id, country
 ) t ORDER BY total_sales DESC, customer_key LIMIT 10""", gold=True)
 
-NEW_CUSTOMERS_BY_MONTH_SQL = _with("""
+NEW_CUSTOMERS_BY_MONTH_SQL = with_layers("""
 SELECT CAST(date_trunc('month', create_date) AS DATE) AS month, count(DISTINCT customer_id) AS new_customers
 FROM dim_customers GROUP BY 1""", gold=True)
 
-SHIPPING_LEAD_TIMES_SQL = _with("""
+SHIPPING_LEAD_TIMES_SQL = with_layers("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
   avg(ship_date - order_date) AS avg_ship_days, avg(due_date - order_date) AS avg_due_days,
   count(*) FILTER (WHERE ship_date > due_date) AS shipped_after_due,
   count(*) FILTER (WHERE ship_date < order_date) AS shipped_before_order
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""", gold=True)
 
-RUNNING_MONTHLY_SALES_SQL = _with("""
+RUNNING_MONTHLY_SALES_SQL = with_layers("""
 SELECT month, month_sales,
   CAST(sum(month_sales) OVER (PARTITION BY year(month) ORDER BY month) AS BIGINT) AS year_to_date
 FROM (
@@ -369,7 +369,7 @@ FROM (
   FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
 ) m""", gold=True)
 
-FIRST_ORDER_COHORTS_SQL = _with("""
+FIRST_ORDER_COHORTS_SQL = with_layers("""
 SELECT cohort_month, months_since, count(*) AS customers,
   max(count(*)) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort_month) AS cohort_size
 FROM (
@@ -381,7 +381,7 @@ FROM (
   ) a
 ) c GROUP BY cohort_month, months_since""", gold=True)
 
-REPEAT_CUSTOMERS_BY_COUNTRY_SQL = _with("""
+REPEAT_CUSTOMERS_BY_COUNTRY_SQL = with_layers("""
 SELECT country, count(*) AS buyers, count(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
   CAST(count(*) FILTER (WHERE orders >= 2) AS DOUBLE) / count(*) AS repeat_share
 FROM (
@@ -389,13 +389,13 @@ FROM (
   FROM fact_wide WHERE customer_key IS NOT NULL GROUP BY customer_key, country
 ) b GROUP BY country""", gold=True)
 
-ORDER_TOTALS_SQL = _with("""
+ORDER_TOTALS_SQL = with_layers("""
 SELECT order_number, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS total_sales,
   CAST(sum(quantity) AS BIGINT) AS total_quantity, min(order_date) AS order_date,
   count(DISTINCT customer_key) AS customer_keys
 FROM fact_sales GROUP BY order_number""", gold=True)
 
-PRODUCT_COST_HISTORY_SQL = _with("""
+PRODUCT_COST_HISTORY_SQL = with_layers("""
 SELECT sls_prd_key, count(*) AS versions,
   max(prd_cost) FILTER (WHERE rn_first = 1) AS first_cost,
   max(prd_cost) FILTER (WHERE rn_last = 1) AS current_cost,
@@ -411,17 +411,17 @@ FROM (
   FROM silver_products
 ) v GROUP BY sls_prd_key""")
 
-BASKET_SIZE_DISTRIBUTION_SQL = _with("""
+BASKET_SIZE_DISTRIBUTION_SQL = with_layers("""
 SELECT lines_per_order, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT order_number, count(*) AS lines_per_order FROM fact_sales GROUP BY order_number) o
 GROUP BY lines_per_order""", gold=True)
 
-CUSTOMER_COUNTRY_COVERAGE_SQL = _with("""
+CUSTOMER_COUNTRY_COVERAGE_SQL = with_layers("""
 SELECT country, count(*) AS dim_rows, count(DISTINCT customer_id) AS customers,
   count(birth_date) AS with_birth_date, count(*) FILTER (WHERE gender = 'n/a') AS gender_unknown
 FROM dim_customers GROUP BY country""", gold=True)
 
-SALES_ROLLUP_SQL = _with("""
+SALES_ROLLUP_SQL = with_layers("""
 SELECT CASE grouping(order_year, country, category)
          WHEN 0 THEN 'year_country_category' WHEN 1 THEN 'year_country' WHEN 3 THEN 'year' ELSE 'all' END
          AS level,
@@ -455,7 +455,7 @@ def incremental_fact_sql(landed_sales: str) -> str:
     return _landed("crm_sales_details", body) + "SELECT * FROM fact_sales"
 
 
-LOAD_SILVER_SQL = _with("""
+LOAD_SILVER_SQL = with_layers("""
 SELECT 'silver_customers' AS table_name, (SELECT count(*) FROM crm_cust_info) AS rows_in,
   (SELECT count(*) FROM silver_customers) AS rows_written,
   (SELECT count(*) FROM silver_customers_all) - (SELECT count(*) FROM silver_customers) AS rows_rejected,
@@ -475,8 +475,8 @@ SELECT 'dim_customers' AS {name}, (SELECT count(*) FROM dim_customers) AS row_co
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products)
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)"""
 
-PUBLISH_GOLD_TABLES_SQL = _with(_GOLD_COUNTS.format(name="table_name"), gold=True)
-PUBLISH_GOLD_VIEWS_SQL = _with(_GOLD_COUNTS.format(name="view_name"), gold=True)
+PUBLISH_GOLD_TABLES_SQL = with_layers(_GOLD_COUNTS.format(name="table_name"), gold=True)
+PUBLISH_GOLD_VIEWS_SQL = with_layers(_GOLD_COUNTS.format(name="view_name"), gold=True)
 
 # (check, table, statement of the check's rows, filter on its table_name column)
 _REPORT = [

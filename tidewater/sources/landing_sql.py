@@ -189,3 +189,30 @@ LANDED_CUSTOMER_ROWS_SQL = "(WITH " + _parsed("first") + "\n" + \
     f"SELECT {', '.join(CUSTOMERS.columns)} FROM ({_accepted(CUSTOMERS)}) a)"
 LANDED_SALES_ROWS_SQL = "(WITH " + _parsed("first") + "\n" + \
     f"SELECT {', '.join(SALES.columns)} FROM ({_accepted(SALES)}) a)"
+
+# Store files of two landing tables: one row for each store and day up to the latest day of any store.
+LANDED_SALES_BY_STORE_SQL = (
+    "WITH every_line AS (SELECT * FROM landing_lines UNION ALL SELECT * FROM store_landing_lines),"
+    + _parsed("latest").replace("FROM landing_lines", "FROM every_line")
+    + f"""
+, files AS (
+  SELECT DISTINCT file_name, regexp_extract(file_name, '_([0-9]+)_[0-9]{{8}}\\.csv$', 1) AS store,
+    CAST(try_strptime(regexp_extract(file_name, '_([0-9]{{8}})\\.csv$', 1), '%Y%m%d') AS DATE) AS sales_date
+  FROM every_line WHERE regexp_full_match(file_name, 'source_crm/sales_details_[0-9]+_[0-9]{{8}}\\.csv')
+), calendar AS (
+  SELECT store, CAST(unnest(generate_series(min(sales_date), (SELECT max(sales_date) FROM files), INTERVAL 1 DAY)) AS DATE) AS sales_date
+  FROM files WHERE sales_date IS NOT NULL GROUP BY store
+), totals AS (
+  SELECT file_name, count(*) FILTER (reason IS NULL) AS lines, count(*) FILTER (reason IS NOT NULL) AS bad,
+    count(DISTINCT nullif(parts[1], '')) FILTER (reason IS NULL) AS orders,
+    CAST(sum(TRY_CAST(nullif(parts[7], '') AS BIGINT)) FILTER (reason IS NULL) AS BIGINT) AS sales
+  FROM parsed GROUP BY file_name
+), days AS (
+  SELECT *, CASE WHEN file_name IS NULL THEN 'missing' WHEN bad > {MAX_BAD_LINES} THEN 'refused' ELSE 'loaded' END AS status
+  FROM calendar LEFT JOIN files USING (store, sales_date) LEFT JOIN totals USING (file_name)
+)
+SELECT store, sales_date, status, CASE WHEN status = 'loaded' THEN coalesce(lines, 0) ELSE 0 END AS lines,
+  CASE WHEN status = 'loaded' THEN coalesce(orders, 0) ELSE 0 END AS orders, CASE WHEN status = 'loaded' THEN sales END AS total_sales
+FROM days
+"""
+)

@@ -5,8 +5,8 @@
   a late file's batch adds to the dates it covers.
 * ``incremental_customers`` - silver customers over the bronze rows plus the
   landed customer files, merged on read from per-batch latest-row deltas.
-* ``incremental_fact_sales`` - the sales fact over the bronze sales and every
-  landed sales file, resolved against the current dimensions.
+* ``incremental_fact_sales`` - a stored sales fact to which each run appends the
+  lines of newly landed sales files.
 
 Every per-batch output is written to a folder named after the batch id, so a
 replayed batch replaces its own output and nothing is counted twice.
@@ -14,13 +14,16 @@ replayed batch replaces its own output and nothing is counted twice.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import int_to_date
 from tidewater.operators.dedup import keep_latest
+from tidewater.operators.keys import Keyed
 from tidewater.plans import gold, silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources.schemas import CUSTOMERS, SALES
@@ -95,6 +98,19 @@ def incremental_customers(
     return spark.read.parquet(tables.replace(split.rows, "silver", "silver_customers").location)
 
 
+PARTS_SCHEMA = "version string, last_batch long, fact string, customers string, products string"
+
+
+def content_version(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the rows of all tables, whatever their order. Reads each table once."""
+    digest = hashlib.sha256()
+    for name, df in sorted(tables.items()):
+        row = F.xxhash64(F.struct(*df.columns)).cast("decimal(20,0)")
+        other = F.xxhash64(F.lit(1), F.struct(*df.columns)).cast("decimal(20,0)")
+        digest.update(f"{name}:{tuple(df.agg(F.count(F.lit(1)), F.sum(row), F.sum(other)).first())}".encode())
+    return digest.hexdigest()
+
+
 def incremental_fact_sales(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
@@ -102,13 +118,41 @@ def incremental_fact_sales(
     state_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The sales fact over the bronze sales plus every landed sales file.
-
-    The good rows of landed files are stored once, batch by batch. Keys are
-    looked up in the dimensions of the present bronze tables, for old and new
-    lines alike, so the fact always agrees with them.
+    """The stored sales fact over the bronze sales plus every landed sales file.
+
+    The fact is stored in parts. The first holds the bronze sales and all files
+    landed until then, and its dimensions are stored with it. Each later run looks up
+    the lines of new batches in those dimensions and adds a part; without new files
+    it writes nothing. Changed bronze tables may give old lines other keys, so then
+    the fact starts over with a first part. A part counts once its entry under
+    ``fact_parts`` is written, so a stopped run leaves the fact as it was. Files
+    refused later than they were taken are left out on reading.
     """
     ingest = _run(spark, source, state_root, SALES, max_files_per_trigger=max_files_per_trigger)
-    b = Build(bronze)
-    lines = bronze["crm_sales_details"].select(*SALES.columns).unionByName(ingest.rows().select(*SALES.columns))
-    return gold.fact_sales(silver.sales(lines), b.dim_customers, b.dim_products)
+    root, version = ingest.root, content_version(bronze)
+    spark.createDataFrame([], PARTS_SCHEMA).write.mode("ignore").parquet(f"{root}/fact_parts/none")
+    entries = spark.read.schema(PARTS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/fact_parts")
+    # One row for each run that added lines since the dimensions last changed.
+    parts = sorted(entries.where(F.col("version") == version).collect(), key=lambda p: p.last_batch)
+    landed = spark.read.parquet(f"{root}/rows")
+    newest = landed.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    if not parts or newest > parts[-1].last_batch:
+        new = f"{root}/fact/{uuid.uuid4().hex}"
+        lines = landed.select(*SALES.columns, "file_name", "landed_at", "batch_id")
+        if parts:
+            customers, products = parts[-1].customers, parts[-1].products
+            lines = lines.where(F.col("batch_id") > parts[-1].last_batch)
+        else:
+            customers, products = f"{new}-customers", f"{new}-products"
+            b = Build(bronze)
+            b.dim_customers.df.write.parquet(customers)
+            b.dim_products.df.write.parquet(products)
+            lines = bronze["crm_sales_details"].select(*SALES.columns).unionByName(lines, allowMissingColumns=True)
+        dimensions = [Keyed(df, df.count()) for df in (spark.read.parquet(customers), spark.read.parquet(products))]
+        clean = silver.sales(lines, {"file_name": F.col("file_name"), "landed_at": F.col("landed_at")})
+        gold.sales_with_keys(clean, *dimensions).select(*gold.fact_columns(), "file_name", "landed_at").write.parquet(new)
+        entry = (version, newest, new, customers, products)
+        spark.createDataFrame([entry], PARTS_SCHEMA).coalesce(1).write.parquet(f"{root}/fact_parts/{uuid.uuid4().hex}")
+        parts.append(Row(*PARTS_SCHEMA.replace(" string", "").replace(" long", "").split(", "))(*entry))
+    refused = ingest.files().where("refused").select("file_name", "landed_at")
+    return spark.read.parquet(*(p.fact for p in parts)).join(refused, ["file_name", "landed_at"], "left_anti").select(*gold.FACT_COLUMNS)
