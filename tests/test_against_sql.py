@@ -53,6 +53,9 @@ CASES = [
     (ep.basket_size_distribution, sql.BASKET_SIZE_DISTRIBUTION_SQL),
     (ep.customer_country_coverage, sql.CUSTOMER_COUNTRY_COVERAGE_SQL),
     (ep.sales_rollup, sql.SALES_ROLLUP_SQL),
+    (ep.customer_versions, sql.CUSTOMER_VERSIONS_SQL),
+    (ep.sales_reconciliation, sql.SALES_RECONCILIATION_SQL),
+    (ep.publish_reports, sql.PUBLISH_REPORTS_SQL),
     (ep.product_margins, product_reports.PRODUCT_MARGINS_SQL),
     (ep.products_bought_together, product_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (ep.load_history, operations.LOAD_HISTORY_SQL),

@@ -116,10 +116,10 @@ def test_remove_dashes(spark):
 
 def test_source_precedence(spark):
     df = spark.createDataFrame(
-        [("Male", "Female"), ("n/a", "Female"), ("n/a", "n/a"), ("n/a", None), ("n/a", "N/A")], "p string, f string"
+        [("Male", "Female"), ("n/a", "Female"), ("n/a", "n/a"), ("n/a", None), ("n/a", "N/A"), ("n/a", "n/a ")], "p string, f string"
     )
     got = [r[0] for r in df.select(prefer("p", "f")).collect()]
-    assert got == ["Male", "Female", "n/a", "n/a", "n/a"]
+    assert got == ["Male", "Female", "n/a", "n/a", "n/a", "n/a"]
 
 
 # (sales, quantity, price) -> (repaired sales, repaired price); both read the input values
@@ -163,6 +163,6 @@ def test_conform_to_declared_schema(spark):
     )
     split = conform(df, ERP_CUSTOMERS)
     rows = sorted((tuple(r) for r in split.rows.collect()), key=str)
-    assert rows == [("CU1", dt.date(2020, 1, 1), None), ("CU2", None, None)]
-    assert [r.cid for r in split.rejects.collect()] == ["X" * 51]
+    assert rows == [("CU1", dt.date(2020, 1, 1), None)]
+    assert sorted(map(tuple, split.rejects.collect())) == [("CU2", "not a date"), ("X" * 51, "2020-01-01")]
     assert split.rows.columns == ["cid", "bdate", "gen"]

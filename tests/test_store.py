@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import layers
 from tidewater.sources.bronze import read_all_bronze
+from tidewater.sources.schemas import SOURCES
 from tidewater.sources.store import Warehouse
 
 
@@ -184,6 +185,36 @@ def test_gold_tables_change_together_or_not_at_all(spark, sf_small, monkeypatch)
     assert {t: _rows(wh.table("gold", t)) for t in layers.GOLD_TABLES} == before
 
 
+def test_a_stop_between_two_switches_leaves_all_new_tables(spark, monkeypatch):
+    """Made-up tables: the run dies after the first of two catalog entries was switched."""
+    wh = _warehouse(spark)
+    tables = lambda n: {name: lambda _: spark.range(n) for name in ("a", "b")}
+    wh.replace_together("gold", tables(1))
+    switch = Warehouse._register
+
+    def dies(self, layer, table, location):
+        if table == "b":
+            raise KeyboardInterrupt
+        switch(self, layer, table, location)
+
+    monkeypatch.setattr(Warehouse, "_register", dies)
+    with pytest.raises(KeyboardInterrupt):
+        wh.replace_together("gold", tables(2))
+    monkeypatch.undo()
+    assert [spark.table(wh.name("gold", t)).count() for t in "ab"] == [2, 1]
+    reopened = Warehouse(spark, wh.root, wh.prefix)
+    assert [reopened.table("gold", t).count() for t in "ab"] == [2, 2]
+
+
+def test_bronze_that_cannot_be_read_is_audited(spark):
+    wh = _warehouse(spark)
+    lines = spark.sql("SELECT 'source_crm/cust_info_1.csv' file_name, raise_error('lost') line, 2 line_no, timestamp_ntz'2026-01-01' landed_at")
+    with pytest.raises(Exception, match="lost"):
+        layers.load_bronze(wh, lines)
+    failed = wh.audit().where("status = 'failed' and error like '%lost%'")
+    assert sorted(r.table_name for r in failed.collect()) == sorted(s.table for s in SOURCES)
+
+
 def test_bronze_from_nothing_and_from_header_lines(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet")
     empty = layers.load_bronze(_warehouse(spark), lines.limit(0)).collect()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.scratch import scratch_path
 from tidewater.plans import layers, operations, product_reports, quality, reports, rules
+from tidewater.plans.silver import Split
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
 from tidewater.sources.bronze import read_all_bronze, read_table
@@ -27,12 +28,18 @@ def _build(spark: SparkSession, folder: str) -> Build:
 
 
 # silver -------------------------------------------------------------------
+def _rejects_stored(spark: SparkSession, name: str, split: Split) -> DataFrame:
+    """The rows to keep, after those set aside were written to their reject table."""
+    new_warehouse(spark).replace(split.rejects, layers.SILVER, f"{name}_rejects")
+    return split.rows
+
+
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).silver_customers
+    return _rejects_stored(spark, "silver_customers", _build(spark, folder).customers_split)
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).silver_products
+    return _rejects_stored(spark, "silver_products", _build(spark, folder).products_split)
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,6 +255,10 @@ def landed_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return operations.landed_sales_by_store(lines)
 
 
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_reconciliation(_build(spark, folder))
+
+
 def product_margins(spark: SparkSession, folder: str) -> DataFrame:
     return product_reports.product_margins(_build(spark, folder))
 
@@ -286,11 +297,24 @@ def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     return layers.publish_gold_views(_silver_loaded(spark, folder))
 
 
-def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    wh = new_warehouse(spark)
-    layers.load_bronze(wh, _landing(spark, folder))
-    layers.load_silver(wh, read_all_bronze(spark, folder))
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _silver_loaded(spark, folder)
     layers.publish_gold_tables(wh)
+    return layers.publish_reports(wh)
+
+
+def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.store_customer_versions(new_warehouse(spark), read_all_bronze(spark, folder)["crm_cust_info"])
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table load of two runs: the first load of a warehouse, and a later
+    session that opens it again and refreshes its silver and gold tables."""
+    first = new_warehouse(spark)
+    layers.load_bronze(first, _landing(spark, folder))
+    for wh in (first, Warehouse(spark, first.root, first.prefix)):
+        layers.load_silver(wh, read_all_bronze(spark, folder))
+        layers.publish_gold_tables(wh)
     return wh.audit()
 
 

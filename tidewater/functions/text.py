@@ -108,8 +108,8 @@ def prefer(primary: Column | str, fallback: Column | str, unknown: str = "n/a")
     """Source precedence: ``primary`` unless it is ``unknown`` and ``fallback`` is known.
 
     The fallback counts as known when it is neither NULL nor ``unknown`` in any
-    letter case.
+    letter case, with or without trailing spaces.
     """
     p, f = _col(primary), _col(fallback)
-    usable = f.isNotNull() & (F.upper(f) != F.lit(unknown.upper()))
+    usable = f.isNotNull() & (match_key(f) != F.lit(unknown.upper()))
     return F.when((p == F.lit(unknown)) & usable, f).otherwise(p)

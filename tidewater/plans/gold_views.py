@@ -16,7 +16,7 @@ CUSTOMER_ID_BUCKET = 65536
 _CUSTOMERS = """
 SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
   c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-  CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(e.gen) <> 'N/A' THEN e.gen
+  CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(rtrim(e.gen)) <> 'N/A' THEN e.gen
        ELSE c.cst_gndr END AS gender,
   e.bdate AS birth_date, c.cst_create_date AS create_date
 FROM {silver}.silver_customers c

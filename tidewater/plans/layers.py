@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.keys import Keyed
 from tidewater.operators.scratch import materialize
-from tidewater.plans import gold, gold_views, quality, silver
+from tidewater.plans import gold, gold_views, quality, reports, silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
 from tidewater.sources.csv_folder import read_lines
@@ -54,8 +54,12 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_bad_lines: int = landing.MA
     Returns one summary row per source, all six included.
     """
     spark = lines.sparkSession
-    parsed = landing.parse_lines(landing.pick_landing(lines, "latest"))
-    staged = _stage_by_source(parsed)
+    try:
+        staged = _stage_by_source(landing.parse_lines(landing.pick_landing(lines, "latest")))
+    except Exception as exc:
+        for spec in SOURCES:
+            wh.record_failure(BRONZE, spec.table, f"lines not read: {exc}")
+        raise
     verdicts = landing.file_verdicts(staged, max_bad_lines)
     refused = verdicts.filter(F.col("refused")).select("file_name", "landed_at")
 
@@ -222,6 +226,29 @@ def publish_gold_tables(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
+def publish_reports(wh: Warehouse) -> DataFrame:
+    """Store the customer report and the monthly sales report of the stored gold
+    tables; both change together. One summary row per table."""
+    fact, customers = wh.table(GOLD, "fact_sales"), wh.table(GOLD, "dim_customers")
+    done = wh.replace_together(GOLD, {
+        "report_customers": lambda _: reports.customer_report(customers, fact),
+        "report_sales_monthly": lambda _: reports.sales_by_month(Build({}, stored={"fact_sales": fact})),
+    })
+    total = lambda c: F.sum(c).cast("bigint").alias(c)
+    sums = [wh.spark.read.parquet(r.location).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), total("lines"), total("total_sales")) for name, r in done.items()]
+    return sums[0].unionByName(sums[1])
+
+
+def store_customer_versions(wh: Warehouse, bronze_customers: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Store the customer history as a silver table, and its over-long versions
+    beside it; returns the stored history without audit columns."""
+    loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
+    split = silver.customer_versions(bronze_customers)
+    wh.replace(with_audit(split.rejects, loaded_at), SILVER, "silver_customer_versions_rejects")
+    wh.replace(with_audit(split.rows, loaded_at), SILVER, "silver_customer_versions")
+    return wh.table(SILVER, "silver_customer_versions").drop(*AUDIT_COLUMNS)
+
+
 def publish_gold_views(wh: Warehouse) -> DataFrame:
     """Define the three gold views over the silver tables; rows are computed at read time."""
     spark = wh.spark

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import month_start
+from tidewater.plans import silver
 from tidewater.plans.warehouse import Build
 from tidewater.sources.schemas import SOURCES
 
@@ -90,6 +91,38 @@ def customer_order_summary(b: Build) -> DataFrame:
     )
 
 
+def sales_reconciliation(b: Build) -> DataFrame:
+    """Per order year, lines and amounts as extracted, after repair and in the fact.
+
+    The extract and its repair are counted in one pass. The fact has more lines
+    than both where a line matches several dimension rows, and never fewer.
+    """
+    lines = silver.sales(b.bronze["crm_sales_details"], {"extracted": F.col("sls_sales")})
+    loaded = lines.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("bronze_lines"),
+        _total("extracted").alias("bronze_sales"),
+        F.count_if(~F.col("extracted").eqNullSafe(F.col("sls_sales"))).alias("repaired_lines"),
+        _total("sls_sales").alias("silver_sales"),
+    )
+    fact = b.fact_sales().groupBy(F.year("order_date").alias("fact_year")).agg(
+        F.count(F.lit(1)).alias("fact_lines"), _total("sales").alias("fact_sales")
+    )
+    return loaded.join(fact, F.col("order_year").eqNullSafe(F.col("fact_year")), "left").drop("fact_year")
+
+
+def customer_report(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every customer of the dimension with orders, lines, amount and first and
+    last order date; without sales, no orders and lines and the rest NULL."""
+    bought = fact.where("customer_key is not null").groupBy("customer_key").agg(
+        F.count_distinct("order_number").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        _total("sales").alias("total_sales"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return customers.join(bought, "customer_key", "left").fillna(0, ["orders", "lines"])
+
+
 def _ranked(df: DataFrame, key: str) -> DataFrame:
     """The ``TOP_N`` rows by total_sales descending, then ``key``, numbered 1..n.
 

@@ -226,29 +226,32 @@ def _typed(df: DataFrame, spec: SourceSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def _too_long(spec: SourceSpec) -> F.Column:
+def _misfit(df: DataFrame, spec: SourceSpec) -> F.Column:
+    """Whether a row has a value of the wrong type or beyond its declared length."""
     bad = F.lit(False)
     for f in spec.fields:
-        if f.max_length is not None:
-            bad = bad | F.coalesce(F.length(F.col(f.name)) > f.max_length, F.lit(False))
+        if f.name in df.columns:
+            c = F.col(f.name)
+            bad = bad | (c.isNotNull() & c.try_cast(f.spark_type).isNull())
+            if f.max_length is not None:
+                bad = bad | F.coalesce(F.length(c.cast("string")) > f.max_length, F.lit(False))
     return bad
 
 
 def conform(df: DataFrame, spec: SourceSpec) -> silver.Split:
-    """Fit rows to a source's declared columns and types; rows with a string
-    longer than its declared length are set aside. Missing columns come as
-    typed NULLs; values that do not fit the type become NULL."""
-    typed = _typed(df, spec)
-    bad = _too_long(spec)
-    return silver.Split(typed.filter(~bad), typed.filter(bad))
+    """Fit rows to a source's declared columns and types. Rows with a value that
+    doesn't fit its type, or a string longer than declared, are set aside as they
+    came. Missing columns come as typed NULLs."""
+    bad = _misfit(df, spec)
+    return silver.Split(_typed(df.filter(~bad), spec), df.filter(bad))
 
 
 def schema_contract(b: Build) -> DataFrame:
     """Per bronze table: rows, rows that fit the declared schema, rows set aside."""
     out = None
     for spec in SOURCES:
-        bad = _too_long(spec)
-        part = _typed(b.bronze[spec.table], spec).agg(
+        bad = _misfit(b.bronze[spec.table], spec)
+        part = b.bronze[spec.table].agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(~bad).alias("conforming"),
             F.count_if(bad).alias("set_aside"),

@@ -69,7 +69,7 @@ SELECT cid, cntry,
 FROM erp_loc_a101"""
 SOURCE_PRECEDENCE_SQL = with_layers("""
 SELECT c.cst_id, c.cst_gndr AS crm_gender, e.gen AS erp_gender,
-  CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(e.gen) <> 'N/A' THEN e.gen ELSE c.cst_gndr END
+  CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(rtrim(e.gen)) <> 'N/A' THEN e.gen ELSE c.cst_gndr END
     AS gender
 FROM silver_customers c LEFT JOIN silver_erp_customers e ON upper(rtrim(c.cst_key)) = upper(rtrim(e.cid))""")
 CURRENT_VERSIONS_SQL = with_layers("SELECT * FROM silver_products WHERE prd_end_dt IS NULL")

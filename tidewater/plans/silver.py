@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -39,6 +39,7 @@ PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"
 ERP_GENDER = {"Female": ["F"], "Male": ["M"]}
 COUNTRY = {"United States": ["USA", "US", "UNITED STATES"], "Germany": ["DE", "GERMANY"]}
 UNKNOWN = "n/a"
+CUSTOMER_LENGTHS = {"cst_key": 15, "cst_firstname": 20, "cst_lastname": 20}
 
 
 @dataclass
@@ -70,16 +71,33 @@ def customers(bronze: DataFrame) -> Split:
     aside and its customer left out; an older version never takes its place.
     """
     latest = keep_latest(bronze.filter(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date"])
-    cleaned = latest.select(
+    return _split_by_length(latest.select(*_clean_customer(), "cst_create_date"), CUSTOMER_LENGTHS)
+
+
+def _clean_customer() -> list[F.Column]:
+    return [
         F.col("cst_id").cast("bigint").alias("cst_id"),
-        "cst_key",
+        F.col("cst_key"),
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         decode("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
         decode("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
-        "cst_create_date",
-    )
-    return _split_by_length(cleaned, {"cst_key": 15, "cst_firstname": 20, "cst_lastname": 20})
+    ]
+
+
+def customer_versions(bronze: DataFrame) -> Split:
+    """Every version of every CRM customer with the dates it was valid.
+
+    A version is a customer id and create date; of several rows with both, the one
+    with the greatest cleaned values is kept. It ends the day before the next
+    begins. Over-long versions are set aside after that, so the others keep their dates.
+    """
+    known = bronze.where("cst_id is not null").select(*_clean_customer(), F.col("cst_create_date").alias("start_date"))
+    # One row for each customer and date, so even a customer with very many rows has few to order.
+    versions = known.groupBy("cst_id", "start_date").agg(F.max(F.struct(*known.columns[1:6])).alias("kept"))
+    following = F.lead("start_date").over(Window.partitionBy("cst_id").orderBy(F.col("start_date").asc_nulls_first()))
+    dated = versions.withColumn("end_date", F.date_sub(following, 1)).select("cst_id", "kept.*", "start_date", "end_date")
+    return _split_by_length(dated, CUSTOMER_LENGTHS)
 
 
 def products(bronze: DataFrame) -> Split:

@@ -94,7 +94,7 @@ _GOLD = """,
 customers_joined AS (
   SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
     c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-    CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(e.gen) <> 'N/A' THEN e.gen
+    CASE WHEN c.cst_gndr = 'n/a' AND e.gen IS NOT NULL AND upper(rtrim(e.gen)) <> 'N/A' THEN e.gen
          ELSE c.cst_gndr END AS gender,
     e.bdate AS birth_date, c.cst_create_date AS create_date
   FROM silver_customers c
@@ -520,3 +520,42 @@ def warehouse_refresh_sql(bronze_ctes: str) -> str:
     """The quality report over the bronze tables defined by ``bronze_ctes``
     (CTEs named like the bronze tables, which hide the views of those names)."""
     return "WITH " + bronze_ctes + "\n" + _report_body()
+
+
+CUSTOMER_VERSIONS_SQL = """
+WITH cleaned AS (
+  SELECT cst_id, cst_key, trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
+    CASE upper(trim(cst_marital_status)) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END AS cst_marital_status,
+    CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr, cst_create_date AS start_date
+  FROM crm_cust_info WHERE cst_id IS NOT NULL
+), versions AS (
+  SELECT * FROM cleaned
+  QUALIFY row_number() OVER (PARTITION BY cst_id, start_date ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
+    cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) = 1
+), dated AS (SELECT *, lead(start_date) OVER (PARTITION BY cst_id ORDER BY start_date NULLS FIRST) - 1 AS end_date FROM versions)
+SELECT * FROM dated
+WHERE coalesce(length(cst_key), 0) <= 15 AND coalesce(length(cst_firstname), 0) <= 20 AND coalesce(length(cst_lastname), 0) <= 20
+"""
+
+SALES_RECONCILIATION_SQL = with_layers("""
+, silver AS (SELECT year(sls_order_dt) AS y, count(*) AS n, CAST(sum(sls_sales) AS BIGINT) AS s FROM silver_sales GROUP BY 1),
+raw AS (
+  SELECT year(CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8 THEN try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') END) AS y,
+    CAST(sum(sls_sales) AS BIGINT) AS s,
+    count(*) FILTER (sls_sales IS DISTINCT FROM CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+      OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+      THEN abs(CAST(sls_price AS BIGINT)) * sls_quantity ELSE sls_sales END) AS repaired
+  FROM crm_sales_details GROUP BY 1),
+fact AS (SELECT year(order_date) AS y, count(*) AS n, CAST(sum(sales) AS BIGINT) AS s FROM fact_sales GROUP BY 1)
+SELECT silver.y AS order_year, silver.n AS bronze_lines, raw.s AS bronze_sales, raw.repaired AS repaired_lines, silver.s AS silver_sales,
+  fact.n AS fact_lines, fact.s AS fact_sales
+FROM silver JOIN raw ON silver.y IS NOT DISTINCT FROM raw.y JOIN fact ON silver.y IS NOT DISTINCT FROM fact.y
+""", gold=True)
+
+PUBLISH_REPORTS_SQL = with_layers("""
+SELECT 'report_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS row_count, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS total_sales
+FROM fact_sales WHERE customer_key IS NOT NULL
+UNION ALL
+SELECT 'report_sales_monthly', count(DISTINCT coalesce(date_trunc('month', order_date), DATE '0001-01-01')), count(*), CAST(sum(sales) AS BIGINT)
+FROM fact_sales
+""", gold=True)

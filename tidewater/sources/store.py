@@ -2,9 +2,9 @@
 the session catalog, replaced safely and audited.
 
 Each write of a table goes to a new folder ``<root>/<layer>/<table>/<version>``.
-Only when the write has finished is the catalog entry switched to it and an
-audit row appended, so a failed or interrupted write leaves the previous
-version as the readable table. The audit table is also the table of record:
+Only when the write has finished is an audit row appended and the catalog entry
+switched to it, so a failed or interrupted write leaves the previous version as
+the readable table. The audit table is also the table of record:
 the current version of a table is the folder of its latest successful write,
 which lets a new session reopen the warehouse.
 """
@@ -59,7 +59,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        self._audit_ready = False
+        self._audit_ready = self._followed = False
 
     # names and places -------------------------------------------------
     def namespace(self, layer: str) -> str:
@@ -102,6 +102,8 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         """The current version of a table; registers it in the catalog when a
         new session opens an existing warehouse."""
+        if not self._followed:
+            self._follow_record()
         name = self.name(layer, table)
         if not self.spark.catalog.tableExists(name):
             location = self.current_location(layer, table)
@@ -117,11 +119,35 @@ class Warehouse:
 
     # writing ------------------------------------------------------------
     def _register(self, layer: str, table: str, location: str) -> None:
+        """Point the catalog entry to a folder. An entry of the same columns is
+        switched in place, so readers always find the table."""
         self.ensure_layer(layer)
         name = self.name(layer, table)
+        if self._location(layer, table) and self.spark.table(name).schema == self.spark.read.parquet(location).schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(name)
+            return
         self.drop(layer, table)
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
+    def _location(self, layer: str, table: str) -> str | None:
+        """Folder of a table's catalog entry; None if there is none or it is a view."""
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        return about.get("Location") if about.get("Type") != "VIEW" else None
+
+    def _follow_record(self) -> None:
+        """Point catalog entries that a stopped run left behind to the tables of record."""
+        self._followed = True
+        ok = self.audit().where("status = 'ok'").groupBy("layer", "table_name").agg(F.max_by("location", F.struct("started_at", "location")).alias("location"))
+        # One row for each table of the warehouse.
+        for row in ok.collect():
+            entry = self._location(row["layer"], row["table_name"])
+            if entry and entry.rsplit("/", 1)[-1] != row["location"].rsplit("/", 1)[-1]:
+                self._register(row["layer"], row["table_name"], row["location"])
+
     def drop(self, layer: str, table: str) -> None:
         """Remove the catalog entry, whether a table or a view; data folders stay."""
         name = self.name(layer, table)
@@ -153,9 +179,9 @@ class Warehouse:
         table until that write has succeeded.
         """
         result, started, error = self._write(df if callable(df) else lambda: df, layer, table)
+        self._append_audit(layer, (result, started))
         if error is None:
             self._register(layer, table, result.location)
-        self._append_audit(layer, result, started)
         if error is not None and raise_on_error:
             raise error
         return result
@@ -164,32 +190,34 @@ class Warehouse:
         """Replace tables that must agree with each other.
 
         Each is built in turn by a function that gets the results of those
-        before it, and written to a new folder. Only when all are complete do
-        they take the place of the old ones; if one fails, all old ones stay.
+        before it, and written to a new folder. If one fails, all old ones stay. When
+        all are complete, one entry in the audit table makes them the tables of record
+        at once. A run that stops before it has changed nothing; after one that stops
+        behind it, whoever opens the warehouse next finds all new tables.
         """
         done: dict[str, WriteResult] = {}
         starts: dict[str, dt.datetime] = {}
         for table, make in tables.items():
             done[table], starts[table], error = self._write(lambda make=make: make(done), layer, table)
             if error is not None:
-                for name, r in done.items():
-                    reason = r.error or f"not published: {table} failed"
-                    self._append_audit(layer, replace(r, status="failed", error=reason, rows=None, location=None), starts[name])
+                reason = f"not published: {table} failed"
+                failed = {name: replace(r, status="failed", error=r.error or reason, rows=None, location=None) for name, r in done.items()}
+                self._append_audit(layer, *((r, starts[name]) for name, r in failed.items()))
                 raise error
+        self._append_audit(layer, *((r, starts[table]) for table, r in done.items()))
         for table, r in done.items():
             self._register(layer, table, r.location)
-        for table, r in done.items():
-            self._append_audit(layer, r, starts[table])
         return done
 
     def record_failure(self, layer: str, table: str, error: str) -> None:
         """Append an audit row for a table that could not be loaded."""
-        self._append_audit(layer, WriteResult(table, "failed", None, 0.0, error[:2000], None), dt.datetime.now())
+        self._append_audit(layer, (WriteResult(table, "failed", None, 0.0, error[:2000], None), dt.datetime.now()))
 
-    def _append_audit(self, layer: str, r: WriteResult, started: dt.datetime) -> None:
-        row = (self.run_id, layer, r.table, r.status, r.error, r.rows, float(r.seconds), started, r.location)
-        entry = f"{self.audit_path}/{started.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.parquet(entry)
+    def _append_audit(self, layer: str, *loads: tuple[WriteResult, dt.datetime]) -> None:
+        """Record loads in one file, so that either all or none of them count."""
+        rows = [(self.run_id, layer, r.table, r.status, r.error, r.rows, float(r.seconds), started, r.location) for r, started in loads]
+        entry = f"{self.audit_path}/{loads[0][1].strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.parquet(entry)
 
     def define_view(self, layer: str, view: str, sql: str) -> None:
         """Create or replace a view, replacing a table of the same name."""
