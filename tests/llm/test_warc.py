@@ -32,3 +32,39 @@ def test_round_trip(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_appending_keeps_earlier_records_and_overwriting_hides_them(spark, tmp_path):
+    page = lambda i: spark.createDataFrame([(i, None, f"page {i}")], "page_id long, url string, html string")
+    ids = lambda: sorted(r.page_id for r in read_archive(spark, str(tmp_path)).collect())
+    for i in (1, 2):
+        archive_pages(page(i), str(tmp_path))
+    assert ids() == [1, 2]
+    rows = spark.sql("SELECT '<urn:page:3>' record_id, 'x' target_uri, CAST(NULL AS STRING) refers_to, X'00' payload")
+    rows.write.format("warc").mode("overwrite").save(str(tmp_path))
+    assert ids() == [3]
+
+
+def foreign_record(kind: str, body: bytes, *more: str) -> bytes:
+    """A made-up record as other programs write it."""
+    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:{len(body)}>", *more, f"Content-length:{len(body)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"<p>\r\n\r\nWARC/1.0\r\n</p>" * 90000
+    parts = [
+        foreign_record("warcinfo", b"software: made up\r\n"),
+        foreign_record("response", http, "Content-Type: application/http; msgtype=response", "WARC-Target-URI: http://x.example/\r\n long"),
+        foreign_record("resource", b""),
+    ]
+    (tmp_path / "plain.warc").write_bytes(b"".join(parts))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(parts)))
+    archive_pages(spark.createDataFrame([(7, None, "own")], "page_id long, url string, html string"), str(tmp_path))
+    whole = spark.read.format("warc").load(str(tmp_path))
+    assert whole.count() == 10
+    responses = whole.where("record_type = 'response' and target_uri is not null").collect()
+    assert [(r.target_uri, r.payload_bytes, bytes(r.payload)) for r in responses] == [("http://x.example/ long", len(http) - 25, http[25:])] * 3
+    headers = spark.read.format("warc").option("payload", "false").load(str(tmp_path)).where("record_type in ('response', 'resource')")
+    assert sorted((r.record_type, r.payload_bytes, r.payload) for r in headers.collect()) == [("resource", 0, None)] * 3 + [("response", 3, None)] + [("response", len(http) - 25, None)] * 3

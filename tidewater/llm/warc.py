@@ -1,13 +1,15 @@
 """WARC archives as a Spark data source.
 
-Writing: each task writes archives of gzip members, one a record, and the commit
-lists the finished files in a manifest, so what a failed or repeated task leaves
-behind is never read. Each member's gzip header states its compressed length.
+Writing: each task writes archives of gzip members, one a record, and each commit
+lists its finished files in a manifest of its own, so appending keeps what is there and
+nothing that a failed or repeated task leaves behind is read. Each member's
+gzip header states its compressed length.
 
-Reading: the manifest's files are planned as partitions. Filters on record type
-and other header fields are taken over by the source. For each record only as
-much is decompressed as its headers need; if a filter refuses it, or no payload
-column is asked for, the rest is skipped by the stated length.
+Reading: the files of all manifests, and all ``.warc`` and ``.warc.gz`` files that
+other programs put into the folder, are planned as partitions. Filters on record type
+and other header fields are taken over by the source. If a filter refuses a record, or
+no payload is asked for, the rest behind its headers is skipped: by the stated
+length in archives written here, unpacked piece by piece in others.
 
 ``spark.sql.python.filterPushdown.enabled`` must be true for reading.
 """
@@ -15,6 +17,7 @@ column is asked for, the rest is skipped by the stated length.
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import struct
 import uuid
@@ -43,7 +46,8 @@ FIELDS = {
 SCHEMA = ", ".join(f"{f} string" for f in FIELDS if f != "payload_bytes") + ", payload_bytes long, payload binary"
 ARCHIVE_BYTES = 256 << 20
 BATCH_BYTES = 8 << 20
-MANIFEST = "manifest.json"
+SKIP_BYTES = 1 << 20
+OWN_ARCHIVE, MANIFEST = "spark-", "manifest-"
 _MEMBER = struct.Struct("<4sIBBHBBHII")
 _FIXED = _MEMBER.size
 
@@ -63,8 +67,54 @@ def member(headers: dict[str, str | None], body: bytes) -> bytes:
     return head + packed + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
-def records(file: BinaryIO, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+def records(file: pa.NativeFile, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """Headers and payloads of the records whose header fields have a wanted value."""
+    start = file.read(_FIXED)
+    file.seek(0)
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:16] == b"sl\x08\x00":
+        return _measured_records(file, wanted, with_payload)
+    content = pa.CompressedInputStream(file, "gzip") if start[:2] == b"\x1f\x8b" else file
+    return _plain_records(io.BufferedReader(content), wanted, with_payload)
+
+
+def _header_lines(file: BinaryIO) -> Iterator[str]:
+    while line := file.readline().rstrip(b"\r\n"):
+        yield line.decode(errors="replace")
+
+
+def _plain_records(file: BinaryIO, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records as any program writes them. Header names may be in any letter case
+    and go on over several lines; the payload of an HTTP message comes after its headers."""
+    names = {name.lower(): name for name in (*FIELDS.values(), "Content-Length", "Content-Type")}
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers: dict[str, str] = {}
+        name = ""
+        for text in _header_lines(file):
+            if text[0] in " \t":
+                headers[name] = f"{headers.get(name, '')} {text.strip()}"
+            else:
+                name, _, value = text.partition(":")
+                name = names.get(name.strip().lower(), name)
+                headers[name] = value.strip()
+        left, payload = int(headers["Content-Length"]), None
+        if all(headers.get(name) in values for name, values in wanted.items()):
+            if headers.get("Content-Type", "").startswith("application/http"):
+                while left > 0 and (line := file.readline(left)):
+                    left -= len(line)
+                    if not line.strip():
+                        break
+            headers.setdefault(FIELDS["payload_bytes"], str(left))
+            if with_payload:
+                payload, left = file.read(left), 0
+            yield headers, payload
+        while left > 0 and (skipped := file.read(min(left, SKIP_BYTES))):
+            left -= len(skipped)
+
+
+def _measured_records(file: BinaryIO, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records of archives written here, skipped by the length that each states."""
     while head := file.read(_FIXED):
         *_, length, _ = _MEMBER.unpack(head)
         rest, unpack = length - _FIXED - 8, zlib.decompressobj(-15)
@@ -91,6 +141,22 @@ def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
+def _manifests(system: fs.FileSystem, folder: str) -> dict[str, dict[str, list[str]]]:
+    """Files of each commit, and the commits it replaced."""
+    found = {}
+    for info in system.get_file_info(fs.FileSelector(folder)):
+        if info.base_name.startswith(MANIFEST):
+            with system.open_input_stream(info.path) as file:
+                found[info.base_name] = json.loads(file.read())
+    return found
+
+
+def _listed(system: fs.FileSystem, folder: str) -> list[str]:
+    commits = _manifests(system, folder)
+    replaced = {name for commit in commits.values() for name in commit["replaces"]}
+    return [file for name, commit in commits.items() if name not in replaced for file in commit["files"]]
+
+
 @dataclass
 class Archive(InputPartition):
     path: str
@@ -119,8 +185,9 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archive]:
         system, folder = _open_folder(self.folder)
-        with system.open_input_stream(f"{folder}/{MANIFEST}") as file:
-            return [Archive(name) for name in json.loads(file.read())] or [Archive("")]
+        found = [f.base_name for f in system.get_file_info(fs.FileSelector(folder)) if f.is_file]
+        others = [f for f in found if f.endswith((".warc", ".warc.gz")) and not f.startswith(OWN_ARCHIVE)]
+        return [Archive(name) for name in sorted({*others, *_listed(system, folder)})] or [Archive("")]
 
     def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -147,8 +214,8 @@ class WarcWriter(DataSourceWriter):
     """Writes rows ``(record_id, target_uri, refers_to, payload)``: a record with
     ``refers_to`` is a revisit and holds no payload, others are responses."""
 
-    def __init__(self, options: dict[str, str]):
-        self.folder = options["path"]
+    def __init__(self, options: dict[str, str], overwrite: bool):
+        self.folder, self.overwrite = options["path"], overwrite
 
     def write(self, rows: Iterator[Row]) -> Written:
         system, folder = _open_folder(self.folder)
@@ -156,7 +223,7 @@ class WarcWriter(DataSourceWriter):
         now, files, out, size = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), [], None, 0
         for row in rows:
             if out is None:
-                files.append(f"{uuid.uuid4().hex}.warc.gz")
+                files.append(f"{OWN_ARCHIVE}{uuid.uuid4().hex}.warc.gz")
                 out, size = system.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
             payload = bytes(row.payload or b"")
             headers = {
@@ -176,12 +243,15 @@ class WarcWriter(DataSourceWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _open_folder(self.folder)
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{MANIFEST}") as file:
-            file.write(json.dumps([f for m in messages if m for f in m.files]).encode())
+        replaces = list(_manifests(system, folder)) if self.overwrite else []
+        commit = {"files": [f for m in messages if m for f in m.files], "replaces": replaces}
+        with system.open_output_stream(f"{folder}/{MANIFEST}{uuid.uuid4().hex}.json") as file:
+            file.write(json.dumps(commit).encode())
 
 
 class WarcSource(DataSource):
-    """``format("warc")`` with the folder as path. Option ``payload`` (true by
+    """``format("warc")`` with the folder as path. Overwriting hides earlier records
+    written here but leaves their files, and those of other programs, in place. Option ``payload`` (true by
     default) set to false leaves payloads packed and returns NULL for them."""
 
     @classmethod
@@ -195,7 +265,7 @@ class WarcSource(DataSource):
         return WarcReader(dict(self.options), schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(dict(self.options))
+        return WarcWriter(dict(self.options), overwrite)
 
 
 def register(spark: SparkSession) -> None:
