@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_for
 from tidewater import entry_points as ep
-from tidewater.plans import operations, product_reports
+from tidewater.plans import customer_reports, operations, product_reports
 from tidewater.plans import warehouse_sql as sql
 
 CASES = [
@@ -58,6 +58,7 @@ CASES = [
     (ep.publish_reports, sql.PUBLISH_REPORTS_SQL),
     (ep.product_margins, product_reports.PRODUCT_MARGINS_SQL),
     (ep.products_bought_together, product_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (ep.customer_rfm_scores, customer_reports.CUSTOMER_RFM_SCORES_SQL),
     (ep.load_history, operations.LOAD_HISTORY_SQL),
 ]
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.scratch import scratch_path
-from tidewater.plans import layers, operations, product_reports, quality, reports, rules
+from tidewater.plans import customer_reports, layers, operations, product_reports, quality, reports, rules
 from tidewater.plans.silver import Split
 from tidewater.plans.warehouse import Build
 from tidewater.sources import landing
@@ -267,6 +267,18 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return product_reports.products_bought_together(_build(spark, folder))
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return product_reports.demand_forecast(_build(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.customer_rfm_scores(_build(spark, folder))
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.duplicate_customers(_build(spark, folder))
+
+
 # layer loads --------------------------------------------------------------
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in a new folder under the session's checkpoint directory,

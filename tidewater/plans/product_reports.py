@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import match_key
+from tidewater.operators.scratch import materialize
 from tidewater.plans.warehouse import Build
 from tidewater.plans.warehouse_sql import with_layers
 
 PRODUCTS_A_TASK = 1_000
+HISTORY_MONTHS = 36
 
 
 def product_margins(b: Build) -> DataFrame:
@@ -94,3 +98,47 @@ SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders, any_value(x.n) AS
 FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p JOIN alone x ON x.p = a.p JOIN alone y ON y.p = b.p
 GROUP BY ALL
 """)
+
+
+def _forecasts(monthly: DataFrame, first: int) -> DataFrame:
+    """Three forecasts for each product sold before the month ``first`` and each of the
+    twelve months from then on, from the products' last ``HISTORY_MONTHS`` months."""
+    recent = F.when(F.col("t") >= first - HISTORY_MONTHS, F.struct("t", "units"))
+    sold = monthly.where(F.col("t") < first).groupBy("product").agg(
+        F.greatest(F.min("t"), F.lit(first - HISTORY_MONTHS)).alias("since"), F.map_from_entries(F.collect_list(recent)).alias("sold")
+    )
+    units = lambda t: F.coalesce(F.try_element_at("sold", t), F.lit(0)).cast("double")
+    mean = lambda months, by: F.aggregate(F.transform(months, units), F.lit(0.0), lambda a, x: a + x) / by
+    ordered = F.array_sort(F.transform(F.sequence("since", F.lit(first - 1)), units))
+    size = F.size(ordered)
+    median = (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+    years = F.filter(F.transform(F.sequence(F.lit(1), F.lit(HISTORY_MONTHS // 12)), lambda y: F.col("t") - 12 * y), lambda t: t >= F.col("since"))
+    last_year = F.sequence(F.lit(first - 12), F.lit(first - 1))
+    level = sold.select("product", "since", "sold", mean(last_year, 12).alias("level"), median.alias("typical"))
+    each = level.withColumn("t", F.explode(F.sequence(F.lit(first), F.lit(first + 11))))
+    seasonal = F.when(F.size(years) > 0, mean(years, F.size(years))).otherwise(F.col("level"))
+    return each.select("product", "t", *(F.greatest(c, F.lit(0.0)).alias(n) for n, c in (("level", F.col("level")), ("typical", F.col("typical")), ("seasonal", seasonal))))
+
+
+def demand_forecast(b: Build, first_month: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Units of every product expected in each of the twelve months from
+    ``first_month`` on, beside the units that were ordered then.
+
+    There are three ways to forecast: the mean month of the last year, the median month
+    of up to three years, and the mean of the same calendar month. The one that would have
+    been best for the year before ``first_month`` is taken for all products. Lines
+    ordered later never change a forecast.
+    """
+    first = first_month.year * 12 + first_month.month - 1
+    month = (F.year("sls_order_dt") * 12 + F.month("sls_order_dt") - 1).alias("t")
+    lines = b.silver_sales.where("sls_prd_key is not null and sls_order_dt is not null")
+    monthly = materialize(lines.groupBy(match_key("sls_prd_key").alias("product"), month).agg(F.coalesce(F.sum("sls_quantity"), F.lit(0)).alias("units")), "monthly-units")
+    actual = F.coalesce("units", F.lit(0))
+    ways = ("level", "typical", "seasonal")
+    tried = _forecasts(monthly, first - 12).join(monthly, ["product", "t"], "left")
+    errors = tried.agg(*(F.coalesce(F.sum(F.abs(F.col(w) - actual)), F.lit(0.0)).alias(w) for w in ways)).first()
+    best = min(ways, key=lambda w: errors[w])
+    return _forecasts(monthly, first).join(monthly, ["product", "t"], "left").select(
+        F.col("product").alias("product_number"), F.make_date(F.floor(F.col("t") / 12).cast("int"), F.col("t") % 12 + 1, F.lit(1)).alias("month"),
+        F.col(best).alias("forecast_units"), actual.alias("actual_units"),
+    )
