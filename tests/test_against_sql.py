@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows, duck_for
 from tidewater import entry_points as ep
 from tidewater.plans import customer_reports, operations, product_reports
 from tidewater.plans import warehouse_sql as sql
+from tidewater.sources import landing_sql
 
 CASES = [
     (ep.silver_customers, sql.SILVER_CUSTOMERS_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (ep.product_margins, product_reports.PRODUCT_MARGINS_SQL),
     (ep.products_bought_together, product_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (ep.customer_rfm_scores, customer_reports.CUSTOMER_RFM_SCORES_SQL),
+    (ep.durable_keys, landing_sql.DURABLE_KEYS_SQL),
     (ep.load_history, operations.LOAD_HISTORY_SQL),
 ]
 

@@ -21,6 +21,7 @@ from tidewater.sources.bronze import read_all_bronze, read_table
 from tidewater.sources.schemas import SALES
 from tidewater.sources.store import Warehouse
 from tidewater.streaming import incremental
+from tidewater.streaming.durable_keys import durable_keys as extend_keys
 
 
 def _build(spark: SparkSession, folder: str) -> Build:
@@ -360,6 +361,10 @@ def incremental_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def durable_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return extend_keys(spark, read_all_bronze(spark, folder), _landing(spark, folder), scratch_path(spark, "keys"))
+
+
 # single rules over whole tables ----------------------------------------------
 def _rule(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:

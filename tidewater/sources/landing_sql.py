@@ -4,7 +4,7 @@ named ``landing_lines``. The tests compare each with its Spark job."""
 from __future__ import annotations
 
 from tidewater.sources.landing import MAX_BAD_LINES
-from tidewater.sources.schemas import CUSTOMERS, SALES, SOURCES, Field, SourceSpec
+from tidewater.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SOURCES, Field, SourceSpec
 
 _STEMS = "|".join(s.stem for s in SOURCES)
 
@@ -216,3 +216,29 @@ SELECT store, sales_date, status, CASE WHEN status = 'loaded' THEN coalesce(line
 FROM days
 """
 )
+
+# Keys of the first load, then those of each landed file, numbered in the order in which they came.
+DURABLE_KEYS_SQL = (
+    "WITH "
+    + _parsed("first")
+    + f""",
+people AS (
+  SELECT cst_id, NULL AS landed_at, NULL AS file_name FROM crm_cust_info
+  UNION ALL SELECT cst_id, landed_at, file_name FROM ({_accepted(CUSTOMERS, with_landed_at=True)})
+),
+goods AS (
+  SELECT prd_key, NULL AS landed_at, NULL AS file_name FROM crm_prd_info
+  UNION ALL SELECT prd_key, landed_at, file_name FROM ({_accepted(PRODUCTS, with_landed_at=True)})
+),
+keys AS (
+  SELECT 'customer' AS entity, CAST(cst_id AS VARCHAR) AS natural_key, cst_id AS number, landed_at, file_name FROM people WHERE cst_id IS NOT NULL
+  UNION ALL
+  SELECT 'product', upper(rtrim(substr(trim(prd_key, ' '), 7), ' ')), NULL, landed_at, file_name FROM goods WHERE prd_key IS NOT NULL
+),
+firsts AS (
+  SELECT * FROM keys QUALIFY row_number() OVER (PARTITION BY entity, natural_key ORDER BY landed_at NULLS FIRST, file_name NULLS FIRST) = 1
+)
+SELECT entity, natural_key,
+  row_number() OVER (PARTITION BY entity ORDER BY landed_at NULLS FIRST, file_name NULLS FIRST, number, natural_key) AS surrogate_key, file_name AS first_file
+FROM firsts"""
+)
