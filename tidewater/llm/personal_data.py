@@ -36,6 +36,7 @@ GROUP = r"[0-9]++(?:[./-][0-9]++)*+"
 GROUPS = rf"\(?+[A-Z]{{0,2}}+{GROUP}(?:(?:\)[ -]?+|[ -]\(?+|\(){GROUP}(?![A-Za-z@_]))++"
 UNKNOWN = rf"(?<![A-Za-z0-9@_./+-])(?:{GROUPS}|(?=[A-Za-z@_./+-]*+[0-9])[A-Za-z0-9@_./+-]++)"
 CONTEXT_CHARS = 48
+PAGE = 256
 SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
 ROUNDS = 3
 MIN_SEEDS = 5
@@ -43,19 +44,72 @@ MIN_CONFIDENCE = 0.9
 MIN_DIGITS = 5
 
 
+def _running(items: Column, item_type: str, value: Callable[[Column], Column], combine: Callable[[Column, Column], Column]) -> Column:
+    """Array of ``(item, before)``, where ``before`` combines the values of all items in
+    front, beginning with 0. Blocks as long as their number keep the copying of
+    growing arrays small for texts with very many items."""
+
+    def within(block: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("total"), F.array().cast(f"array<struct<item:{item_type},before:int>>").alias("out"))
+        return F.aggregate(block, begin, lambda done, x: F.struct(
+            combine(done["total"], value(x)).alias("total"),
+            F.concat(done["out"], F.array(F.struct(x.alias("item"), done["total"].alias("before")))).alias("out"),
+        ))
+
+    def run(all_items: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(all_items))).cast("int"), F.lit(1))
+        blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(all_items) / size).cast("int") - 1, F.lit(0))), lambda i: within(F.slice(all_items, i * size + 1, size)))
+        begin = F.struct(F.lit(0).alias("total"), F.array().cast(f"array<struct<before:int,out:array<struct<item:{item_type},before:int>>>>").alias("out"))
+        placed = F.aggregate(blocks, begin, lambda done, b: F.struct(
+            combine(done["total"], b["total"]).alias("total"),
+            F.concat(done["out"], F.array(F.struct(done["total"].alias("before"), b["out"].alias("out")))).alias("out"),
+        ))["out"]
+        return F.flatten(F.transform(placed, lambda b: F.transform(b["out"], lambda x: F.struct(x["item"].alias("item"), combine(b["before"], x["before"]).alias("before")))))
+
+    return _with(items, run)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, kind: str | None) -> Column:
     """Leftmost non-overlapping matches with code-point positions, end exclusive."""
     parts = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    in_order = _with(parts, lambda p: F.filter(F.arrays_zip(p["between"], p["found"]), lambda x: x["found"].isNotNull()))
+    placed = _running(in_order, "struct<between:string,found:string>", lambda x: F.length(x["between"]) + F.length(x["found"]), lambda a, b: a + b)
+
+    def span(x: Column) -> Column:
+        start = x["before"] + F.length(x["item"]["between"])
+        return F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"), (start + F.length(x["item"]["found"])).alias("stop"), x["item"]["found"].alias("value"))
+
+    return F.transform(placed, span)
+
+
+def _pages(text: Column) -> Column:
+    """``text`` in pieces of ``PAGE`` characters, so that a place far behind is reached at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
 
-    def add(at: Column, part: Column) -> Column:
-        start = at["end"] + F.length(part["between"])
-        stop = start + F.length(part["found"])
-        span = F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"), stop.alias("stop"), part["found"].alias("value"))
-        return F.struct(stop.alias("end"), F.concat(at["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
-    in_order = F.transform(F.array(parts), lambda p: F.filter(F.arrays_zip(p["between"], p["found"]), lambda x: x["found"].isNotNull()))[0]
-    return F.aggregate(in_order, begin, add)["spans"]
+def _piece(pages: Column, start: Column, stop: Column) -> Column:
+    """Characters ``start`` to ``stop`` (exclusive) of a text given as pages."""
+    first = F.floor(start / PAGE).cast("int")
+    near = F.array_join(F.slice(pages, first + 1, F.floor(stop / PAGE).cast("int") - first + 1), "")
+    return F.when(stop > start, F.substring(near, start - first * PAGE + 1, stop - start)).otherwise("")
+
+
+def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with spans replaced by ``new(span, before)``, where ``before`` is the end of
+    all spans that begin earlier."""
+    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    placed = _running(by_place, "struct<start:int,stop:int,kind:string>", lambda s: s["stop"], F.greatest)
+
+    def build(pages: Column) -> Column:
+        parts = F.transform(placed, lambda x: F.concat(_piece(pages, x["before"], x["item"]["start"]), new(x["item"], x["before"])))
+        return F.concat(F.array_join(parts, ""), _piece(pages, F.array_max(F.transform(spans, lambda s: s["stop"])), F.length(text)))
+
+    return F.when(F.size(spans) > 0, _with(_pages(text), build)).otherwise(text)
 
 
 def _digits(value: Column) -> Column:
@@ -102,20 +156,24 @@ def identifiers_by_form(text: Column) -> Column:
 def _covered(text: Column, spans: Column) -> Column:
     """``text`` with the characters of ``spans`` replaced by as many ``@``, so
     that numbers beside them aren't taken for a part of them."""
+    return _replaced(text, spans, lambda s, before: F.repeat(F.lit("@"), s["stop"] - F.greatest(s["start"], before)))
 
-    def cover(done: Column, s: Column) -> Column:
-        return F.concat(F.substring(done, F.lit(1), s["start"]), F.repeat(F.lit("@"), s["stop"] - s["start"]), F.substring(done, s["stop"] + 1, F.length(done)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, text, cover)).otherwise(text)
+def _unknown(text: Column, known: Column) -> Column:
+    """Spans outside the ``known`` ones that may be identifiers of unknown form."""
+    found = F.filter(matches(_covered(text, known), UNKNOWN, None), lambda s: F.length(_digits(s["value"])) >= MIN_DIGITS)
+    # A match that touches a known span holds all of it, as a row of @ in place of its characters.
+    apart = _with(_pages(text), lambda pages: F.filter(found, lambda s: s["value"] == _piece(pages, s["start"], s["stop"])))
+    return F.when(text.rlike("[0-9]{2}"), apart).otherwise(F.array().cast(SPANS))
 
 
 def _with_contexts(text: Column, spans: Column) -> Column:
     """Spans with the patterns around them in lower case. The first character
     tells the shape: ``2`` or ``1`` words in front, or ``+`` for the word behind."""
 
-    def contexts(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        behind = F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS))
+    def contexts(pages: Column, span: Column) -> Column:
+        before = _piece(pages, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        behind = _piece(pages, span["stop"], span["stop"] + CONTEXT_CHARS)
         found = F.array(
             F.concat(F.lit("2"), F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1)),
             F.concat(F.lit("1"), F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1)),
@@ -123,7 +181,10 @@ def _with_contexts(text: Column, spans: Column) -> Column:
         )
         return F.transform(F.filter(found, lambda c: F.length(c) > 1), F.lower)
 
-    return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value"), contexts(s).alias("contexts")))
+    def add(pages: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "stop", "value")), contexts(pages, s).alias("contexts")))
+
+    return _with(_pages(F.when(F.size(spans) > 0, text).otherwise("")), add)
 
 
 def reliable_patterns(seen: DataFrame) -> DataFrame:
@@ -162,13 +223,8 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", spans_col: str = "
     kept = [c for c in (docs.columns if keep is None else keep) if c not in (spans_col, by_form_col)]
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.struct(*kept).alias("row"), text.alias("text"), identifiers_by_form(text).alias("known"))
-    free = F.filter(
-        F.when(F.col("text").rlike("[0-9]{2}"), matches(_covered(F.col("text"), F.col("known")), UNKNOWN, None)).otherwise(F.array().cast(SPANS)),
-        lambda s: (F.length(_digits(s["value"])) >= MIN_DIGITS)
-        & ~F.exists(F.col("known"), lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])),
-    )
     table = materialize(
-        found.withColumn("free", free)
+        found.withColumn("free", _unknown(F.col("text"), F.col("known")))
         .select("row", F.monotonically_increasing_id().alias("place"), _with_contexts(F.col("text"), F.concat("known", "free")).alias("found")),
         "identifiers",
     )
@@ -193,12 +249,5 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", spans_col: str = "
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; of overlapping
     spans, the first is named and all are covered."""
-    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-
-    def add(done: Column, s: Column) -> Column:
-        new = F.concat(done["text"], F.substring(text, done["end"] + 1, s["start"] - done["end"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["end"], s["stop"]).alias("end"), F.when(s["start"] >= done["end"], new).otherwise(done["text"]).alias("text"))
-
-    begin = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    whole = lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, begin, add, whole)).otherwise(text)
+    name = lambda s, before: F.when(s["start"] >= before, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+    return _replaced(text, spans, name)
