@@ -70,5 +70,29 @@ def test_one_word_in_front_or_behind_is_enough(spark):
     assert [got[t] for t in others] == [[("phone", f"030/555012{i}x")] for i in (3, 4, 5)] + [[]]
 
 
+def test_found_identifiers_teach_new_patterns(spark):
+    """No number of known form stands behind "extension"; those found behind "Tel:" vouch for it."""
+    seeds = [f"firm{i} Tel: +1 (415) 555-01{i:02d} end{i}" for i in range(60)]
+    shared = [f"a{i} {cue} 030/555012{i}x b{i}" for i in range(6) for cue in ("Tel:", "extension")]
+    others = ["someone extension 030/5550177x here", "someone number 030/5550178x here"]
+    got = {r.text: [(s.kind, s.value) for s in r.spans] for r in find_identifiers(spark.createDataFrame([(t,) for t in seeds + shared + others], "text string")).collect()}
+    assert all(got[t] == [("phone", t.split()[2])] for t in shared)
+    assert [got[t] for t in others] == [[("phone", "030/5550177x")], []]
+
+
+def test_many_identifiers_in_one_text(spark):
+    """Spans and covered text stay right over all blocks and pages of a long text."""
+    text = " ".join(f"é mail p{i}@example.org or +1 415 555 {i:04d} 10.0.0.{i % 300}," for i in range(3000))
+    row = find_identifiers(spark.createDataFrame([(text,)], "text string")).withColumn("clean", redact(F.col("text"), F.col("spans"))).first()
+    spans = plain_spans(text)
+    assert [(s.kind, s.start, s.stop) for s in row.by_form] == spans and all(text[s.start : s.stop] == s.value for s in row.spans)
+    clean, end = "", 0
+    for start, stop, kind in sorted((start, stop, kind) for kind, start, stop in spans):
+        if start >= end:
+            clean += text[end:start] + f"[{kind.upper()}]"
+        end = max(end, stop)
+    assert row.clean == clean + text[end:]
+
+
 def test_no_rows(spark):
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text", "by_form", "spans"]

@@ -8,7 +8,7 @@ the share of its distinct identifiers that are believed to be of one kind; an
 identifier is believed as much as its patterns of one shape suggest together, by
 the shape that suggests most, as the shapes of one place aren't independent.
 Identifiers of unknown form beside reliable patterns are reported with the kind
-of the most reliable one.
+of the most reliable one, and teach further patterns in their turn.
 
 All work is done by Spark SQL expressions, joins and map-side combined sums.
 """
@@ -38,7 +38,7 @@ UNKNOWN = rf"(?<![A-Za-z0-9@_./+-])(?:{GROUPS}|(?=[A-Za-z@_./+-]*+[0-9])[A-Za-z0
 CONTEXT_CHARS = 48
 PAGE = 256
 SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
-ROUNDS = 3
+ROUNDS = 5
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.9
 MIN_DIGITS = 5
@@ -189,23 +189,26 @@ def _with_contexts(text: Column, spans: Column) -> Column:
 
 def reliable_patterns(seen: DataFrame) -> DataFrame:
     """Reliable contexts with the kind they announce and their confidence, from ``seen(context,
-    value, kind)`` with a NULL kind for identifiers of unknown form."""
+    value, kind)`` with a NULL kind for identifiers of unknown form.
+
+    A context takes part once ``MIN_SEEDS`` of its identifiers are known or believed with
+    ``MIN_CONFIDENCE``. So identifiers found in one round teach further patterns in the next.
+    """
     graph = materialize(seen.groupBy("context", "value").agg(F.max("kind").alias("kind")), "contexts")
     followers = graph.groupBy("context").agg(F.count("*").alias("followers"))
-    seeds = graph.where("kind is not null")
-    taught = seeds.groupBy("context", "kind").agg(F.count("*").alias("seeds")).where(f"seeds >= {MIN_SEEDS}")
-    links = materialize(graph.select("context", "value", F.col("kind").alias("known")).join(taught, "context").join(followers, "context"), "patterns")
-    belief = F.when(F.col("known") == F.col("kind"), 1.0).when(F.col("known").isNotNull(), 0.0)
-    believed = links.select("context", "kind", "followers", "value", F.coalesce(belief, F.lit(0.0)).alias("belief"))
+    seeds = graph.where("kind is not null").select("context", "value", "kind", F.lit(1.0).alias("belief"))
+    unknown = graph.where("kind is null").select("context", "value")
+    believed = seeds
     for turn in range(ROUNDS):
-        patterns = believed.groupBy("context", "kind").agg((F.sum("belief") / F.max("followers")).alias("confidence"))
-        if turn == ROUNDS - 1:
+        taught = believed.groupBy("context", "kind").agg(F.sum("belief").alias("belief"), F.count_if(F.col("belief") >= MIN_CONFIDENCE).alias("seeds"))
+        patterns = taught.where(f"seeds >= {MIN_SEEDS}").join(followers, "context").select("context", "kind", (F.col("belief") / F.col("followers")).alias("confidence"))
+        patterns = materialize(patterns, "patterns")
+        if turn == ROUNDS - 1 or patterns.isEmpty():
             break
         doubt = F.sum(F.log(1.0 - 0.999 * F.col("confidence")))
-        scored = links.join(patterns, ["context", "kind"])
-        shapes = scored.groupBy("value", "kind", F.substring("context", 1, 1).alias("shape")).agg((1.0 - F.exp(doubt)).alias("suggested"))
-        values = shapes.groupBy("value", "kind").agg(F.max("suggested").alias("suggested"))
-        believed = links.join(values, ["value", "kind"]).select("context", "kind", "followers", "value", F.coalesce(belief, F.col("suggested")).alias("belief"))
+        shapes = unknown.join(patterns, "context").groupBy("value", "kind", F.substring("context", 1, 1).alias("shape")).agg((1.0 - F.exp(doubt)).alias("suggested"))
+        values = shapes.groupBy("value", "kind").agg(F.max("suggested").alias("belief"))
+        believed = seeds.unionByName(unknown.join(values, "value"))
     return patterns.where(f"confidence >= {MIN_CONFIDENCE}")
 
 
