@@ -55,22 +55,39 @@ def visits(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[
     return home, reach & (np.arange(len(centres)) > home[:, None])
 
 
-def _settle(centres: np.ndarray, threshold: float):
+def _settle(centres: dict[int, np.ndarray], threshold: float):
+    """Home and visited cells of vectors; a length without centres is one cell."""
+
+    def settled(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
+        vectors = part.column("embedding").flatten().to_numpy().reshape(part.num_rows, -1)
+        home, visited = visits(_unit(vectors), centres.get(size, np.eye(1, size)), threshold)
+        row, cell = np.nonzero(visited)
+        rows = np.concatenate([np.arange(len(home)), row])
+        taken = part.take(pa.array(rows))
+        cells = pa.array(np.concatenate([home, cell]).astype(np.int32))
+        return pa.RecordBatch.from_arrays([*taken.columns, cells, pa.array(np.arange(len(rows)) < len(home))], [*part.schema.names, "cell", "lives"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(first, BLOCK_ROWS)
-                vectors = part.column("embedding").flatten().to_numpy().reshape(part.num_rows, -1)
-                home, visited = visits(_unit(vectors), centres, threshold)
-                row, cell = np.nonzero(visited)
-                rows = np.concatenate([np.arange(len(home)), row])
-                taken = part.take(pa.array(rows))
-                cells = pa.array(np.concatenate([home, cell]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([*taken.columns, cells, pa.array(np.arange(len(rows)) < len(home))], [*part.schema.names, "cell", "lives"])
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                places = np.flatnonzero(sizes == size)
+                for first in range(0, len(places), BLOCK_ROWS):
+                    yield settled(batch.take(pa.array(places[first : first + BLOCK_ROWS])), int(size))
 
     return run
 
 
+def _centres_by_length(sample: pa.Table, number: int) -> dict[int, np.ndarray]:
+    """Centres for each length of vector, as many as its part of all ``number`` vectors needs."""
+    sizes, centres = sample["size"].to_numpy(), {}
+    for size, count in zip(*np.unique(sizes, return_counts=True), strict=True):
+        same = sample["embedding"].combine_chunks().take(pa.array(np.flatnonzero(sizes == size)))
+        cells = min(MAX_CELLS, -(-number * int(count) // (len(sample) * CELL_ROWS)))
+        centres[int(size)] = fit_centres(_unit(same.flatten().to_numpy().reshape(count, -1)), cells)
+    return centres
+
+
 def _compare(threshold: float):
     def run(tile: pa.Table) -> pa.Table:
         ids, copies, block, first, second = (tile[c].to_numpy() for c in ("id", "copies", "block", "first", "second"))
@@ -108,9 +125,9 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
     Returns ``(id_col, n_links, component_id, kept)`` per row: how many other
     rows are linked directly, the smallest id reachable by links, and whether
     that is the row's own. A vector that is NULL, zero, or has a NULL or non-
-    finite component links with nothing, as does one of another length than the
-    commonest. A row without an id has a NULL component and isn't kept; rows
-    with one id are one point of the graph. Other columns are ignored.
+    finite component links with nothing; vectors of different lengths don't link. A
+    row without an id has a NULL component and isn't kept; rows with one id are one
+    point of the graph. Other columns are ignored.
     """
     rows = materialize(
         vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("embedding"))
@@ -119,34 +136,28 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
         "vectors",
     )
     alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    size = rows.where("usable").groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return alone
-    rows = rows.withColumn("usable", F.col("usable") & (F.col("size") == size["size"]))
     points = materialize(
         rows.where("usable and id is not null").groupBy("high", "low")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"), F.any_value("size").alias("size")),
         "points",
     )
     number = points.count()
     if not number:
         return alone
-    sample = points.orderBy("high").limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
-    cells = min(MAX_CELLS, -(-number // CELL_ROWS))
-    centres = fit_centres(_unit(sample.flatten().to_numpy().reshape(len(sample), -1)), cells)
-    settled = materialize(points.select("id", "copies", "embedding").mapInArrow(_settle(centres, threshold), "id long, copies long, embedding array<double>, cell int, lives boolean"), "cells")
+    centres = _centres_by_length(points.orderBy("high").limit(SAMPLE).select("embedding", "size").toArrow(), number)
+    settled = materialize(points.select("id", "copies", "embedding", "size").mapInArrow(_settle(centres, threshold), "id long, copies long, embedding array<double>, size int, cell int, lives boolean"), "cells")
 
     # Residents and visitors of a cell are dealt out to blocks; each block of residents meets itself and all later blocks.
     blocks = F.expr(f"int(ceil(count_if(lives) / {TILE_ROWS}))"), F.expr(f"int(ceil(count_if(not lives) / {TILE_ROWS}))")
-    counts = settled.groupBy("cell").agg(blocks[0].alias("homes"), blocks[1].alias("guests")).where("homes > 0")
+    counts = settled.groupBy("size", "cell").agg(blocks[0].alias("homes"), blocks[1].alias("guests")).where("homes > 0")
     own = F.expr("if(lives, pmod(xxhash64(id), homes), homes + pmod(xxhash64(id), greatest(guests, 1)))").cast("int")
     tiles = (
-        settled.join(F.broadcast(counts), "cell").withColumn("block", own)
+        settled.join(F.broadcast(counts), ["size", "cell"]).withColumn("block", own)
         .withColumn("with", F.explode(F.expr("sequence(0, homes + guests - 1)")))
         .withColumn("first", F.least("block", "with")).withColumn("second", F.greatest("block", "with")).where("first < homes")
-        .select("id", "copies", "embedding", "cell", "block", "first", "second")
+        .select("id", "copies", "embedding", "size", "cell", "block", "first", "second")
     )
-    found = materialize(tiles.groupBy("cell", "first", "second").applyInArrow(_compare(threshold), "id long, other long, links long"), "pairs")
+    found = materialize(tiles.groupBy("size", "cell", "first", "second").applyInArrow(_compare(threshold), "id long, other long, links long"), "pairs")
     groups = connected_components(found.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
     linked = (
         points.select("high", "low", "copies", F.col("id").alias("point"))
