@@ -11,7 +11,7 @@ import pytest
 
 from tidewater import entry_points as ep
 from tidewater.operators.groups import linked_groups
-from tidewater.plans.customer_reports import duplicate_customers
+from tidewater.plans.customer_reports import customer_rfm_scores, duplicate_customers
 from tidewater.plans.product_reports import demand_forecast
 from tidewater.plans.warehouse import Build
 
@@ -91,3 +91,21 @@ def test_later_sales_never_change_a_forecast(spark):
     table = lambda rows: Build({}, stored={"silver_sales": spark.createDataFrame(rows, "sls_prd_key string, sls_order_dt date, sls_quantity int")})
     forecast = lambda rows: {(r.product_number, r.month.month): r.forecast_units for r in demand_forecast(table(rows)).collect()}
     assert forecast(lines) == forecast(lines + later) == {(p, m): 12.0 if (p, m) == ("A", 3) else 0.0 for p in "AB" for m in range(1, 13)}
+
+
+def test_scores_are_told_by_their_smallest_values(spark):
+    """Customers are compared with one row of limits, not joined to every value there is."""
+    rng = random.Random(6)
+    sales = [(rng.randrange(90), f"O{rng.randrange(300)}", dt.date(2025, 1, 1) + dt.timedelta(rng.randrange(40)), rng.choice([None, 5, 5, 7, -3])) for _ in range(400)]
+    sales += [(95, "P", dt.date(2025, 1, 9), None), (96, None, dt.date(2025, 1, 1), None)]
+    bought = defaultdict(list)
+    for customer, *line in sales:
+        bought[customer].append(line)
+    low = float("-inf")
+    values = {c: (max(x[1] for x in v), len({x[0] for x in v} - {None}), sum(a) if (a := [x[2] for x in v if x[2] is not None]) else None) for c, v in bought.items()}
+    score = lambda i, v: 1 + 5 * sum((low if w[i] is None else w[i]) < (low if v[i] is None else v[i]) for w in values.values()) // len(values)
+    known = spark.createDataFrame([(i,) for i in range(100)], "cst_id long")
+    stored = spark.createDataFrame(sales, "sls_cust_id long, sls_ord_num string, sls_order_dt date, sls_sales int")
+    scored = customer_rfm_scores(Build({"crm_cust_info": known}, stored={"silver_sales": stored}))
+    assert sorted(tuple(r) for r in scored.collect()) == sorted((c, *v, *(score(i, v) for i in range(3))) for c, v in values.items())
+    assert "<=>" not in scored._jdf.queryExecution().optimizedPlan().toString()

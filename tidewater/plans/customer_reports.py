@@ -33,11 +33,15 @@ def customer_rfm_scores(b: Build, as_of: dt.date = silver.DEFAULT_AS_OF) -> Data
     customers = orders.groupBy("customer_id").agg(
         F.max("day").alias("last_order_date"), F.count("sls_ord_num").alias("orders"), F.sum("sales").alias("total_sales")
     )
-    scored = buyers = materialize(customers.join(known, "customer_id", "left_semi"), "buyers")
+    # A semi join would be moved before the sums, where it has to sort all lines.
+    scored = buyers = materialize(customers.join(known, "customer_id"), "buyers")
     total = buyers.count()
     for score, value in SCORES.items():
-        below = rows_below(buyers, value, "_below").withColumnRenamed(value, "_value")
-        scored = scored.join(below, F.col(value).eqNullSafe(F.col("_value"))).withColumn(score, (1 + F.floor(5 * F.col("_below") / total)).cast("int")).drop("_value", "_below")
+        # A score never falls as its value grows, so the smallest value of each score tells them all.
+        reached = rows_below(buyers, value, "_below").withColumn("_score", 1 + F.floor(5 * F.col("_below") / total))
+        least = reached.agg(*(F.min(F.when(F.col("_score") >= s, F.col(value))).alias(f"_from_{s}") for s in range(2, 6)))
+        passed = sum((F.coalesce(F.col(value) >= F.col(c), F.lit(False)).cast("int") for c in least.columns), F.lit(1))
+        scored = scored.crossJoin(F.broadcast(least)).withColumn(score, passed).drop(*least.columns)
     return scored
 
 
