@@ -64,3 +64,10 @@ def test_a_huge_order_is_dealt_out(spark):
     """No group of the pair join holds more than one part of an order on each side."""
     b = build(spark, [("huge", str(i), None, None, None) for i in range(500)])
     assert products_bought_together(b, 50).agg(F.count("*"), F.min("orders"), F.max("orders")).first() == (500 * 499 // 2, 1, 1)
+
+
+def test_pairs_are_only_counted(spark):
+    """Pairs outnumber the lines they come from, so nothing is joined to them afterwards."""
+    together = products_bought_together(build(spark, [("o", p, None, None, None) for p in "abc"]))
+    assert together._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate [a")
+    assert together.count() == 3

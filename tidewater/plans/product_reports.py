@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import match_key
@@ -71,22 +71,26 @@ def products_bought_together(b: Build, products_a_task: int = PRODUCTS_A_TASK) -
 
     Products match ignoring letter case and trailing spaces. An order with more than
     ``products_a_task`` products is cut into parts, and each pair of parts is compared
-    on its own, so no task holds all pairs of a huge order.
+    on its own, so no task holds all pairs of a huge order. Each product brings the number
+    of its orders along, and all orders are shuffled once, so the pairs move only to be counted.
     """
-    baskets = (
-        b.silver_sales.where("sls_ord_num is not null and sls_prd_key is not null")
-        .select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).distinct()
-    )
-    parts = baskets.groupBy("order").agg(F.ceil(F.count(F.lit(1)) / products_a_task).cast("int").alias("parts")).where("parts > 1")
-    dealt = baskets.join(parts, "order", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", F.expr("int(pmod(xxhash64(product), parts))"))
-    first = dealt.select("order", F.col("product").alias("a"), F.col("part").alias("p"), F.explode(F.expr("sequence(part, parts - 1)")).alias("q"))
-    second = dealt.select("order", F.col("product").alias("b"), F.explode(F.expr("sequence(0, part)")).alias("p"), F.col("part").alias("q"))
-    together = first.join(second, ["order", "p", "q"]).where("p < q or a < b")
-    pairs = together.groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")).agg(F.count(F.lit(1)).alias("orders"))
+    lines = b.silver_sales.where("sls_ord_num is not null and sls_prd_key is not null")
+    baskets = materialize(lines.select(F.col("sls_ord_num").alias("order"), match_key("sls_prd_key").alias("product")).distinct(), "baskets")
     alone = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        pairs.join(alone.toDF("product_a", "orders_a"), "product_a").join(alone.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "orders", "orders_a", "orders_b")
+    sized = baskets.join(alone, "product").withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("order")))
+    side = lambda rows, name, *more: rows.select("order", F.col("product").alias(name), F.col("n").alias(f"n_{name}"), *more)
+
+    usual = sized.where(F.col("size").between(2, products_a_task))
+    together = side(usual, "a").join(side(usual, "b"), "order").where("a < b").drop("order")
+    part = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / products_a_task)).cast("int")
+    huge = sized.where(F.col("size") > products_a_task).withColumn("part", part).withColumn("last", F.ceil(F.col("size") / products_a_task).cast("int") - 1)
+    first = side(huge, "a", F.col("part").alias("p"), F.explode(F.sequence("part", "last")).alias("q"))
+    second = side(huge, "b", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"))
+    dealt = first.join(second, ["order", "p", "q"]).where("p < q or a < b")
+    turned = lambda x, y: F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)).alias(x)
+    together = together.unionByName(dealt.select(turned("a", "b"), turned("b", "a"), turned("n_a", "n_b"), turned("n_b", "n_a")))
+    return together.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("orders"), F.max("n_a").alias("orders_a"), F.max("n_b").alias("orders_b")
     )
 
 
