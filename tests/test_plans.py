@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 
@@ -79,3 +80,20 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_filters_reach_the_scan(spark, sf_small):
     text = plan_of(ep.silver_customers(spark, sf_small))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(cst_id\)", text)
+
+
+@pytest.mark.parametrize("limit, join", [(2_000_000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_fact_never_sorts_the_sales_lines(spark, sf_small, monkeypatch, limit, join):
+    b = Build.from_folder(spark, sf_small)
+    expected = Counter(b.fact_sales().collect())
+    # as with dimensions that are larger than Spark broadcasts by itself
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(gold, "BROADCAST_ROWS", limit)
+    try:
+        fact = gold.fact_sales(b.silver_sales, b.dim_customers, b.dim_products)
+        joins = re.findall(r"\w+Join(?= )", plan_of(fact, "simple"))
+        assert joins[:2] == [join, join]
+        assert Counter(fact.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -16,6 +16,8 @@ from tidewater.functions import match_key, prefer
 from tidewater.operators.joins import lookup
 from tidewater.operators.keys import Keyed, add_dense_key
 
+BROADCAST_ROWS = 2_000_000  # keys of that many dimension rows take about 200 MB in each executor
+
 CUSTOMER_COLUMNS = [
     "customer_key",
     "customer_id",
@@ -130,6 +132,13 @@ class Gold:
     dim_products: Keyed
 
 
+def _unsorted(keys: DataFrame, rows: int) -> DataFrame:
+    """Keys of a dimension, marked so that the sales lines, many times as many, are never
+    sorted to meet them: up to ``BROADCAST_ROWS`` are sent to every executor, and more
+    are dealt out by key and held in memory one partition at a time."""
+    return keys.hint("broadcast" if rows <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def sales_with_keys(
     sales: DataFrame,
     dim_c: Keyed,
@@ -147,6 +156,8 @@ def sales_with_keys(
     dp = dim_p.df.select(
         F.col("product_number").alias("_product_number"), "product_key", *product_attrs
     )
+    dc = dc if customer_attrs else _unsorted(dc, dim_c.rows)
+    dp = dp if product_attrs else _unsorted(dp, dim_p.rows)
     line = ["sls_ord_num", "sls_cust_id", "sls_prd_key"]
     s = lookup(sales, dc, F.col("sls_cust_id"), F.col("_customer_id"), line).drop("_customer_id")
     return lookup(s, dp, match_key("sls_prd_key"), match_key("_product_number"), line).drop("_product_number")
